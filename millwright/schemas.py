@@ -7,9 +7,25 @@ of inferring types. ``REQUIRED`` lists the columns that must never be null and
 
 from __future__ import annotations
 
-from pyspark.sql.types import StructType
+from pyspark.sql.types import BooleanType, DataType, DateType, DoubleType, IntegerType, LongType, StringType, \
+    StructField, StructType, TimestampType
 
-TELEMETRY = StructType.fromDDL(
+_TYPES: dict[str, DataType] = {
+    "STRING": StringType(), "TIMESTAMP": TimestampType(), "DOUBLE": DoubleType(), "INT": IntegerType(),
+    "BIGINT": LongType(), "BOOLEAN": BooleanType(), "DATE": DateType(),
+}
+
+
+def _struct(columns: str) -> StructType:
+    """A StructType from ``"name TYPE, ..."`` with the flat types above;
+    built without a Spark session so the module imports anywhere."""
+    fields = []
+    for part in columns.split(","):
+        name, type_name = part.split()
+        fields.append(StructField(name, _TYPES[type_name.upper()], True))
+    return StructType(fields)
+
+TELEMETRY = _struct(
     "timestamp TIMESTAMP, machine_id STRING, sensor_id STRING, sensor_category STRING, sensor_name STRING, "
     "value DOUBLE, unit STRING, alert_level STRING, is_anomaly BOOLEAN, ingested_at TIMESTAMP"
 )
@@ -20,18 +36,18 @@ TELEMETRY_EVENT_COLUMNS = [
     "value", "unit", "alert_level", "is_anomaly",
 ]
 
-STREAM_MESSAGES = StructType.fromDDL(
+STREAM_MESSAGES = _struct(
     "message_id BIGINT, topic STRING, shard INT, seq BIGINT, enqueued_at TIMESTAMP, body STRING"
 )
 
-CLOCK_EVENTS = StructType.fromDDL(
+CLOCK_EVENTS = _struct(
     "timestamp TIMESTAMP, event_type STRING, employee_email STRING, employee_name STRING, employee_id STRING, "
     "department STRING, project_id STRING, task_id STRING, simulator_id STRING, details STRING"
 )
 
 CLOCK_EVENT_COLUMNS = [f.name for f in CLOCK_EVENTS.fields]
 
-ANOMALY_LOG = StructType.fromDDL(
+ANOMALY_LOG = _struct(
     "timestamp TIMESTAMP, machine_id STRING, anomaly_type STRING, anomaly_confidence_pct DOUBLE, "
     "estimated_rul_hours INT, top_deviating_sensors STRING, composite_score DOUBLE, description STRING, "
     "severity STRING"
@@ -39,31 +55,31 @@ ANOMALY_LOG = StructType.fromDDL(
 
 ALERT_COLUMNS = [f.name for f in ANOMALY_LOG.fields]
 
-SENSOR_CATALOG = StructType.fromDDL(
+SENSOR_CATALOG = _struct(
     "sensor_id STRING, machine_id STRING, sensor_category STRING, sensor_name STRING, unit STRING, "
     "normal_min DOUBLE, normal_max DOUBLE, warning_min DOUBLE, warning_max DOUBLE, critical_min DOUBLE, "
     "critical_max DOUBLE, failure_mode STRING"
 )
 
-MACHINES = StructType.fromDDL(
+MACHINES = _struct(
     "machine_id STRING, machine_type STRING, machine_name STRING, manufacturer STRING, model STRING, "
     "serial_number STRING, production_line_id STRING, location STRING, zone STRING, install_date DATE, "
     "last_service_date DATE, status STRING, next_pm_date DATE, tolerance_mm DOUBLE"
 )
 
-EMPLOYEES = StructType.fromDDL(
+EMPLOYEES = _struct(
     "employee_id STRING, first_name STRING, last_name STRING, email STRING, teams_email STRING, role STRING, "
     "department STRING, employee_type STRING, hire_date DATE, shift_preference STRING, employment_status STRING, "
     "manager_email STRING, phone STRING, location STRING, badge_number STRING, union_member STRING, "
     "production_line_id STRING"
 )
 
-EMPLOYEE_SKILLS = StructType.fromDDL(
+EMPLOYEE_SKILLS = _struct(
     "employee_id STRING, skill_category STRING, skill_name STRING, certification_level STRING, "
     "certification_date DATE, expiry_date DATE, certifying_body STRING, is_current STRING"
 )
 
-PROJECTS = StructType.fromDDL(
+PROJECTS = _struct(
     "Project_ID STRING, Project_Name STRING, Simulator_ID STRING, Initial_Planned_Start DATE, "
     "Modified_Planned_Start DATE, Standard_Duration INT, Actual_End DATE, Resource_Login STRING, "
     "Complete_Percentage INT, Last_Modified_By STRING, Last_Modified_On DATE, Customer STRING, "
@@ -71,19 +87,19 @@ PROJECTS = StructType.fromDDL(
     "Penalty_Cap_USD DOUBLE, Hard_Deadline DATE, Is_Critical_Path STRING"
 )
 
-TASKS = StructType.fromDDL(
+TASKS = _struct(
     "Task_ID STRING, Task_Name STRING, Parent_Project_ID STRING, FS_Task_ID STRING, Task_Type STRING, "
     "Milestone INT, Skill_Requirement STRING, Initial_Planned_Start DATE, Modified_Planned_Start DATE, "
     "Actual_Start DATE, Standard_Duration INT, Actual_End DATE, Resource_Login STRING, Complete_Percentage INT, "
     "Last_Modified_By STRING, Last_Modified_On DATE, Machine_ID STRING"
 )
 
-MACHINE_JOBS = StructType.fromDDL(
+MACHINE_JOBS = _struct(
     "job_id STRING, machine_id STRING, part_spec_id STRING, part_name STRING, project_id STRING, quantity INT, "
     "tolerance_mm DOUBLE, priority STRING, due_date DATE, status STRING, assigned_operator STRING"
 )
 
-MAINTENANCE_LOG = StructType.fromDDL(
+MAINTENANCE_LOG = _struct(
     "maintenance_id STRING, machine_id STRING, maintenance_type STRING, system_affected STRING, "
     "description STRING, reported_date DATE, started_date DATE, completed_date DATE, downtime_hours DOUBLE, "
     "cost_usd DOUBLE, root_cause STRING, technician_email STRING, parts_replaced STRING"
