@@ -8,9 +8,9 @@ folders given to them; readers declare schemas instead of inferring them.
 
 from __future__ import annotations
 
-from datetime import datetime, timedelta
+from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -19,7 +19,11 @@ from millwright.functions.columns import utc_date
 from millwright.operators.telemetry import apply_retention, remove_copies
 
 CSV_OPTIONS = {"header": "true", "quote": '"', "escape": '"', "multiLine": "true", "encoding": "UTF-8",
-               "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "nullValue": "", "emptyValue": '""'}
+               "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "nullValue": "", "emptyValue": '""',
+               "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+# Positional lines keep every space: sensor names may end in one.
+LINE_OPTIONS = {"ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false", "nullValue": "",
+                "emptyValue": '""'}
 
 
 def append_results(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
@@ -57,11 +61,18 @@ def read_alerts_csv(spark: SparkSession, path: str) -> DataFrame:
             .csv(path))
 
 
+def utc_text(c: str) -> Column:
+    """ISO-8601 text of a timestamp in UTC with microseconds, whatever the
+    session time zone is."""
+    wall = F.to_utc_timestamp(F.col(c), F.current_timezone())
+    return F.date_format(wall, "yyyy-MM-dd'T'HH:mm:ss.SSSSSS'Z'")
+
+
 def events_to_json(tel: DataFrame) -> DataFrame:
     """One JSON message per reading with the nine event columns; the
     timestamp is ISO-8601 UTC text with microseconds."""
     body = F.struct(
-        F.date_format(F.col("timestamp"), "yyyy-MM-dd'T'HH:mm:ss.SSSSSS'Z'").alias("timestamp"),
+        utc_text("timestamp").alias("timestamp"),
         *[F.col(c) for c in schemas.TELEMETRY_EVENT_COLUMNS if c != "timestamp"])
     return tel.select("machine_id", "timestamp", F.to_json(body).alias("message"))
 
@@ -77,16 +88,17 @@ def csv_lines_ingest(lines: DataFrame, column: str = "line") -> DataFrame:
     nine-column event order; unparseable fields become null."""
     ddl = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in schemas.TELEMETRY.fields
                     if f.name in schemas.TELEMETRY_EVENT_COLUMNS)
-    parsed = F.from_csv(F.col(column), ddl, {"mode": "PERMISSIVE", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]XXX"})
+    options = dict(LINE_OPTIONS, mode="PERMISSIVE", timestampFormat="yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]XXX")
+    parsed = F.from_csv(F.col(column), ddl, options)
     return lines.select(parsed.alias("_r")).select("_r.*")
 
 
 def telemetry_csv_lines(tel: DataFrame) -> DataFrame:
     """Positional CSV lines (no header) of readings, the input format of
     :func:`csv_lines_ingest`."""
-    ts = F.date_format(F.col("timestamp"), "yyyy-MM-dd'T'HH:mm:ss.SSSSSS'Z'")
+    ts = utc_text("timestamp")
     cols = [ts.alias("timestamp")] + [F.col(c) for c in schemas.TELEMETRY_EVENT_COLUMNS if c != "timestamp"]
-    return tel.select(F.to_csv(F.struct(*cols)).alias("line"))
+    return tel.select(F.to_csv(F.struct(*cols), LINE_OPTIONS).alias("line"))
 
 
 def evolve_schema(df: DataFrame, target: StructType, drop: list[str] = ()) -> DataFrame:
@@ -127,11 +139,9 @@ def telemetry_history_load(spark: SparkSession, tel: DataFrame, target: str, as_
     exact copies kept once, partitioned by UTC event date. Returns readings
     and first/last time per date and machine of what was written."""
     kept = remove_copies(apply_retention(tel, as_of, days)).withColumn("date", utc_date("timestamp"))
-    kept.repartition("date").write.mode("overwrite").partitionBy("date").parquet(target)
+    # Sorting within each task (no shuffle by date) keeps one open file per
+    # date and task, and a busy day or machine never lands in a single task.
+    kept.sortWithinPartitions("date").write.mode("overwrite").partitionBy("date").parquet(target)
     written = spark.read.parquet(target)
     return written.groupBy("date", "machine_id").agg(
         F.count(F.lit(1)).alias("readings"), F.min("timestamp").alias("first_ts"), F.max("timestamp").alias("last_ts"))
-
-
-def retention_cutoff(as_of: datetime, days: int = 30) -> datetime:
-    return as_of - timedelta(days=days)
