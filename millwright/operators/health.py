@@ -219,17 +219,23 @@ def _signal_keys(rules: tuple[HealthRule, ...]) -> dict[tuple, str]:
     return keys
 
 
-def minute_signals(tel: DataFrame, rules: tuple[HealthRule, ...], as_of: datetime,
-                   lookback: timedelta | None = DEFAULT_LOOKBACK, only_rule_sensors: bool = False) -> DataFrame:
+def minute_signals(tel: DataFrame, rules: tuple[HealthRule, ...], as_of: datetime | None,
+                   lookback: timedelta | None = DEFAULT_LOOKBACK, only_rule_sensors: bool = False,
+                   event_time_window: bool = False) -> DataFrame:
     """One row per machine and minute of the rules' machines in the lookback,
     with one averaged column per distinct signal.
 
     This is the single shared aggregate: a conditional ``avg`` per signal,
-    with partial aggregation before the shuffle on (machine, minute).
+    with partial aggregation before the shuffle on (machine, minute). With
+    ``as_of`` None every row counts (a stream); ``event_time_window`` groups
+    by Spark's ``window`` so that a watermark can close minutes and drop
+    their state.
     """
     keys = _signal_keys(rules)
     machines = sorted({m for r in rules for m in r.machines})
-    cond = F.col("machine_id").isin(machines) & in_lookback("timestamp", as_of, lookback)
+    cond = F.col("machine_id").isin(machines)
+    if as_of is not None:
+        cond = cond & in_lookback("timestamp", as_of, lookback)
     if only_rule_sensors:
         cond = cond & F.col("sensor_name").isin(sorted({n for r in rules for n in r.sensors}))
     value = F.col("value")
@@ -237,6 +243,11 @@ def minute_signals(tel: DataFrame, rules: tuple[HealthRule, ...], as_of: datetim
     for (sensors, absolute), name in keys.items():
         picked = F.col("sensor_name").isin(list(sensors)) & usable(value)
         aggs.append(F.avg(F.when(picked, F.abs(value) if absolute else value)).alias(name))
+    if event_time_window:
+        return (tel.where(cond)
+                .groupBy(F.window("timestamp", f"{BIN_SECONDS} seconds").alias("_w"), F.col("machine_id"))
+                .agg(*aggs)
+                .select(F.col("_w.start").alias("timestamp"), "machine_id", *keys.values()))
     return (
         tel.where(cond)
         .groupBy(bin_start("timestamp", BIN_SECONDS).alias("timestamp"), F.col("machine_id"))

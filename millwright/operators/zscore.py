@@ -63,14 +63,15 @@ def sensor_zscores(tel: DataFrame, as_of: datetime, span: timedelta = BASELINE_S
     )
 
 
-def machine_confidence(z: DataFrame) -> DataFrame:
-    """Per machine: z capped at 5, ``confidence = 20 * (0.4 * avg + 0.6 *
-    max)`` clamped to 0..99.9, with severity and remaining-life hours."""
+def machine_confidence(z: DataFrame, keys: tuple[str, ...] = ("machine_id",)) -> DataFrame:
+    """Per machine (or per ``keys``): z capped at 5, ``confidence = 20 *
+    (0.4 * avg + 0.6 * max)`` clamped to 0..99.9, with severity and
+    remaining-life hours."""
     capped = F.least(F.col("z"), F.lit(Z_CAP))
     conf = F.least(F.greatest(F.lit(20.0) * (F.lit(0.4) * F.col("avg_z") + F.lit(0.6) * F.col("max_z")),
                               F.lit(0.0)), F.lit(99.9))
     return (
-        z.groupBy("machine_id").agg(F.avg(capped).alias("avg_z"), F.max(capped).alias("max_z"))
+        z.groupBy(*keys).agg(F.avg(capped).alias("avg_z"), F.max(capped).alias("max_z"))
         .withColumn("confidence", conf)
         .withColumn("severity", severity_from_confidence("confidence"))
         .withColumn("rul_hours", rul_from_confidence("confidence"))
@@ -82,18 +83,18 @@ def _sensor_text(name, value, unit, z):
                            F.round(z, 1))
 
 
-def top_deviating_sensors(z: DataFrame, k: int = 3) -> DataFrame:
+def top_deviating_sensors(z: DataFrame, k: int = 3, keys: tuple[str, ...] = ("machine_id",)) -> DataFrame:
     """The ``k`` most deviating sensors per machine by uncapped z (ties by
     sensor name, then unit), with one summary text per machine:
     ``NAME: VALUE UNIT (Z=z)`` joined by ``; ``. A machine has only as many
     rows as it has sensors, so the per-machine window stays small."""
-    by_z = Window.partitionBy("machine_id").orderBy(F.col("z").desc(), "sensor_name", F.col("unit").asc_nulls_last())
-    whole = Window.partitionBy("machine_id")
+    by_z = Window.partitionBy(*keys).orderBy(F.col("z").desc(), "sensor_name", F.col("unit").asc_nulls_last())
+    whole = Window.partitionBy(*keys)
     ranked = z.withColumn("rank", F.row_number().over(by_z)).where(F.col("rank") <= k)
     entry = F.struct(F.col("rank"), _sensor_text(F.col("sensor_name"), F.col("recent_mean"), F.col("unit"),
                                                  F.col("z")).alias("text"))
     summary = F.array_join(F.transform(F.array_sort(F.collect_list(entry).over(whole)), lambda e: e["text"]), "; ")
-    return ranked.select("machine_id", F.col("rank").cast("int").alias("rank"), "sensor_name", "unit",
+    return ranked.select(*keys, F.col("rank").cast("int").alias("rank"), "sensor_name", "unit",
                          "recent_mean", "z", summary.alias("summary"))
 
 
@@ -106,20 +107,26 @@ def zscore_alerts(tel: DataFrame, catalog: DataFrame, as_of: datetime, threshold
     severity and remaining life use the unrounded value; ``composite_score``
     is the mean of z capped at 3, at 3 decimals.
     """
-    z = sensor_zscores(tel, as_of, span, recent)
-    conf = machine_confidence(z).where(F.col("confidence") >= F.lit(float(threshold)))
-    composite = z.groupBy("machine_id").agg(
+    z = sensor_zscores(tel, as_of, span, recent).withColumn("_as_of", F.lit(as_of))
+    return alerts_from_zscores(z, catalog, threshold, keys=("machine_id", "_as_of"))
+
+
+def alerts_from_zscores(z: DataFrame, catalog: DataFrame, threshold: float = 50.0,
+                        keys: tuple[str, ...] = ("machine_id", "_as_of")) -> DataFrame:
+    """Alert-log rows from z rows keyed by machine and scoring time
+    ``_as_of``; several scoring times are handled in one pass."""
+    conf = machine_confidence(z, keys).where(F.col("confidence") >= F.lit(float(threshold)))
+    composite = z.groupBy(*keys).agg(
         F.round(F.avg(F.least(F.col("z"), F.lit(COMPOSITE_Z_CAP))), 3).alias("composite_score"))
-    top = top_deviating_sensors(z)
-    first = top.where(F.col("rank") == 1).select("machine_id", F.col("sensor_name").alias("top_sensor"),
-                                                  F.col("z").alias("top_z"), "summary")
+    first = (top_deviating_sensors(z, keys=keys).where(F.col("rank") == 1)
+             .select(*keys, F.col("sensor_name").alias("top_sensor"), F.col("z").alias("top_z"), "summary"))
     modes = broadcast_if_small(
         catalog.groupBy("machine_id", F.col("sensor_name").alias("top_sensor"))
         .agg(F.min("failure_mode").alias("failure_mode")))
-    joined = conf.join(composite, "machine_id").join(first, "machine_id").join(modes, ["machine_id", "top_sensor"],
-                                                                                  "left")
+    joined = (conf.join(composite, list(keys)).join(first, list(keys))
+              .join(modes, ["machine_id", "top_sensor"], "left"))
     return joined.select(
-        F.lit(as_of).alias("timestamp"),
+        F.col("_as_of").alias("timestamp"),
         "machine_id",
         F.coalesce(F.col("failure_mode"), F.lit("Unknown")).alias("anomaly_type"),
         F.round("confidence", 1).alias("anomaly_confidence_pct"),
@@ -132,6 +139,36 @@ def zscore_alerts(tel: DataFrame, catalog: DataFrame, as_of: datetime, threshold
     )
 
 
+def zscores_at(tel: DataFrame, moments: DataFrame, span: timedelta = BASELINE_SPAN,
+               recent: timedelta = RECENT_SPAN) -> DataFrame:
+    """z rows for many (machine_id, _as_of) scoring moments at once.
+
+    Readings meet moments through an equi-join on machine and calendar day
+    (each moment lists the days its window touches), so a moment only ever
+    sees its own day's readings, not a machine's whole history.
+    """
+    day = F.floor(F.unix_seconds(F.col("timestamp")) / 86400).cast("bigint")
+    m = moments.select("machine_id", "_as_of").distinct()
+    first = F.floor((F.unix_seconds("_as_of") - F.lit(int(span.total_seconds()))) / 86400).cast("bigint")
+    last = F.floor(F.unix_seconds("_as_of") / 86400).cast("bigint")
+    m = m.withColumn("_day", F.explode(F.sequence(first, last)))
+    v = F.col("value")
+    rows = (tel.where(usable(v)).select("machine_id", "sensor_name", "unit", "timestamp", "value", day.alias("_day"))
+            .join(m, ["machine_id", "_day"])
+            .where((F.col("timestamp") > F.col("_as_of") - F.expr(f"INTERVAL {int(span.total_seconds())} SECONDS"))
+                   & (F.col("timestamp") <= F.col("_as_of"))))
+    is_recent = F.col("timestamp") > F.col("_as_of") - F.expr(f"INTERVAL {int(recent.total_seconds())} SECONDS")
+    return (
+        rows.groupBy("machine_id", "_as_of", "sensor_name", "unit")
+        .agg(F.avg(F.when(is_recent, v)).alias("recent_mean"), F.avg(v).alias("baseline_mean"),
+             F.stddev_samp(v).alias("_std"), F.count(v).alias("_n"))
+        .where((F.col("_n") >= MIN_BASELINE_READINGS) & F.col("recent_mean").isNotNull())
+        .select("machine_id", "_as_of", "sensor_name", "unit", "recent_mean", "baseline_mean",
+                _std_floor(F.col("_std")).alias("baseline_std"))
+        .withColumn("z", F.abs(F.col("recent_mean") - F.col("baseline_mean")) / F.col("baseline_std"))
+    )
+
+
 def high_z_report(tel: DataFrame, as_of: datetime, span: timedelta = timedelta(days=30), min_z: float = 2.0,
                   top: int = 20) -> DataFrame:
     """Sensors with the most extreme single readings over ``span`` against
