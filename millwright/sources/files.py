@@ -56,9 +56,10 @@ def alerts_to_csv(log: DataFrame, path: str) -> None:
 
 def read_alerts_csv(spark: SparkSession, path: str) -> DataFrame:
     """Read alert-log CSV written by :func:`alerts_to_csv` with a strict
-    reader (a malformed line fails the read)."""
-    return (spark.read.schema(schemas.ANOMALY_LOG).options(**CSV_OPTIONS).option("mode", "FAILFAST")
-            .csv(path))
+    reader (a malformed line fails the read): an unquoted empty field is
+    null and a quoted empty field ``""`` the empty string."""
+    options = dict(CSV_OPTIONS, emptyValue="")
+    return spark.read.schema(schemas.ANOMALY_LOG).options(**options).option("mode", "FAILFAST").csv(path)
 
 
 def utc_text(c: str) -> Column:
