@@ -31,7 +31,7 @@ def norm(value):
         value = float(value)
         if math.isnan(value):
             return "nan"
-        return round(value, 6) + 0.0
+        return value + 0.0
     if isinstance(value, int):
         return value
     if isinstance(value, datetime):
@@ -54,7 +54,25 @@ def rows_of(records) -> list[tuple]:
 
 
 def _key(row):
-    return tuple((v is None, repr(v)) for v in row)
+    """Sort key: exact values first, floats coarsely, so that rows differing
+    only in the last bits of a float still line up."""
+    def part(v):
+        if isinstance(v, float):
+            return (2, None, round(v, 3))
+        return (0 if v is None else 1, repr(v), 0.0)
+    return tuple(part(v) for v in row)
+
+
+def _close(a, b) -> bool:
+    if isinstance(a, float) and isinstance(b, float):
+        return math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-9)
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(_close(x, y) for x, y in zip(a, b))
+    return a == b
+
+
+def same_rows(got: list[tuple], expected: list[tuple]) -> bool:
+    return len(got) == len(expected) and all(_close(g, e) for g, e in zip(got, expected))
 
 
 def spark_rows(df, ordered: bool = False) -> list[tuple]:
@@ -75,8 +93,8 @@ def assert_matches(df, con, sql: str, ordered: bool = False, allow_empty: bool =
     got = spark_rows(df, ordered)
     if not allow_empty:
         assert expected, "the oracle returned no rows"
-    if got != expected:
-        missing = [r for r in expected if r not in got][:5]
-        extra = [r for r in got if r not in expected][:5]
+    if not same_rows(got, expected):
+        missing = [r for r in expected if not any(_close(r, g) for g in got)][:5]
+        extra = [r for r in got if not any(_close(r, e) for e in expected)][:5]
         raise AssertionError(f"{len(got)} rows vs {len(expected)} expected; missing {missing}; extra {extra}")
     return len(got)

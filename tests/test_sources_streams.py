@@ -13,7 +13,7 @@ from millwright.operators import health as H
 from millwright.sources import files, messages
 from millwright.sources.tables import read_table
 from millwright.streaming import critical, health, ingest, projection
-from tests.oracle import spark_rows
+from tests.oracle import same_rows, spark_rows
 
 UTC = timezone.utc
 
@@ -38,7 +38,7 @@ def test_json_messages_parse_back(spark, sf):
                                             F.lit("plant.telemetry").alias("topic"), F.lit(1).alias("shard"),
                                             F.lit(1).cast("bigint").alias("seq"), F.col("message").alias("body"))
     back = messages.telemetry_from_json(msgs).select(*schemas.TELEMETRY_EVENT_COLUMNS)
-    assert spark_rows(back) == spark_rows(tel.select(*schemas.TELEMETRY_EVENT_COLUMNS))
+    assert same_rows(spark_rows(back), spark_rows(tel.select(*schemas.TELEMETRY_EVENT_COLUMNS)))
 
 
 def test_message_flags_values_and_bad_bodies(spark):
@@ -59,7 +59,7 @@ def test_schema_evolution_is_idempotent(spark, sf):
     log = read_table(spark, sf, "anomaly_log")
     once = files.evolve_schema(log, ALERT_TARGET, drop=["composite_score"])
     twice = files.evolve_schema(once, ALERT_TARGET, drop=["composite_score"])
-    assert once.schema == twice.schema and spark_rows(once) == spark_rows(twice)
+    assert once.schema == twice.schema and same_rows(spark_rows(once), spark_rows(twice))
     assert "composite_score" not in once.columns and once.count() == log.count()
 
 
@@ -99,7 +99,7 @@ def test_stream_ingest_equals_batch_across_a_restart(spark, sf, tmp_path):
     got = ingest.ingested(spark, out)
     one = str(tmp_path / "one")
     ingest.stream_ingest(spark, f"{sf}/stream_messages.parquet", one)
-    assert spark_rows(got) == spark_rows(ingest.ingested(spark, one))
+    assert same_rows(spark_rows(got), spark_rows(ingest.ingested(spark, one)))
     assert got.groupBy("message_id").count().where("count > 1").count() == 0
 
 
@@ -112,7 +112,7 @@ def test_stream_health_alerts_equal_batch_across_a_restart(spark, sf, tmp_path):
         health.stream_health_alerts(spark, inbox, out, watermark="7 days")
     as_of = tel.agg(F.max("timestamp")).first()[0]
     batch = H.health_alerts(tel, as_of, lookback=None)
-    assert spark_rows(health.current_alerts(spark, out)) == spark_rows(batch)
+    assert same_rows(spark_rows(health.current_alerts(spark, out)), spark_rows(batch))
 
 
 def test_critical_events_equal_batch_across_a_restart(spark, sf, tmp_path):
@@ -122,7 +122,7 @@ def test_critical_events_equal_batch_across_a_restart(spark, sf, tmp_path):
     for part in parts:
         _stage(spark, part, inbox)
         critical.stream_becomes_critical(spark, inbox, out)
-    assert spark_rows(critical.stream_events(spark, out)) == spark_rows(critical.becomes_critical(tel))
+    assert same_rows(spark_rows(critical.stream_events(spark, out)), spark_rows(critical.becomes_critical(tel)))
 
 
 def test_alert_projection_restart_adds_nothing(spark, sf, tmp_path):
@@ -131,4 +131,4 @@ def test_alert_projection_restart_adds_nothing(spark, sf, tmp_path):
     projection.stream_alert_projection(spark, source, out)
     projection.stream_alert_projection(spark, source, out)
     log = read_table(spark, sf, "anomaly_log")
-    assert spark_rows(projection.projected(spark, out)) == spark_rows(projection.project_alerts(log))
+    assert same_rows(spark_rows(projection.projected(spark, out)), spark_rows(projection.project_alerts(log)))
