@@ -66,6 +66,34 @@ class Term:
             raise ValueError(f"unknown term kind {self.kind!r}")
         return F.lit(float(self.weight)) * F.coalesce(value, F.lit(0.0))
 
+    def sql(self, x: str) -> str:
+        """The same term as a Spark SQL expression over column ``x``."""
+        a = _num(self.a)
+        if self.kind == "up":
+            value = f"({x} - {a}) / {_num(float(self.b) - float(self.a))}"
+        elif self.kind == "down":
+            value = f"1.0D - ({x} - {a}) / {_num(float(self.b) - float(self.a))}"
+        elif self.kind == "ratio":
+            value = f"{x} / {a}"
+        elif self.kind == "dev":
+            value = f"abs({x} - {a}) / {_num(self.b)}"
+        else:
+            raise ValueError(f"unknown term kind {self.kind!r}")
+        return f"{_num(self.weight)} * coalesce({value}, 0.0D)"
+
+
+def _num(x: float) -> str:
+    """A double literal in Spark SQL."""
+    return f"CAST({float(x)!r} AS DOUBLE)"
+
+
+def _text(v: str) -> str:
+    return "'" + v.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+def _in(values) -> str:
+    return ", ".join(_text(v) for v in values)
+
 
 @dataclass(frozen=True)
 class HealthRule:
@@ -238,11 +266,13 @@ def minute_signals(tel: DataFrame, rules: tuple[HealthRule, ...], as_of: datetim
         cond = cond & in_lookback("timestamp", as_of, lookback)
     if only_rule_sensors:
         cond = cond & F.col("sensor_name").isin(sorted({n for r in rules for n in r.sensors}))
-    value = F.col("value")
+    # Expressions are written as Spark SQL text: one call per expression
+    # keeps planning fast however many rules there are.
     aggs = []
     for (sensors, absolute), name in keys.items():
-        picked = F.col("sensor_name").isin(list(sensors)) & usable(value)
-        aggs.append(F.avg(F.when(picked, F.abs(value) if absolute else value)).alias(name))
+        v = "abs(value)" if absolute else "value"
+        aggs.append(F.expr(f"avg(CASE WHEN sensor_name IN ({_in(sensors)}) AND value IS NOT NULL "
+                           f"AND NOT isnan(value) THEN {v} END) AS {name}"))
     if event_time_window:
         return (tel.where(cond)
                 .groupBy(F.window("timestamp", f"{BIN_SECONDS} seconds").alias("_w"), F.col("machine_id"))
@@ -256,12 +286,12 @@ def minute_signals(tel: DataFrame, rules: tuple[HealthRule, ...], as_of: datetim
 
 
 def _score(rule: HealthRule, keys: dict[tuple, str]) -> Column:
-    total = None
-    for term in rule.terms:
-        x = F.col(keys[rule.signal(term.signal).key])
-        part = term.expression(x)
-        total = part if total is None else total + part
-    return total
+    return F.expr(_score_sql(rule, keys))
+
+
+def _score_sql(rule: HealthRule, keys: dict[tuple, str]) -> str:
+    """The weighted sum of the rule's terms, added in the listed order."""
+    return " + ".join(f"({term.sql(keys[rule.signal(term.signal).key])})" for term in rule.terms)
 
 
 def rule_scores(tel: DataFrame, rule: HealthRule, as_of: datetime,
@@ -282,25 +312,21 @@ def rule_scores(tel: DataFrame, rule: HealthRule, as_of: datetime,
 def score_all_rules(agg: DataFrame, rules: tuple[HealthRule, ...] = RULES, alerts_only: bool = True) -> DataFrame:
     """Every applicable rule for every (machine, minute) row of
     :func:`minute_signals`, as rows (timestamp, machine_id, rule,
-    composite_score, description, alert). Rules become an array of structs
-    that is filtered and inlined, so all rules come from one aggregate."""
+    composite_score, description, alert). Each rule's score is computed once
+    per row; the rules then become an array of structs that is filtered and
+    inlined, so all rules come from one aggregate."""
     keys = _signal_keys(rules)
+    scored = agg.select("timestamp", "machine_id",
+                        *[F.expr(f"{_score_sql(rule, keys)} AS _score{i}") for i, rule in enumerate(rules)])
     entries = []
-    for rule in rules:
-        score = _score(rule, keys)
-        entries.append(F.struct(
-            F.lit(rule.name).alias("rule"),
-            score.alias("composite_score"),
-            F.lit(rule.description).alias("description"),
-            F.when(score > F.lit(float(rule.threshold)), "ALERT").otherwise("OK").alias("alert"),
-            F.col("machine_id").isin(list(rule.machines)).alias("applies"),
-        ))
-    keep = (lambda e: e["applies"] & (e["alert"] == "ALERT")) if alerts_only else (lambda e: e["applies"])
-    return (
-        agg.select("timestamp", "machine_id", F.filter(F.array(*entries), keep).alias("_rules"))
-        .select("timestamp", "machine_id", F.inline("_rules"))
-        .drop("applies")
-    )
+    for i, rule in enumerate(rules):
+        alert = f"_score{i} > {_num(rule.threshold)}"
+        keep = f"machine_id IN ({_in(rule.machines)})" + (f" AND {alert}" if alerts_only else "")
+        entries.append(f"CASE WHEN {keep} THEN named_struct('rule', {_text(rule.name)}, 'composite_score', "
+                       f"_score{i}, 'description', {_text(rule.description)}, 'alert', "
+                       f"CASE WHEN {alert} THEN 'ALERT' ELSE 'OK' END) END")
+    kept = F.expr(f"filter(array({', '.join(entries)}), e -> e IS NOT NULL)")
+    return scored.select("timestamp", "machine_id", F.inline(kept))
 
 
 def health_alerts(tel: DataFrame, as_of: datetime, lookback: timedelta | None = DEFAULT_LOOKBACK,
