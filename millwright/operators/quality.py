@@ -128,12 +128,27 @@ def _bookings(tasks: DataFrame) -> DataFrame:
 
 def double_bookings(tasks: DataFrame) -> DataFrame:
     """Per worker, in order of start, end and id, each task that ends after
-    the next one starts (neighbours only)."""
-    w = Window.partitionBy("Resource_Login").orderBy("calc_start", "calc_end", "Task_ID")
-    b = _bookings(tasks)
-    return (b.select("Resource_Login", "Task_ID", "calc_end", F.lead("Task_ID").over(w).alias("next_task_id"),
-                     F.lead("calc_start").over(w).alias("next_start"))
-            .where(F.col("next_task_id").isNotNull() & (F.col("calc_end") > F.col("next_start")))
+    the next one starts (neighbours only).
+
+    The neighbour is found in two levels so that a worker with a huge share
+    of the bookings never sorts in one task: ``lead`` within each week of
+    starts, and for a week's last booking the first booking of the worker's
+    next week that has any, from a small per-week summary.
+    """
+    order = ["calc_start", "calc_end", "Task_ID"]
+    b = _bookings(tasks).withColumn("_wk", F.floor(F.datediff("calc_start", F.lit("1970-01-01")) / BUCKET_DAYS))
+    in_week = Window.partitionBy("Resource_Login", "_wk").orderBy(*order)
+    firsts = (b.groupBy("Resource_Login", "_wk")
+              .agg(F.min_by(F.struct("Task_ID", "calc_start"), F.struct(*order)).alias("_first"))
+              .withColumn("_next_first", F.lead("_first").over(Window.partitionBy("Resource_Login").orderBy("_wk")))
+              .select("Resource_Login", "_wk", "_next_first"))
+    paired = (b.withColumn("_nid", F.lead("Task_ID").over(in_week))
+              .withColumn("_nstart", F.lead("calc_start").over(in_week))
+              .join(firsts, ["Resource_Login", "_wk"], "left")
+              .withColumn("next_task_id", F.coalesce("_nid", F.col("_next_first.Task_ID")))
+              .withColumn("next_start", F.when(F.col("_nid").isNotNull(), F.col("_nstart"))
+                          .otherwise(F.col("_next_first.calc_start"))))
+    return (paired.where(F.col("next_task_id").isNotNull() & (F.col("calc_end") > F.col("next_start")))
             .select("Resource_Login", F.col("Task_ID").alias("task_id"), "next_task_id",
                     F.datediff("calc_end", "next_start").alias("overlap_days")))
 

@@ -57,9 +57,18 @@ def work_sessions(clock: DataFrame) -> DataFrame:
     """
     p = (clock.dropDuplicates().select("employee_id", "timestamp", "event_type")
          .where(F.col("event_type").isin(*PUNCH_ORDER)))
-    p = p.withColumn("_o", _order(F.col("event_type")))
-    emp = Window.partitionBy("employee_id").orderBy("timestamp", "_o").rowsBetween(Window.unboundedPreceding, 0)
-    p = p.withColumn("sid", F.sum(F.when(F.col("event_type") == "badge_in", 1).otherwise(0)).over(emp))
+    p = p.withColumn("_o", _order(F.col("event_type"))).withColumn("_day", utc_date("timestamp"))
+    is_in = F.when(F.col("event_type") == "badge_in", 1).otherwise(0)
+    # The running badge-in count is split in two levels so that no task holds
+    # a person's whole history: a running count within each UTC day, plus the
+    # badge-ins of all earlier days from a per-day summary.
+    in_day = (Window.partitionBy("employee_id", "_day").orderBy("timestamp", "_o")
+              .rowsBetween(Window.unboundedPreceding, 0))
+    earlier = Window.partitionBy("employee_id").orderBy("_day").rowsBetween(Window.unboundedPreceding, -1)
+    days = (p.groupBy("employee_id", "_day").agg(F.sum(is_in).alias("_ins"))
+            .withColumn("_before", F.coalesce(F.sum("_ins").over(earlier), F.lit(0))).drop("_ins"))
+    p = (p.withColumn("_within", F.sum(is_in).over(in_day)).join(days, ["employee_id", "_day"])
+         .withColumn("sid", F.col("_before") + F.col("_within")).drop("_before", "_within", "_day"))
     p = p.where(F.col("sid") > 0)
     sess = ["employee_id", "sid"]
     starts = p.where(F.col("event_type") == "badge_in").select(*sess, F.col("timestamp").alias("badge_in"))
