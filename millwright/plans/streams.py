@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from millwright.plans.anomaly import round_sql
 from millwright.plans.health import alerts_sql
 from millwright.session import new_run_dir
 from millwright.sources.files import write_snapshot
@@ -76,6 +77,49 @@ def triggered_scoring(spark: SparkSession, base: str) -> DataFrame:
     return critical.stream_alerts(spark, out)
 
 
+TRIGGERED_SCORING_SQL = f"""
+WITH ev AS ({BECOMES_CRITICAL_SQL}),
+g AS (
+  SELECT t.machine_id, e."timestamp" AS ev_ts, t.sensor_name, t.unit,
+         avg(t.value) FILTER (WHERE t."timestamp" > e."timestamp" - INTERVAL 5 MINUTE) AS recent_mean,
+         avg(t.value) AS baseline_mean,
+         CASE WHEN stddev_samp(t.value) IS NULL OR stddev_samp(t.value) = 0 THEN 0.001
+              ELSE stddev_samp(t.value) END AS baseline_std,
+         count(t.value) AS n
+  FROM ev e JOIN telemetry t ON t.machine_id = e.machine_id
+   AND t."timestamp" > e."timestamp" - INTERVAL 24 HOUR AND t."timestamp" <= e."timestamp"
+  WHERE t.value IS NOT NULL AND NOT isnan(t.value)
+  GROUP BY 1, 2, 3, 4),
+z AS (SELECT *, abs(recent_mean - baseline_mean) / baseline_std AS z FROM g WHERE n >= 5 AND recent_mean IS NOT NULL),
+c AS (
+  SELECT machine_id, ev_ts, least(greatest(20.0 * (0.4 * avg(least(z, 5.0)) + 0.6 * max(least(z, 5.0))), 0.0), 99.9)
+         AS confidence
+  FROM z GROUP BY 1, 2),
+r AS (
+  SELECT *, row_number() OVER (PARTITION BY machine_id, ev_ts ORDER BY z DESC, sensor_name, unit NULLS LAST) AS rank,
+         printf('%s: %.2f %s (Z=%.1f)', sensor_name, {round_sql('recent_mean', 2)}, coalesce(unit, ''),
+                {round_sql('z', 1)}) AS text
+  FROM z),
+s AS (SELECT machine_id, ev_ts, string_agg(text, '; ' ORDER BY rank) AS summary FROM r WHERE rank <= 3 GROUP BY 1, 2),
+k AS (SELECT machine_id, ev_ts, {round_sql('avg(least(z, 3.0))', 3)} AS composite_score FROM z GROUP BY 1, 2),
+m AS (SELECT machine_id, sensor_name, min(failure_mode) AS failure_mode FROM sensor_catalog GROUP BY 1, 2)
+SELECT c.ev_ts AS "timestamp", c.machine_id, coalesce(m.failure_mode, 'Unknown') AS anomaly_type,
+       {round_sql('c.confidence', 1)} AS anomaly_confidence_pct,
+       CASE WHEN c.confidence >= 90 THEN 4 WHEN c.confidence >= 80 THEN 24 WHEN c.confidence >= 70 THEN 72
+            WHEN c.confidence >= 50 THEN 168 ELSE 720 END AS estimated_rul_hours,
+       s.summary AS top_deviating_sensors, k.composite_score,
+       printf('Statistical anomaly on %s: %s deviates most (Z=%.1f)', c.machine_id, r.sensor_name,
+              {round_sql('r.z', 1)}) AS description,
+       CASE WHEN c.confidence >= 85 THEN 'Critical' WHEN c.confidence >= 70 THEN 'High'
+            WHEN c.confidence >= 50 THEN 'Medium' ELSE 'Low' END AS severity
+FROM c JOIN k ON k.machine_id = c.machine_id AND k.ev_ts = c.ev_ts
+JOIN s ON s.machine_id = c.machine_id AND s.ev_ts = c.ev_ts
+JOIN r ON r.machine_id = c.machine_id AND r.ev_ts = c.ev_ts AND r.rank = 1
+LEFT JOIN m ON m.machine_id = c.machine_id AND m.sensor_name = r.sensor_name
+WHERE c.confidence >= 50
+"""
+
+
 def stream_alert_projection(spark: SparkSession, base: str) -> DataFrame:
     """Stream the alert log into a copy with timestamp renamed scored_at."""
     out = new_run_dir(spark, "alert_projection")
