@@ -111,11 +111,11 @@ def alert_digest(alerts: DataFrame, k: int = 5) -> DataFrame:
         "machine_id", "alert_type", "confidence",
         F.when(F.col("rul_hours") > 0, F.col("rul_hours")).alias("rul_hours"),
         "severity", "description", "source").alias("a"))
-    top = first.agg(F.collect_list("a").alias("_top"))
-    totals = alerts.agg(F.count(F.lit(1)).alias("alert_count"),
-                        F.coalesce(F.bool_or(F.col("severity") == "Critical"), F.lit(False)).alias("any_critical"))
-    digest = totals.crossJoin(top).select(
-        "alert_count", "any_critical",
+    count = alerts.select(F.count(F.lit(1))).scalar()
+    critical = alerts.select(F.coalesce(F.bool_or(F.col("severity") == "Critical"), F.lit(False))).scalar()
+    # The two totals are scalar subqueries of the one payload row.
+    digest = first.agg(F.collect_list("a").alias("_top")).select(
+        count.alias("alert_count"), critical.alias("any_critical"),
         F.array_sort(F.col("_top"), lambda x, y: _compare(x, y)).alias("alerts"))
     return digest.withColumn("payload", F.to_json(F.struct("alert_count", "any_critical", "alerts")))
 
