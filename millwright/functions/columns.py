@@ -7,7 +7,7 @@ UTC bins and dates whatever the session time zone is.
 
 from __future__ import annotations
 
-from datetime import datetime, timedelta
+from datetime import datetime, timedelta, timezone
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -56,6 +56,20 @@ def in_lookback(c: str | Column, as_of: datetime, span: timedelta | None) -> Col
     return cond
 
 
+def window_filter(df, as_of: datetime, span: timedelta | None, column: str = "timestamp",
+                  partition: str = "date") -> Column:
+    """``in_lookback`` for a table, plus bounds on its UTC ``date`` partition
+    column when it has one, so a date-partitioned history prunes whole
+    partitions before any file is opened."""
+    cond = in_lookback(column, as_of, span)
+    if partition in df.columns:
+        high = as_of.astimezone(timezone.utc).date()
+        cond = cond & (F.col(partition) <= F.lit(high))
+        if span is not None:
+            cond = cond & (F.col(partition) >= F.lit((as_of - span).astimezone(timezone.utc).date()))
+    return cond
+
+
 def between_inclusive(c: str | Column, start: datetime | None, end: datetime | None) -> Column:
     c = col(c)
     cond = F.lit(True)

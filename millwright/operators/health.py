@@ -20,7 +20,7 @@ from datetime import datetime, timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from millwright.functions.columns import bin_start, in_lookback, usable
+from millwright.functions.columns import bin_start, window_filter
 
 DEFAULT_LOOKBACK = timedelta(minutes=30)
 BIN_SECONDS = 60
@@ -263,7 +263,7 @@ def minute_signals(tel: DataFrame, rules: tuple[HealthRule, ...], as_of: datetim
     machines = sorted({m for r in rules for m in r.machines})
     cond = F.col("machine_id").isin(machines)
     if as_of is not None:
-        cond = cond & in_lookback("timestamp", as_of, lookback)
+        cond = cond & window_filter(tel, as_of, lookback)
     if only_rule_sensors:
         cond = cond & F.col("sensor_name").isin(sorted({n for r in rules for n in r.sensors}))
     # Expressions are written as Spark SQL text: one call per expression

@@ -22,7 +22,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from millwright.functions.columns import in_lookback, usable
+from millwright.functions.columns import usable, window_filter
 from millwright.functions.joins import broadcast_if_small
 from millwright.operators.health import MILLS
 
@@ -54,7 +54,7 @@ def training_matrix(tel: DataFrame, machines=MILLS, sensors=FEATURES) -> DataFra
 def scoring_matrix(tel: DataFrame, as_of: datetime, span: timedelta = SCORING_SPAN, machines=MILLS,
                    sensors=FEATURES) -> DataFrame:
     """Recent readings of any level as a wide matrix; absent sensors stay null."""
-    return _wide(tel, machines, sensors, in_lookback("timestamp", as_of, span))
+    return _wide(tel, machines, sensors, window_filter(tel, as_of, span))
 
 
 def pooled_series(matrix: DataFrame, sensors=FEATURES) -> DataFrame:

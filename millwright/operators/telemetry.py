@@ -13,8 +13,8 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from millwright.functions.columns import between_inclusive, bin_start, in_lookback, seconds_between, usable, \
-    usable_value
+from millwright.functions.columns import between_inclusive, bin_start, seconds_between, usable, usable_value, \
+    window_filter
 from millwright.functions.joins import broadcast_if_small
 
 LEVELS = ("Normal", "Warning", "Critical")
@@ -157,12 +157,15 @@ def ingestion_lag(tel: DataFrame, late_after: timedelta = timedelta(minutes=2))
 
 def apply_retention(tel: DataFrame, as_of: datetime, days: int = 30) -> DataFrame:
     """Rows of the last ``days`` days before ``as_of``, unchanged."""
-    return tel.where(F.col("timestamp") > F.lit(as_of - timedelta(days=days)))
+    cond = F.col("timestamp") > F.lit(as_of - timedelta(days=days))
+    if "date" in tel.columns:
+        cond = cond & (F.col("date") >= F.lit((as_of - timedelta(days=days)).date()))
+    return tel.where(cond)
 
 
 def lookback(df: DataFrame, span: timedelta, as_of: datetime, column: str = "timestamp") -> DataFrame:
     """``as_of - span < column <= as_of``."""
-    return df.where(in_lookback(column, as_of, span))
+    return df.where(window_filter(df, as_of, span, column))
 
 
 def dedup_counts(tel: DataFrame, distinct: DataFrame) -> DataFrame:

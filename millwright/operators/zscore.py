@@ -14,7 +14,7 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from millwright.functions.columns import bin_start, in_lookback, usable
+from millwright.functions.columns import bin_start, usable, window_filter
 from millwright.functions.joins import broadcast_if_small
 from millwright.functions.scoring import bearing_rul, rul_from_confidence, severity_from_confidence, \
     vibration_confidence
@@ -38,7 +38,7 @@ def sensor_baselines(tel: DataFrame, as_of: datetime, span: timedelta = BASELINE
     or zero deviation becomes 0.001."""
     v = F.col("value")
     return (
-        tel.where(in_lookback("timestamp", as_of, span) & usable(v))
+        tel.where(window_filter(tel, as_of, span) & usable(v))
         .groupBy(*GROUP)
         .agg(F.avg(v).alias("baseline_mean"), F.stddev_samp(v).alias("_std"), F.count(v).alias("n"))
         .where(F.col("n") >= MIN_BASELINE_READINGS)
@@ -53,7 +53,7 @@ def sensor_zscores(tel: DataFrame, as_of: datetime, span: timedelta = BASELINE_S
     v = F.col("value")
     is_recent = F.col("timestamp") > F.lit(as_of - recent)
     return (
-        tel.where(in_lookback("timestamp", as_of, span) & usable(v))
+        tel.where(window_filter(tel, as_of, span) & usable(v))
         .groupBy(*GROUP)
         .agg(F.avg(F.when(is_recent, v)).alias("recent_mean"), F.avg(v).alias("baseline_mean"),
              F.stddev_samp(v).alias("_std"), F.count(v).alias("_n"))
@@ -187,7 +187,7 @@ def high_z_report(tel: DataFrame, as_of: datetime, span: timedelta = timedelta(d
     )
     z = F.abs(v - F.col("mean")) / F.col("std")
     return (
-        tel.where(in_lookback("timestamp", as_of, span) & usable(v))
+        tel.where(window_filter(tel, as_of, span) & usable(v))
         .join(broadcast_if_small(base), key)
         .select(*key, z.alias("z"))
         .where(F.col("z") > F.lit(min_z))
@@ -207,7 +207,7 @@ def vibration_trend_health(tel: DataFrame, catalog: DataFrame, as_of: datetime,
     estimate; machines below ``min_confidence`` drop out."""
     v = F.col("value")
     minutes = (
-        tel.where((F.col("sensor_name") == sensor) & usable(v) & in_lookback("timestamp", as_of, span))
+        tel.where((F.col("sensor_name") == sensor) & usable(v) & window_filter(tel, as_of, span))
         .groupBy("machine_id", bin_start("timestamp", 60).alias("bin"))
         .agg(F.avg(v).alias("mean"))
     )

@@ -46,3 +46,21 @@ def test_health_scan_is_pruned_and_filtered(spark, sf):
 
 def test_catalogue_join_is_broadcast(spark, sf):
     assert "BroadcastHashJoin" in _plan(telemetry.classify_readings(spark, sf))
+
+
+def test_date_partitioned_history_prunes_partitions(spark, sf, tmp_path):
+    from millwright.operators import health as H
+    from millwright.session import latest_timestamp
+    from millwright.sources.files import telemetry_history_load
+    from millwright.sources.tables import read_table
+
+    tel = read_table(spark, sf, "telemetry")
+    as_of = latest_timestamp(tel)
+    telemetry_history_load(spark, tel, str(tmp_path / "history"), as_of).count()
+    history = spark.read.parquet(str(tmp_path / "history"))
+    df = H.health_alerts(history, as_of)
+    formatted = df._jdf.queryExecution().explainString(
+        spark._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("formatted"))
+    assert "PartitionFilters: [isnotnull(date" in formatted and "(date#" in formatted
+    assert sorted(map(tuple, df.drop("description").collect())) == sorted(
+        map(tuple, H.health_alerts(tel, as_of).drop("description").collect()))
