@@ -72,16 +72,33 @@ def training_sufficiency(matrix: DataFrame, window: int = 200) -> DataFrame:
 
 def smooth(matrix: DataFrame, features: list[str], w: int) -> DataFrame:
     """Trailing means of ``w`` rows per machine in time order; rows without
-    ``w - 1`` earlier rows (warm-up) are dropped. ``w = 1`` is the identity
-    and needs no window at all."""
+    ``w - 1`` earlier rows (warm-up) are dropped. ``w = 1`` is the identity.
+
+    No machine's whole series is sorted in one task: rows are numbered
+    within (machine, UTC day), each day's offset comes from a running sum
+    over the small per-day counts, and every row then sends its values to
+    the ``w`` positions whose trailing frame holds it. A group-by on
+    (machine, position) averages each frame, so the work spreads evenly
+    however many rows one machine holds."""
     if w <= 1:
         return matrix
-    by_time = Window.partitionBy("machine_id").orderBy("timestamp")
-    frame = by_time.rowsBetween(1 - w, 0)
-    out = matrix.withColumn("_n", F.row_number().over(by_time))
-    for c in features:
-        out = out.withColumn(c, F.avg(c).over(frame))
-    return out.where(F.col("_n") >= w).drop("_n")
+    keep = [c for c in matrix.columns if c not in features and c not in ("machine_id", "timestamp")]
+    day = F.to_date("timestamp")
+    numbered = matrix.withColumn("_day", day).withColumn(
+        "_rn", F.row_number().over(Window.partitionBy("machine_id", "_day").orderBy("timestamp")))
+    per_day = numbered.groupBy("machine_id", "_day").agg(F.count(F.lit(1)).alias("_rows"))
+    offsets = per_day.select("machine_id", "_day", F.coalesce(F.sum("_rows").over(
+        Window.partitionBy("machine_id").orderBy("_day").rowsBetween(Window.unboundedPreceding, -1)),
+        F.lit(0)).alias("_offset"))
+    indexed = (numbered.join(broadcast_if_small(offsets), ["machine_id", "_day"])
+               .withColumn("_pos", F.col("_offset") + F.col("_rn")))
+    spread = indexed.select("*", F.explode(F.sequence(F.lit(0), F.lit(w - 1))).alias("_k"))
+    own = F.col("_k") == 0
+    framed = (spread.groupBy("machine_id", (F.col("_pos") + F.col("_k")).alias("_target"))
+              .agg(F.max(F.when(own, F.col("timestamp"))).alias("timestamp"),
+                   *[F.max(F.when(own, F.col(c))).alias(c) for c in keep],
+                   *[F.avg(c).alias(c) for c in features]))
+    return framed.where(F.col("timestamp").isNotNull() & (F.col("_target") >= w)).select(*matrix.columns)
 
 
 @dataclass

@@ -127,3 +127,27 @@ def test_smoothing_drops_warm_up_rows(spark, normal_matrix):
     cols = [M.feature_column(s) for s in M.FEATURES]
     smoothed = M.smooth(normal_matrix, cols, 5)
     assert smoothed.count() == normal_matrix.count() - 2 * 4
+
+
+def test_smoothing_matches_per_machine_rolling_mean(spark):
+    # Made-up readings for the test: two machines, rows across midnight, a null
+    # feature value and uneven gaps, so day offsets and null handling matter.
+    import pandas as pd
+    rows = []
+    for m, n in (("CNC-001", 40), ("CNC-002", 7)):
+        for i in range(n):
+            ts = datetime(2026, 3, 2, 23, 30, tzinfo=UTC) + timedelta(minutes=3 * i + (i % 3))
+            rows.append((ts, m, None if i == 5 else float(i * i % 13), float(i)))
+    df = spark.createDataFrame(rows, "timestamp timestamp, machine_id string, a double, b double")
+    got = M.smooth(df, ["a", "b"], 4).toPandas().sort_values(["machine_id", "timestamp"]).reset_index(drop=True)
+    pdf = pd.DataFrame(rows, columns=["timestamp", "machine_id", "a", "b"]).sort_values(["machine_id", "timestamp"])
+    want = []
+    for _, g in pdf.groupby("machine_id"):
+        r = g[["a", "b"]].rolling(4, min_periods=1).mean()
+        r[["timestamp", "machine_id"]] = g[["timestamp", "machine_id"]]
+        want.append(r.iloc[3:])
+    want = pd.concat(want).sort_values(["machine_id", "timestamp"]).reset_index(drop=True)
+    assert len(got) == len(want) == 40 - 3 + 7 - 3
+    assert list(pd.to_datetime(got.timestamp)) == list(pd.to_datetime(want.timestamp).dt.tz_convert(None))
+    assert all(abs(x - y) < 1e-9 for x, y in zip(got.a, want.a))
+    assert all(abs(x - y) < 1e-9 for x, y in zip(got.b, want.b))
