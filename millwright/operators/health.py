@@ -17,10 +17,10 @@ from __future__ import annotations
 from dataclasses import dataclass, field
 from datetime import datetime, timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from millwright.functions.columns import bin_start, window_filter
+from millwright.functions.columns import bin_start, utc_date, window_filter
 
 DEFAULT_LOOKBACK = timedelta(minutes=30)
 BIN_SECONDS = 60
@@ -329,21 +329,25 @@ def score_all_rules(agg: DataFrame, rules: tuple[HealthRule, ...] = RULES, alert
     return scored.select("timestamp", "machine_id", F.inline(kept))
 
 
-def health_alerts(tel: DataFrame, as_of: datetime, lookback: timedelta | None = DEFAULT_LOOKBACK,
+def alert_minutes(tel: DataFrame, as_of: datetime | None, lookback: timedelta | None = DEFAULT_LOOKBACK,
                   rules: tuple[HealthRule, ...] = RULES) -> DataFrame:
-    """Fleet health alerts: the alerting minutes of all rules in the lookback,
-    tagged with the rule name and description, newest first.
+    """The alerting minutes of all rules in the lookback, tagged with the
+    rule name and description, in no particular order: the input for jobs
+    that aggregate or join the alerts, which would waste a global sort.
 
     Equal to the union of the rules' ``ALERT`` rows, but computed from one
     scan and one aggregate. Only the rules' own sensors are read, since a
     minute without them scores 0 and cannot alert.
     """
     agg = minute_signals(tel, rules, as_of, lookback, only_rule_sensors=True)
-    return (
-        score_all_rules(agg, rules)
-        .select("timestamp", "machine_id", "rule", "composite_score", "description", "alert")
-        .orderBy(F.col("timestamp").desc(), "machine_id", "rule")
-    )
+    return score_all_rules(agg, rules).select("timestamp", "machine_id", "rule", "composite_score", "description",
+                                              "alert")
+
+
+def health_alerts(tel: DataFrame, as_of: datetime, lookback: timedelta | None = DEFAULT_LOOKBACK,
+                  rules: tuple[HealthRule, ...] = RULES) -> DataFrame:
+    """Fleet health alerts: :func:`alert_minutes`, newest first."""
+    return alert_minutes(tel, as_of, lookback, rules).orderBy(F.col("timestamp").desc(), "machine_id", "rule")
 
 
 def latest_per_machine_rule(alerts: DataFrame) -> DataFrame:
@@ -390,3 +394,44 @@ def active_rule_alerts(tel: DataFrame, as_of: datetime, lookback: timedelta = DE
     partial there)."""
     alerts = health_alerts(tel, as_of, lookback)
     return alerts.where(F.col("timestamp") > F.lit(as_of - active))
+
+
+def alert_history_rollup(alerts: DataFrame) -> DataFrame:
+    """Alerting minutes per machine, rule and UTC day, with the day's peak
+    score and its first and last alerting minute: the fault history a
+    planner charts for recurring faults. A partial aggregate, so a machine
+    with many alerts adds only one row per task before the shuffle."""
+    return alerts.groupBy("machine_id", "rule", utc_date("timestamp").alias("day")).agg(
+        F.count(F.lit(1)).alias("alert_minutes"), F.max("composite_score").alias("peak_score"),
+        F.min("timestamp").alias("first_minute"), F.max("timestamp").alias("last_minute"))
+
+
+def rule_precision(alerts: DataFrame, log: DataFrame, horizon: timedelta = timedelta(days=1)) -> DataFrame:
+    """Per rule: how many alerting minutes were followed by an alert-log row
+    (model or statistical alert) on the same machine at or after the
+    minute's start and within ``horizon`` of it, and that share. Rules
+    whose alerts are rarely confirmed are candidates for a higher threshold.
+
+    The test "is there a log row in [t, t + horizon)" is an as-of lookup,
+    done without pairing rule minutes with log rows: time is cut into
+    buckets of one ``horizon``; within each (machine, bucket) the earliest
+    log row at or after each minute comes from a window over that bucket
+    alone, and a minute with none there takes the first log row of the
+    next bucket. Each window holds one machine's rows of one bucket, so a
+    hot machine's history is spread over many tasks."""
+    width = int(horizon.total_seconds() * 1_000_000)
+    bucket = F.floor(F.unix_micros("timestamp") / F.lit(width)).cast("bigint")
+    minutes = alerts.select("machine_id", "timestamp", "rule", F.lit(0).alias("_kind"))
+    marks = log.select("machine_id", "timestamp", F.lit(None).cast("string").alias("rule"), F.lit(1).alias("_kind"))
+    events = minutes.unionByName(marks).where(F.col("timestamp").isNotNull()).withColumn("_bucket", bucket)
+    ahead = (Window.partitionBy("machine_id", "_bucket").orderBy("timestamp", "_kind")
+             .rowsBetween(Window.currentRow, Window.unboundedFollowing))
+    scanned = events.withColumn("_next", F.min(F.when(F.col("_kind") == 1, F.col("timestamp"))).over(ahead))
+    first_next = (marks.where(F.col("timestamp").isNotNull())
+                  .groupBy("machine_id", (bucket - 1).alias("_bucket")).agg(F.min("timestamp").alias("_spill")))
+    rule_rows = scanned.where(F.col("_kind") == 0).join(first_next, ["machine_id", "_bucket"], "left")
+    nxt = F.coalesce("_next", "_spill")
+    followed = nxt.isNotNull() & (F.unix_micros(nxt) - F.unix_micros("timestamp") < F.lit(width))
+    return (rule_rows.groupBy("rule")
+            .agg(F.count(F.lit(1)).alias("alert_minutes"), F.count_if(followed).alias("followed"))
+            .withColumn("precision", F.col("followed") / F.col("alert_minutes")))

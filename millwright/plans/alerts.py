@@ -111,7 +111,7 @@ def _unified(spark: SparkSession, base: str) -> DataFrame:
     tel = read_table(spark, base, "telemetry")
     as_of = latest_timestamp(tel)
     model = A.latest_model_alerts(_log(spark, base), as_of)
-    rules = H.latest_per_machine_rule(H.health_alerts(tel, as_of, timedelta(minutes=15)))
+    rules = H.latest_per_machine_rule(H.alert_minutes(tel, as_of, timedelta(minutes=15)))
     return A.unified_alerts(model, rules)
 
 

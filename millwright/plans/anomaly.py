@@ -65,7 +65,7 @@ def vibration_trend_health(spark: SparkSession, base: str) -> DataFrame:
     return Z.vibration_trend_health(tel, read_table(spark, base, "sensor_catalog"), as_of)
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- the same results in SQL
 
 def round_sql(expr: str, digits: int) -> str:
     """Decimal rounding, half away from zero, as Spark's ``round`` does."""

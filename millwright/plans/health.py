@@ -68,7 +68,7 @@ def health_alert_history(spark: SparkSession, base: str) -> DataFrame:
 def latest_rule_alerts(spark: SparkSession, base: str) -> DataFrame:
     """Newest alerting minute per machine and rule over the last 15 minutes."""
     tel, as_of = _telemetry(spark, base)
-    return H.latest_per_machine_rule(H.health_alerts(tel, as_of, timedelta(minutes=15)))
+    return H.latest_per_machine_rule(H.alert_minutes(tel, as_of, timedelta(minutes=15)))
 
 
 DASHBOARD_SPAN = timedelta(hours=24)
@@ -77,13 +77,13 @@ DASHBOARD_SPAN = timedelta(hours=24)
 def fleet_status(spark: SparkSession, base: str) -> DataFrame:
     """Newest alerting rule row per machine over the dashboard span (24 hours)."""
     tel, as_of = _telemetry(spark, base)
-    return H.fleet_status(H.health_alerts(tel, as_of, DASHBOARD_SPAN))
+    return H.fleet_status(H.alert_minutes(tel, as_of, DASHBOARD_SPAN))
 
 
 def fleet_peak_scores(spark: SparkSession, base: str) -> DataFrame:
     """Highest alerting rule score per machine over the dashboard span (24 hours)."""
     tel, as_of = _telemetry(spark, base)
-    return H.fleet_peak_scores(H.health_alerts(tel, as_of, DASHBOARD_SPAN))
+    return H.fleet_peak_scores(H.alert_minutes(tel, as_of, DASHBOARD_SPAN))
 
 
 def active_rule_alerts(spark: SparkSession, base: str) -> DataFrame:
@@ -95,10 +95,24 @@ def active_rule_alerts(spark: SparkSession, base: str) -> DataFrame:
 def rule_alert_timeline(spark: SparkSession, base: str) -> DataFrame:
     """Alerting rule rows per minute over the dashboard span (24 hours)."""
     tel, as_of = _telemetry(spark, base)
-    return H.rule_alert_timeline(H.health_alerts(tel, as_of, DASHBOARD_SPAN))
+    return H.rule_alert_timeline(H.alert_minutes(tel, as_of, DASHBOARD_SPAN))
 
 
-# ---------------------------------------------------------------- reference SQL
+
+def alert_history_rollup(spark: SparkSession, base: str) -> DataFrame:
+    """Alerting minutes, peak score and first and last alerting minute per
+    machine, rule and UTC day over the whole telemetry history."""
+    tel, as_of = _telemetry(spark, base)
+    return H.alert_history_rollup(H.alert_minutes(tel, as_of, lookback=None))
+
+
+def rule_precision(spark: SparkSession, base: str) -> DataFrame:
+    """Per rule, the share of its alerting minutes over the whole history
+    that an alert-log row on the same machine follows within a day."""
+    tel, as_of = _telemetry(spark, base)
+    return H.rule_precision(H.alert_minutes(tel, as_of, lookback=None), read_table(spark, base, "anomaly_log"))
+
+# ---------------------------------------------------------------- the same results in SQL
 
 def _num(x: float) -> str:
     return f"CAST({float(x)!r} AS DOUBLE)"
@@ -193,3 +207,17 @@ ACTIVE_RULE_ALERTS_SQL = (
 RULE_ALERT_TIMELINE_SQL = (
     f"SELECT \"timestamp\" AS minute, count(*) AS alerts FROM ({alerts_sql(24 * 60)}) a GROUP BY 1"
 )
+
+ALERT_HISTORY_ROLLUP_SQL = (
+    "SELECT machine_id, rule, CAST(\"timestamp\" AS DATE) AS day, count(*) AS alert_minutes, "
+    "max(composite_score) AS peak_score, min(\"timestamp\") AS first_minute, max(\"timestamp\") AS last_minute "
+    f"FROM ({alerts_sql(None)}) a GROUP BY 1, 2, 3"
+)
+
+RULE_PRECISION_SQL = (
+    "SELECT rule, count(*) AS alert_minutes, count(*) FILTER (WHERE f) AS followed, "
+    "CAST(count(*) FILTER (WHERE f) AS DOUBLE) / count(*) AS precision FROM ("
+    "SELECT a.rule, EXISTS (SELECT 1 FROM anomaly_log l WHERE l.machine_id = a.machine_id "
+    "AND l.\"timestamp\" >= a.\"timestamp\" AND l.\"timestamp\" < a.\"timestamp\" + INTERVAL 1 DAY) AS f "
+    f"FROM ({alerts_sql(None)}) a) GROUP BY rule"
+)

@@ -116,3 +116,40 @@ def test_fleet_alerts_scan_telemetry_once(spark, fault):
     plan = H.health_alerts(fault, AS_OF)._jdf.queryExecution().executedPlan().toString()
     assert plan.count("Scan ExistingRDD") + plan.count("FileScan") == 1
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
+
+
+def test_rule_precision_matches_brute_force(spark):
+    # Made-up rule minutes and alert-log rows for the test: a log row at the
+    # very minute, one exactly a day later (outside), rows across the UTC
+    # day boundary, a machine with no log rows and a busy machine.
+    import random
+    rng = random.Random(7)
+    base = datetime(2026, 3, 2, 0, 0, tzinfo=UTC)
+    minutes = [(base + timedelta(minutes=rng.randrange(0, 4 * 1440)), m, r)
+               for m in ("CNC-001", "CNC-001", "CNC-001", "LSR-001", "WLD-001") for r in ("a", "b")
+               for _ in range(30)]
+    minutes = [(t.replace(second=0), m, r) for t, m, r in minutes]
+    log = [(base + timedelta(minutes=rng.randrange(0, 5 * 1440), seconds=rng.randrange(60)), m)
+           for m in ("CNC-001",) * 20 + ("LSR-001",) * 3 for _ in range(3)]
+    log += [(minutes[0][0], minutes[0][1]), (minutes[-1][0] + timedelta(days=1), minutes[-1][1])]
+    alerts = spark.createDataFrame(minutes, "timestamp timestamp, machine_id string, rule string")
+    logs = spark.createDataFrame(log, "timestamp timestamp, machine_id string")
+    got = {r.rule: (r.alert_minutes, r.followed) for r in H.rule_precision(alerts, logs).collect()}
+    want = {}
+    for t, m, r in minutes:
+        hit = any(lm == m and t <= lt < t + timedelta(days=1) for lt, lm in log)
+        n, f = want.get(r, (0, 0))
+        want[r] = (n + 1, f + hit)
+    assert got == want
+
+
+def test_alert_history_rollup_counts_per_day(spark):
+    # Made-up alerting minutes for the test, two on each side of midnight UTC.
+    rows = [(datetime(2026, 3, 2, 23, 58, tzinfo=UTC), "CNC-001", "bearing_wear", 60.0),
+            (datetime(2026, 3, 2, 23, 59, tzinfo=UTC), "CNC-001", "bearing_wear", 75.0),
+            (datetime(2026, 3, 3, 0, 0, tzinfo=UTC), "CNC-001", "bearing_wear", 65.0),
+            (datetime(2026, 3, 3, 0, 1, tzinfo=UTC), "CNC-001", "coolant_failure", 80.0)]
+    alerts = spark.createDataFrame(rows, "timestamp timestamp, machine_id string, rule string, composite_score double")
+    got = sorted((str(r.day), r.rule, r.alert_minutes, r.peak_score) for r in H.alert_history_rollup(alerts).collect())
+    assert got == [("2026-03-02", "bearing_wear", 2, 75.0), ("2026-03-03", "bearing_wear", 1, 65.0),
+                   ("2026-03-03", "coolant_failure", 1, 80.0)]
