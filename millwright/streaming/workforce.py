@@ -70,21 +70,26 @@ def work_sessions(clock: DataFrame) -> DataFrame:
     p = (p.withColumn("_within", F.sum(is_in).over(in_day)).join(days, ["employee_id", "_day"])
          .withColumn("sid", F.col("_before") + F.col("_within")).drop("_before", "_within", "_day"))
     p = p.where(F.col("sid") > 0)
+    # One ordered pass per session: a break punch counts while no badge-out
+    # has come yet, and pairs with the punch right after it when that is a
+    # break end. Task punches are dropped first, so they never sit between
+    # a break start and its end. The group-by that follows keeps the
+    # session partitioning of the window, so it adds no shuffle.
     sess = ["employee_id", "sid"]
-    starts = p.where(F.col("event_type") == "badge_in").select(*sess, F.col("timestamp").alias("badge_in"))
-    outs = (p.where(F.col("event_type") == "badge_out").groupBy(*sess)
-            .agg(F.min_by("timestamp", F.struct("timestamp", "_o")).alias("badge_out")))
-    shift = starts.join(outs, sess, "left")
-    breaks = (p.where(F.col("event_type").isin("break_start", "break_end")).join(shift, sess)
-              .where(F.col("badge_out").isNull() | (F.struct("timestamp", "_o") < F.struct(F.col("badge_out"), F.lit(4)))))
+    kind = F.col("event_type")
     bw = Window.partitionBy(*sess).orderBy("timestamp", "_o")
-    paired = (breaks.withColumn("_next", F.lead("event_type").over(bw))
-              .withColumn("_next_ts", F.lead("timestamp").over(bw))
-              .where((F.col("event_type") == "break_start") & (F.col("_next") == "break_end"))
-              .groupBy(*sess).agg(F.sum(seconds_between("_next_ts", "timestamp") / 60.0).alias("break_minutes")))
-    return (shift.join(paired, sess, "left")
-            .select("employee_id", "badge_in", "badge_out",
-                    F.coalesce("break_minutes", F.lit(0.0)).alias("break_minutes"),
-                    F.when(F.col("badge_out").isNotNull(),
-                           seconds_between("badge_out", "badge_in") / 60.0 - F.coalesce("break_minutes", F.lit(0.0)))
-                    .alias("worked_minutes")))
+    scanned = (p.where(kind.isin("badge_in", "badge_out", "break_start", "break_end"))
+               .withColumn("_outs", F.count(F.when(kind == "badge_out", 1)).over(
+                   bw.rowsBetween(Window.unboundedPreceding, 0)))
+               .withColumn("_next", F.lead("event_type").over(bw))
+               .withColumn("_next_ts", F.lead("timestamp").over(bw)))
+    paired = (kind == "break_start") & (F.col("_outs") == 0) & (F.col("_next") == "break_end")
+    sessions = scanned.groupBy(*sess).agg(
+        F.max(F.when(kind == "badge_in", F.col("timestamp"))).alias("badge_in"),
+        F.min(F.when(kind == "badge_out", F.col("timestamp"))).alias("badge_out"),
+        F.sum(F.when(paired, seconds_between("_next_ts", "timestamp") / 60.0)).alias("break_minutes"))
+    return sessions.select(
+        "employee_id", "badge_in", "badge_out", F.coalesce("break_minutes", F.lit(0.0)).alias("break_minutes"),
+        F.when(F.col("badge_out").isNotNull(),
+               seconds_between("badge_out", "badge_in") / 60.0 - F.coalesce("break_minutes", F.lit(0.0)))
+        .alias("worked_minutes"))
