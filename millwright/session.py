@@ -84,5 +84,29 @@ def latest_timestamp(df: DataFrame, column: str = "timestamp") -> datetime | Non
     return None if value is None else to_utc(value)
 
 
+def _hadoop_path(path: str):
+    """The Hadoop file system and path object for ``path``, so that checks
+    work on every store Spark writes to (HDFS, object stores, local disk)."""
+    spark = SparkSession.getActiveSession()
+    if spark is None:
+        return None, None
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
+
+
 def exists(path: str) -> bool:
-    return os.path.exists(local_path(path))
+    """Whether a file or folder exists, asked through Hadoop's file system
+    of the active session (plain local check without a session)."""
+    fs, p = _hadoop_path(path)
+    if fs is None:
+        return os.path.exists(local_path(path))
+    return bool(fs.exists(p))
+
+
+def is_file(path: str) -> bool:
+    """Whether ``path`` names a single file rather than a folder."""
+    fs, p = _hadoop_path(path)
+    if fs is None:
+        return os.path.isfile(local_path(path))
+    return bool(fs.exists(p)) and bool(fs.getFileStatus(p).isFile())

@@ -94,7 +94,13 @@ def critical_batch(spark: SparkSession, batch: DataFrame, batch_id: int, out: st
     history and catalogue are given."""
     state_root = f"{out}/state"
     levels = worst_levels(batch)
-    if exists(state_root):
+    # Every batch writes the whole state (one row per machine seen so far),
+    # so the next batch reads only the snapshot before it; a missing snapshot
+    # falls back to the newest row per machine over all earlier batches.
+    previous = batch_path(state_root, batch_id - 1)
+    if batch_id > 0 and exists(previous):
+        prior = spark.read.parquet(previous).select("machine_id", "last_ts", F.col("last_rank").alias("prior_rank"))
+    elif exists(state_root):
         old = spark.read.parquet(state_root).where(F.col("batch_id") < batch_id)
         prior = (old.groupBy("machine_id").agg(F.max_by(F.struct("last_ts", "last_rank"), "batch_id").alias("s"))
                  .select("machine_id", F.col("s.last_ts").alias("last_ts"), F.col("s.last_rank").alias("prior_rank")))
@@ -109,7 +115,9 @@ def critical_batch(spark: SparkSession, batch: DataFrame, batch_id: int, out: st
     events.write.mode("overwrite").parquet(batch_path(f"{out}/events", batch_id))
     newest = (fresh.groupBy("machine_id").agg(F.max_by(F.struct("timestamp", "rank"), "timestamp").alias("s"))
               .select("machine_id", F.col("s.timestamp").alias("last_ts"), F.col("s.rank").alias("last_rank")))
-    newest.write.mode("overwrite").parquet(batch_path(state_root, batch_id))
+    kept = prior.select("machine_id", "last_ts", F.col("prior_rank").alias("last_rank")).join(
+        newest.select("machine_id"), "machine_id", "left_anti")
+    kept.unionByName(newest).write.mode("overwrite").parquet(batch_path(state_root, batch_id))
     if history is not None and catalog is not None:
         tel = spark.read.schema(schemas.TELEMETRY).parquet(history)
         triggered_alerts(tel, catalog, events).write.mode("overwrite").parquet(batch_path(f"{out}/alerts", batch_id))

@@ -9,14 +9,13 @@ resolve the latest version of each row from the batch ids.
 
 from __future__ import annotations
 
-import os
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from millwright.session import exists, local_path
+from millwright.session import exists, is_file
 
 
 def read_stream(spark: SparkSession, path: str, schema: StructType, max_files: int | None = None) -> DataFrame:
@@ -26,9 +25,8 @@ def read_stream(spark: SparkSession, path: str, schema: StructType, max_files: i
     reader = spark.readStream.schema(schema)
     if max_files is not None:
         reader = reader.option("maxFilesPerTrigger", str(max_files))
-    local = local_path(path)
-    if os.path.isfile(local):
-        folder, name = os.path.split(path.rstrip("/"))
+    if is_file(path):
+        folder, name = path.rstrip("/").rsplit("/", 1)
         return reader.option("pathGlobFilter", name).parquet(folder)
     return reader.parquet(path)
 
