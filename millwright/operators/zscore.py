@@ -143,32 +143,92 @@ def zscores_at(tel: DataFrame, moments: DataFrame, span: timedelta = BASELINE_SP
                recent: timedelta = RECENT_SPAN) -> DataFrame:
     """z rows for many (machine_id, _as_of) scoring moments at once.
 
-    Readings meet moments through an equi-join on machine and calendar day
-    (each moment lists the days its window touches), so a moment only ever
-    sees its own day's readings, not a machine's whole history.
+    No reading is paired with moments and no task holds a sensor's whole
+    history. Each moment needs one sensor's count, sum and sum of squares
+    over ``(start, now]`` for two starts (baseline and recent span). Those
+    come from UTC-day pieces: the part of ``now``'s day up to ``now`` and
+    the part of the start's day up to the start, both from running sums
+    over one (sensor, day) with the lookup points sorted in; the whole
+    totals of the days involved from a per-day aggregate; and, for spans
+    over a day, the totals of the days in between. All sums stay within
+    a few days of readings, so they stay well conditioned.
     """
-    day = F.floor(F.unix_seconds(F.col("timestamp")) / 86400).cast("bigint")
-    m = moments.select("machine_id", "_as_of").distinct()
-    first = F.floor((F.unix_seconds("_as_of") - F.lit(int(span.total_seconds()))) / 86400).cast("bigint")
-    last = F.floor(F.unix_seconds("_as_of") / 86400).cast("bigint")
-    m = m.withColumn("_day", F.explode(F.sequence(first, last)))
     v = F.col("value")
-    rows = (tel.where(usable(v)).select("machine_id", "sensor_name", "unit", "timestamp", "value", day.alias("_day"))
-            .join(m, ["machine_id", "_day"])
-            .where((F.col("timestamp") > F.col("_as_of") - F.expr(f"INTERVAL {int(span.total_seconds())} SECONDS"))
-                   & (F.col("timestamp") <= F.col("_as_of"))))
-    is_recent = F.col("timestamp") > F.col("_as_of") - F.expr(f"INTERVAL {int(recent.total_seconds())} SECONDS")
+    key = ["machine_id", "sensor_name", "unit"]
+    day = F.floor(F.unix_seconds(F.col("ts")) / 86400).cast("bigint")
+    scored = moments.select("machine_id", "_as_of").distinct()
+    readings = (tel.where(usable(v)).join(scored.select("machine_id").distinct(), "machine_id", "left_semi")
+                .select(*key, F.col("timestamp").alias("ts"), "value").withColumn("_day", day))
+    per_day = readings.groupBy(*key, "_day").agg(F.count(F.lit(1)).alias("n"), F.sum("value").alias("s1"),
+                                                 F.sum(v * v).alias("s2"))
+    sensors = per_day.select(*key).distinct()
+    starts = [("_base", span), ("_recent", recent)]
+    lookups = [F.struct(F.lit("_now").alias("tag"), F.col("_as_of").alias("ts"))] + [
+        F.struct(F.lit(tag).alias("tag"), (F.col("_as_of") - F.expr(f"INTERVAL {int(d.total_seconds())} SECONDS"))
+                 .alias("ts")) for tag, d in starts]
+    points = (scored.join(sensors, "machine_id").select(*key, "_as_of", F.explode(F.array(*lookups)).alias("_p"))
+              .select(*key, "_as_of", F.col("_p.tag").alias("tag"), F.col("_p.ts").alias("ts")).withColumn("_day", day))
+
+    touched = readings.join(points.select("machine_id", "_day").distinct(), ["machine_id", "_day"], "left_semi")
+    merged = (touched.select(*key, "ts", "_day", "value", F.lit(None).cast("timestamp").alias("_as_of"),
+                             F.lit(None).cast("string").alias("tag"), F.lit(0).alias("_pt"))
+              .unionByName(points.select(*key, "ts", "_day", F.lit(None).cast("double").alias("value"), "_as_of",
+                                         "tag", F.lit(1).alias("_pt"))))
+    upto = Window.partitionBy(*key, "_day").orderBy("ts", "_pt").rowsBetween(Window.unboundedPreceding, 0)
+    prefix = (merged.select("*", F.count("value").over(upto).alias("pn"),
+                            F.coalesce(F.sum("value").over(upto), F.lit(0.0)).alias("ps1"),
+                            F.coalesce(F.sum(v * v).over(upto), F.lit(0.0)).alias("ps2"))
+              .where(F.col("_pt") == 1))
+    with_day = _join_null_safe(prefix, per_day, key + ["_day"], "left")
+
+    def pick(tag, c):
+        return F.max(F.when(F.col("tag") == tag, F.col(c)))
+
+    cols = ("_day", "pn", "ps1", "ps2", "n", "s1", "s2")
+    wide = with_day.groupBy(*key, "_as_of").agg(*[pick(t, c).alias(f"{t}{c}") for t in ("_now", "_base", "_recent")
+                                                  for c in cols])
+
+    def window_sum(tag, c):
+        """Readings in (start, now] as day pieces: the start's day after
+        the start, whole days in between, and now's day up to now."""
+        now_part = F.col(f"_now{'p' + c}")
+        same_day = F.col(f"{tag}_day") == F.col("_now_day")
+        start_rest = F.coalesce(F.col(f"{tag}{c}"), F.lit(0)) - F.col(f"{tag}{'p' + c}")
+        between = F.coalesce(F.col(f"{tag}_mid{c}"), F.lit(0))
+        return F.when(same_day, now_part - F.col(f"{tag}{'p' + c}")).otherwise(start_rest + between + now_part)
+
+    for tag, d in starts:
+        if d > timedelta(days=1):
+            mid = (wide.select(*key, "_as_of", F.explode(F.sequence(F.col(f"{tag}_day") + 1, F.col("_now_day") - 1))
+                               .alias("_day")))
+            mid = (_join_null_safe(mid, per_day, key + ["_day"]).groupBy(*key, "_as_of")
+                   .agg(*[F.sum(c).alias(f"{tag}_mid{c}") for c in ("n", "s1", "s2")]))
+            wide = _join_null_safe(wide, mid, key + ["_as_of"], "left")
+        else:
+            wide = wide.select("*", *[F.lit(None).alias(f"{tag}_mid{c}") for c in ("n", "s1", "s2")])
+
+    nb, s1b, s2b = (window_sum("_base", c) for c in ("n", "s1", "s2"))
+    nr, s1r = window_sum("_recent", "n"), window_sum("_recent", "s1")
+    var = F.greatest((s2b - s1b * s1b / nb) / (nb - 1), F.lit(0.0))
+    std = F.when(nb > 1, F.sqrt(var))
     return (
-        rows.groupBy("machine_id", "_as_of", "sensor_name", "unit")
-        .agg(F.avg(F.when(is_recent, v)).alias("recent_mean"), F.avg(v).alias("baseline_mean"),
-             F.stddev_samp(v).alias("_std"), F.count(v).alias("_n"))
-        .where((F.col("_n") >= MIN_BASELINE_READINGS) & F.col("recent_mean").isNotNull())
-        .select("machine_id", "_as_of", "sensor_name", "unit", "recent_mean", "baseline_mean",
-                _std_floor(F.col("_std")).alias("baseline_std"))
+        wide.where((nb >= MIN_BASELINE_READINGS) & (nr > 0))
+        .select("machine_id", "_as_of", "sensor_name", "unit", (s1r / nr).alias("recent_mean"),
+                (s1b / nb).alias("baseline_mean"), _std_floor(std).alias("baseline_std"))
         .withColumn("z", F.abs(F.col("recent_mean") - F.col("baseline_mean")) / F.col("baseline_std"))
     )
 
 
+def _join_null_safe(left: DataFrame, right: DataFrame, keys: list[str], how: str = "inner") -> DataFrame:
+    """Join on ``keys`` treating null as a value (a sensor may have no unit)."""
+    r = right.select(*[F.col(k).alias(f"_r_{k}") for k in keys], *[c for c in right.columns if c not in keys])
+    cond = None
+    for k in keys:
+        c = left[k].eqNullSafe(r[f"_r_{k}"])
+        cond = c if cond is None else cond & c
+    return left.join(r, cond, how).drop(*[f"_r_{k}" for k in keys])
+
+
 def high_z_report(tel: DataFrame, as_of: datetime, span: timedelta = timedelta(days=30), min_z: float = 2.0,
                   top: int = 20) -> DataFrame:
     """Sensors with the most extreme single readings over ``span`` against

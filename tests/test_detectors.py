@@ -151,3 +151,39 @@ def test_smoothing_matches_per_machine_rolling_mean(spark):
     assert list(pd.to_datetime(got.timestamp)) == list(pd.to_datetime(want.timestamp).dt.tz_convert(None))
     assert all(abs(x - y) < 1e-9 for x, y in zip(got.a, want.a))
     assert all(abs(x - y) < 1e-9 for x, y in zip(got.b, want.b))
+
+
+@pytest.mark.parametrize("span", [timedelta(hours=24), timedelta(hours=7), timedelta(days=3, hours=5)])
+def test_zscores_at_many_moments_match_brute_force(spark, span):
+    # Made-up readings for the test: irregular gaps over five days, a sensor
+    # without a unit, a null and a NaN value, and moments at reading times,
+    # between readings and on a day boundary.
+    rnd = random.Random(5)
+    rows, t = [], T0
+    for i in range(700):
+        t += timedelta(minutes=rnd.choice((3, 7, 11, 19)), seconds=rnd.randrange(60))
+        rows.append(row(t, "CNC-009", "Spindle Temperature", rnd.gauss(60.0, 2.0) + (15.0 if 400 < i < 420 else 0)))
+        rows.append(row(t, "CNC-009", "Coolant Flow Rate", None if i == 10 else float("nan") if i == 11
+                        else rnd.gauss(12.0, 0.5), unit=None))
+    tel = spark.createDataFrame(rows, schemas.TELEMETRY)
+    moments = [rows[2 * 410][0], rows[2 * 650][0] + timedelta(seconds=1), datetime(2026, 3, 12, 0, 0, tzinfo=UTC),
+               rows[2 * 5][0]]
+    m = spark.createDataFrame([("CNC-009", x) for x in moments], "machine_id STRING, _as_of TIMESTAMP")
+    got = {(r["_as_of"].astimezone(UTC) if r["_as_of"].tzinfo else r["_as_of"].replace(tzinfo=UTC), r["sensor_name"]): r
+           for r in Z.zscores_at(tel, m, span=span).collect()}
+    want = {}
+    for at in moments:
+        for sensor in ("Spindle Temperature", "Coolant Flow Rate"):
+            vals = [(r[0], r[5]) for r in rows if r[4] == sensor and r[5] is not None and not math.isnan(r[5])]
+            base = [x for ts, x in vals if at - span < ts <= at]
+            rec = [x for ts, x in vals if at - Z.RECENT_SPAN < ts <= at]
+            if len(base) >= Z.MIN_BASELINE_READINGS and rec:
+                mean = sum(base) / len(base)
+                std = math.sqrt(sum((x - mean) ** 2 for x in base) / (len(base) - 1))
+                want[(at, sensor)] = (sum(rec) / len(rec), mean, std)
+    assert set(got) == set(want) and len(want) >= 4
+    for k, (rm, bm, sd) in want.items():
+        r = got[k]
+        assert r["recent_mean"] == pytest.approx(rm, rel=1e-9)
+        assert r["baseline_mean"] == pytest.approx(bm, rel=1e-9)
+        assert r["baseline_std"] == pytest.approx(sd, rel=1e-7)
