@@ -42,6 +42,28 @@ def maintenance_measures(history: DataFrame, by: str = "machine_id") -> DataFram
                                    F.count(F.lit(1)).alias("records"))
 
 
+def machine_reliability(history: DataFrame, machines: DataFrame, failure_type: str = "Corrective") -> DataFrame:
+    """Per machine of the fleet: failures (repairs of ``failure_type``), the
+    first and last failure date, mean time between failures in days, mean
+    time to repair in downtime hours, and repairs of any type still open.
+
+    The mean gap between consecutive failures equals (last - first) / (n - 1),
+    so it needs no per-machine ordering, only a partial aggregate; machines
+    without failures keep null figures."""
+    failed = F.col("maintenance_type") == failure_type
+    per_machine = history.groupBy("machine_id").agg(
+        F.count_if(failed).alias("failures"),
+        F.min(F.when(failed, F.col("reported_date"))).alias("first_failure"),
+        F.max(F.when(failed, F.col("reported_date"))).alias("last_failure"),
+        F.avg(F.when(failed, F.col("downtime_hours"))).alias("mttr_hours"),
+        F.count_if(F.col("completed_date").isNull()).alias("open_repairs"))
+    n = F.col("failures")
+    return (machines.select("machine_id").join(per_machine, "machine_id", "left")
+            .select("machine_id", F.coalesce(n, F.lit(0)).alias("failures"), "first_failure", "last_failure",
+                    F.when(n >= 2, F.datediff("last_failure", "first_failure") / (n - 1)).alias("mtbf_days"),
+                    "mttr_hours", F.coalesce("open_repairs", F.lit(0)).alias("open_repairs")))
+
+
 def resource_counts(machines: DataFrame, jobs: DataFrame, employees: DataFrame) -> DataFrame:
     """Machines, jobs and employees per production line, each counted on
     its own and only then joined, so no count multiplies another."""

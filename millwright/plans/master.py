@@ -204,6 +204,26 @@ FROM maintenance_log GROUP BY 1
 """
 
 
+def machine_reliability(spark: SparkSession, base: str) -> DataFrame:
+    """Failures, mean time between failures and mean time to repair per machine."""
+    return B.machine_reliability(_t(spark, base, "maintenance_log"), _t(spark, base, "machines"))
+
+
+MACHINE_RELIABILITY_SQL = """
+SELECT m.machine_id, coalesce(f.failures, 0) AS failures, f.first_failure, f.last_failure,
+       CASE WHEN f.failures >= 2 THEN CAST(date_diff('day', f.first_failure, f.last_failure) AS DOUBLE)
+            / (f.failures - 1) END AS mtbf_days,
+       f.mttr_hours, coalesce(f.open_repairs, 0) AS open_repairs
+FROM machines m LEFT JOIN (
+  SELECT machine_id, count(*) FILTER (WHERE maintenance_type = 'Corrective') AS failures,
+         min(reported_date) FILTER (WHERE maintenance_type = 'Corrective') AS first_failure,
+         max(reported_date) FILTER (WHERE maintenance_type = 'Corrective') AS last_failure,
+         avg(downtime_hours) FILTER (WHERE maintenance_type = 'Corrective') AS mttr_hours,
+         count(*) FILTER (WHERE completed_date IS NULL) AS open_repairs
+  FROM maintenance_log GROUP BY 1) f ON f.machine_id = m.machine_id
+"""
+
+
 def resource_counts(spark: SparkSession, base: str) -> DataFrame:
     """Machines, jobs and employees per production line, without fan-out."""
     return B.resource_counts(_t(spark, base, "machines"), _t(spark, base, "machine_jobs"),

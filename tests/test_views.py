@@ -81,3 +81,22 @@ def test_project_task_tree_matches_grouping(spark, odd):
         want.setdefault(r["Parent_Project_ID"], []).append(r["Task_ID"])
     for pid in tree:
         assert tree[pid] == sorted(want.get(pid, []), key=lambda x: (x is None, x))
+
+
+def test_machine_reliability_worked_values(spark):
+    from millwright.operators import measures as B
+    # Made-up repair history for the test: three failures on M1 (two on one
+    # day), one on M2, none on M3, and an open preventive job on M3.
+    history = spark.createDataFrame(
+        [("R1", "M1", "Corrective", date(2026, 3, 1), date(2026, 3, 2), 4.0),
+         ("R2", "M1", "Corrective", date(2026, 3, 1), date(2026, 3, 1), None),
+         ("R3", "M1", "Corrective", date(2026, 3, 11), date(2026, 3, 12), 8.0),
+         ("R4", "M1", "Preventive", date(2026, 3, 5), date(2026, 3, 5), 1.0),
+         ("R5", "M2", "Corrective", date(2026, 3, 3), date(2026, 3, 4), 2.0),
+         ("R6", "M3", "Preventive", date(2026, 3, 6), None, None)],
+        "maintenance_id string, machine_id string, maintenance_type string, reported_date date, "
+        "completed_date date, downtime_hours double")
+    machines = spark.createDataFrame([("M1",), ("M2",), ("M3",)], "machine_id string")
+    got = {r.machine_id: (r.failures, r.mtbf_days, r.mttr_hours, r.open_repairs)
+           for r in B.machine_reliability(history, machines).collect()}
+    assert got == {"M1": (3, 5.0, 6.0, 0), "M2": (1, None, 2.0, 0), "M3": (0, None, None, 1)}
