@@ -167,23 +167,54 @@ def overlapping_bookings(tasks: DataFrame) -> DataFrame:
     """Every pair of one worker's tasks whose booked intervals
     ``[calc_start, calc_end)`` overlap.
 
-    An interval join: bookings are placed in the weekly buckets they touch
-    and joined on (worker, bucket), so only tasks that share a week are ever
-    compared. A pair is kept in the bucket where its overlap begins, so each
-    pair appears once without a global distinct.
+    A sweep, so the work follows the pairs found rather than all pairs a
+    busy worker could form. Each worker's bookings are numbered in order of
+    start (then id) in two levels: within each week, plus the bookings of
+    the worker's earlier weeks from a small per-week count. The same
+    numbering gives, for each booking's end, how many of the worker's
+    bookings start before it. A booking then meets exactly the bookings
+    numbered after it up to that count (they start inside it), found by an
+    equi-join on (worker, number); the full overlap test drops empty
+    intervals.
     """
-    b = _with_buckets(_bookings(tasks))
-    a = b.select("Resource_Login", "bucket", F.col("Task_ID").alias("task_a"), F.col("calc_start").alias("sa"),
-                 F.col("calc_end").alias("ea"))
-    c = b.select("Resource_Login", "bucket", F.col("Task_ID").alias("task_b"), F.col("calc_start").alias("sb"),
-                 F.col("calc_end").alias("eb"))
-    start = F.greatest("sa", "sb")
-    home = F.floor(F.datediff(start, F.lit("1970-01-01")) / BUCKET_DAYS)
-    return (a.join(c, ["Resource_Login", "bucket"])
-            .where((F.col("task_a") < F.col("task_b")) & (F.col("sa") < F.col("eb")) & (F.col("sb") < F.col("ea"))
-                   & (F.col("bucket") == home))
-            .select("Resource_Login", "task_a", "task_b",
-                    F.datediff(F.least("ea", "eb"), start).alias("overlap_days")))
+    b = _bookings(tasks)
+    days = F.datediff(F.col("d"), F.lit("1970-01-01"))
+    week = F.floor(days / BUCKET_DAYS).cast("bigint")
+    worker = "Resource_Login"
+    starts = b.select(worker, "Task_ID", F.col("calc_start").alias("d"), F.col("calc_end").alias("e"),
+                      F.lit(1).alias("_kind"))
+    ends = b.select(worker, F.col("Task_ID"), F.col("calc_end").alias("d"), F.col("calc_start").alias("e"),
+                    F.lit(0).alias("_kind"))
+    # At one date an end point sorts before the starts, so it counts only
+    # the bookings that start strictly earlier.
+    points = starts.unionByName(ends).withColumn("_wk", week)
+    in_week = (Window.partitionBy(worker, "_wk").orderBy("d", "_kind", "Task_ID")
+               .rowsBetween(Window.unboundedPreceding, 0))
+    earlier = Window.partitionBy(worker).orderBy("_wk").rowsBetween(Window.unboundedPreceding, -1)
+    weeks = (points.groupBy(worker, "_wk").agg(F.sum("_kind").alias("_n"))
+             .select(worker, "_wk", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_before")))
+    numbered = (points.withColumn("_local", F.sum("_kind").over(in_week)).join(weeks, [worker, "_wk"])
+                .withColumn("_no", F.col("_before") + F.col("_local")))
+    first = numbered.where(F.col("_kind") == 1).select(worker, F.col("Task_ID").alias("task_x"),
+                                                       F.col("d").alias("sx"), F.col("e").alias("ex"), "_no")
+    reach = numbered.where(F.col("_kind") == 0).select(worker, F.col("Task_ID").alias("task_x"),
+                                                       F.col("e").alias("sx"), F.col("d").alias("ex"),
+                                                       F.col("_no").alias("_upto"))
+    # A task id may repeat; each start row meets its own end row by
+    # (worker, id, start, end) and the row number keeps copies apart.
+    spans = first.join(reach, [worker, "task_x", "sx", "ex"]).dropDuplicates([worker, "_no"])
+    partners = spans.select(worker, "task_x", "sx", "ex",
+                            F.explode(F.sequence(F.col("_no") + 1, F.greatest(F.col("_upto"), F.col("_no") + 1)))
+                            .alias("_no"), F.col("_upto"))
+    second = first.select(worker, F.col("_no"), F.col("task_x").alias("task_y"), F.col("sx").alias("sy"),
+                          F.col("ex").alias("ey"))
+    pairs = (partners.where(F.col("_no") <= F.col("_upto")).join(second, [worker, "_no"])
+             .where((F.col("task_x") != F.col("task_y")) & (F.col("sx") < F.col("ey"))
+                    & (F.col("sy") < F.col("ex"))))
+    start = F.greatest("sx", "sy")
+    return pairs.select(worker, F.least("task_x", "task_y").alias("task_a"),
+                        F.greatest("task_x", "task_y").alias("task_b"),
+                        F.datediff(F.least("ex", "ey"), start).alias("overlap_days"))
 
 
 def row_count_audit(tables: dict[str, DataFrame]) -> DataFrame:

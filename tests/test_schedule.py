@@ -100,3 +100,32 @@ def test_all_overlapping_pairs_equal_brute_force(spark):
                 if sa < eb and sb < ea:
                     want[(a[0], b[0])] = (min(ea, eb) - max(sa, sb)).days
     assert got == want and want
+
+
+def test_overlapping_pairs_with_a_busy_worker_equal_brute_force(spark):
+    # Made-up bookings for the test: one worker holds most tasks, with equal
+    # starts, tasks spanning many weeks, ends typed before the start, zero
+    # durations, a repeated row and a second worker.
+    import random
+    rnd = random.Random(17)
+    rows = []
+    for i in range(260):
+        login = "busy@example.test" if i % 5 else "other@example.test"
+        start = date(2026, 1, 1) + timedelta(days=rnd.randrange(0, 120))
+        dur = rnd.choice((0, 1, 2, 3, 5, 9, 30, 70))
+        end = start - timedelta(days=2) if i % 37 == 0 else None
+        rows.append(_task(f"T{i:03d}", "P", None, dur, start, actual_end=end, login=login))
+    rows.append(rows[10])
+    tasks = spark.createDataFrame(rows, schemas.TASKS)
+    got = sorted(tuple(r) for r in Q.overlapping_bookings(tasks).collect())
+    books = []
+    for r in rows:
+        if r[12] is not None and r[10] and r[10] > 0:
+            s = r[7]
+            books.append((r[12], r[0], s, r[11] if r[11] is not None else s + timedelta(days=r[10])))
+    want = []
+    for i, a in enumerate(books):
+        for b in books[i + 1:]:
+            if a[0] == b[0] and a[1] != b[1] and a[2] < b[3] and b[2] < a[3]:
+                want.append((a[0], min(a[1], b[1]), max(a[1], b[1]), (min(a[3], b[3]) - max(a[2], b[2])).days))
+    assert got == sorted(want) and len(want) > 500
