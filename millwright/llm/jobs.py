@@ -3,10 +3,12 @@ applies one operator of this package and returns a digest of the result."""
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from millwright.llm import decontamination, near_duplicates, secret_scan, sharding
+from millwright.llm import decontamination, near_duplicates, packing, secret_scan, sharding, toxicity
 from millwright.session import new_run_dir, shared_dir
 
 SHARDS = 24
@@ -75,3 +77,28 @@ def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     """The near-duplicate class of every document, named by its smallest
     ``doc_id``, and whether the document is the one of its class to keep."""
     return near_duplicates.near_duplicate_classes(_table(spark, folder, "documents")).select("doc_id", "class_id", "stays")
+
+
+def grade_toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """The expected toxicity grade of every document and whether it counts as
+    toxic, by a model fitted on the labelled documents of the same folder."""
+    return graded(_table(spark, folder, "documents").select("doc_id", "text"), spark, folder).select(
+        "doc_id", "severity", "toxic")
+
+
+def graded(docs: DataFrame, spark: SparkSession, folder: str) -> DataFrame:
+    """Documents with their toxicity grade."""
+    return toxicity.grade(docs, toxicity.fit(docs, _table(spark, folder, "labels")))
+
+
+def pack_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """All documents packed into sequences of 2048 tokens, each with the same
+    mixture of sources."""
+    return packed(_table(spark, folder, "documents"))
+
+
+def packed(docs: DataFrame) -> DataFrame:
+    """The pieces of packed documents, their ids as a checksum. The vocabulary
+    is read from the folder that TOKENIZER_DIR names."""
+    pieces = packing.pack(docs, os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
