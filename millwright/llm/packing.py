@@ -14,6 +14,7 @@ windows and partitions alike.
 from __future__ import annotations
 
 import os
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -23,6 +24,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from millwright.functions.joins import broadcast_if_small
 from millwright.session import new_run_dir
 
 LENGTH = 2048
@@ -31,72 +33,54 @@ UNIT = 64
 #: The largest sources have a queue each; all further ones share one more.
 MAX_QUEUES = 256
 END_OF_TEXT = 1
+#: Up to this size, the blocks' places in their queues go to every task.
+MAX_STARTS_BYTES = 32 << 20
 #: Words whose ids a Python worker remembers; others are encoded each time.
-REMEMBERED = 400_000
-_SEPARATOR = "\x01"
+REMEMBERED = 800_000
 
+#: Byte-level vocabularies write a byte that isn't printable as a letter from
+#: U+0100 on, in order of the bytes.
+_printable = {*range(33, 127), *range(161, 173), *range(174, 256)}
+BYTE_LETTERS = {b: 256 + i for i, b in enumerate(b for b in range(256) if b not in _printable)}
 
-class WordEncoder:
-    """Encodes texts word by word, each distinct word once.
+
+class WordEncoder(dict):
+    """The ids of words, as little-endian integers of ``kind``.
 
     For tokenizers that drop white space and never join characters across it,
-    a text's ids are those of its words one after the other.
+    a text's ids are those of its words one after the other. So each distinct
+    word is encoded once, as long as there is room to remember it.
     """
 
     def __init__(self, path: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
+        super().__init__({"": b""})
         self._tokenizer = Tokenizer.from_file(path)
+        self._model = self._tokenizer.model
         self.kind = np.uint16 if self._tokenizer.get_vocab_size() <= 1 << 16 else np.uint32
-        self._known: dict[str, bytes] = {"": b""}
-        self._separator = self._tokenizer.encode(_SEPARATOR, add_special_tokens=False).ids
-
-    def _encode(self, words: list[str]) -> dict[str, bytes]:
-        """Ids of distinct words: many in one call, split at a separator."""
-        plain = [w for w in words if _SEPARATOR not in w] if len(self._separator) == 1 else []
-        out = {}
-        if plain:
-            joined = self._tokenizer.encode_batch_fast([f" {_SEPARATOR} ".join(plain)], add_special_tokens=False)[0].ids
-            ids = np.array(joined, self.kind)
-            cuts = np.flatnonzero(ids == self._separator[0])
-            raw, size = ids.tobytes(), ids.itemsize
-            starts, ends = np.append(0, cuts + 1) * size, np.append(cuts, len(ids)) * size
-            out = {w: raw[a:b] for w, a, b in zip(plain, starts.tolist(), ends.tolist(), strict=True)}
-        rest = [w for w in words if w not in out]
-        for word, encoding in zip(rest, self._tokenizer.encode_batch(rest, add_special_tokens=False), strict=True):
-            out[word] = np.array(encoding.ids, self.kind).tobytes()
-        return out
-
-    def encode(self, texts: list[str]) -> list[bytes]:
-        """The ids of each text as little-endian integers of ``kind``."""
-        split = [text.replace("\n", " ").split(" ") for text in texts]
-        new = set().union(*split).difference(self._known)
-        # A stop or comma after a letter or digit is a token of its own, and
-        # ASCII letters count as lower case: fewer words are left to encode.
-        core = {w: (w[:-1], w[-1]) if w[-1] in ".," and w[-2:-1].isalnum() else (w, "") for w in new}
-        form = {a: a.lower() if a.isascii() else a for pair in core.values() for a in pair}
-        found = self._encode([w for w in set(form.values()) if w])
-        found[""] = b""
-        ids = {w: found[form[a]] + found[form[b]] for w, (a, b) in core.items()}
-        room = REMEMBERED - len(self._known)
-        known = self._known
-        if len(ids) <= room:
-            known.update(ids)
-        else:
-            known = _Either(known, ids)
-        return [b"".join(map(known.__getitem__, words)) for words in split]
-
-
-class _Either(dict):
-    """The second mapping where the first has no entry."""
-
-    def __init__(self, first: dict[str, bytes], second: dict[str, bytes]):
-        super().__init__(second)
-        self._first = first
+        self._code = "H" if self.kind is np.uint16 else "I"
+        # Whether a word of letters is one piece for the model, in lower case.
+        self._direct = all(self._tokenizer.encode(word, add_special_tokens=False).ids == self._pieces(word)
+                           for word in ("Probe", "\u00c9t\u00e9s"))
+
+    def _pieces(self, letters: str) -> list[int]:
+        mapped = letters.lower().encode().decode("latin-1").translate(BYTE_LETTERS)
+        return [token.id for token in self._model.tokenize(mapped)]
 
     def __missing__(self, word: str) -> bytes:
-        return self._first[word]
+        if word[-1] in ".," and word[-2:-1].isalnum():  # a token of its own there
+            return self[word[:-1]] + self[word[-1]]
+        latin = self._direct and word.isalpha() and max(word) < "\u0250" and "\u0130" not in word
+        ids = self._pieces(word) if latin else self._tokenizer.encode(word, add_special_tokens=False).ids
+        ids = array(self._code, ids).tobytes()
+        if len(self) < REMEMBERED:
+            self[word] = ids
+        return ids
+
+    def encode(self, text: str) -> bytes:
+        return b"".join(map(self.__getitem__, text.replace("\n", " ").split(" ")))
 
 
 @lru_cache(maxsize=1)
@@ -118,7 +102,7 @@ def tokenize(df: DataFrame, tokenizer: str, key: str = "doc_id", text: str = "te
         for batch in batches:
             for start in range(0, batch.num_rows, 1000):
                 part = batch.slice(start, 1000)
-                ids = [x + last for x in encoder.encode([t or "" for t in part.column(1).to_pylist()])]
+                ids = [encoder.encode(text or "") + last for text in part.column(1).to_pylist()]
                 queued: dict[str, int] = {}
                 sizes, before = [len(x) // encoder.kind().itemsize for x in ids], []
                 sources = [s or "" for s in part.column(2).to_pylist()]
@@ -149,29 +133,42 @@ class Mixture:
 
     def served(self, rounds: np.ndarray) -> np.ndarray:
         """Tokens served before each round, a column for each queue."""
-        return np.minimum(self.tokens, UNIT * np.floor(rounds[:, None] * self.credit + self.phase).astype(np.int64))
-
-    def pieces(self, queue: int, start: int, size: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-        """Where the tokens ``start`` to ``start + size`` of a queue go: each
-        piece's place in the queue, its length and its place in the output."""
-        end = start + size
-        first = max(0, int((start // UNIT - self.phase[queue]) / self.credit[queue]) - 1)
-        while start < end:
-            done = self.served(np.arange(first, first + 1 + min(4096, 3 + int((end - start) / UNIT / self.credit[queue]))))
-            own = done[:, queue]
-            a, b = np.maximum(own[:-1], start), np.minimum(own[1:], end)
-            at = done[:-1].sum(axis=1) + np.diff(done[:, :queue], axis=0).sum(axis=1) + a - own[:-1]
-            keep = b > a
-            a, b, at = a[keep], b[keep], at[keep]
-            if len(a):
-                parts = (at + b - a - 1) // self.length - at // self.length + 1
-                which = np.repeat(np.arange(len(a)), parts)
-                nth = np.arange(len(which)) - np.repeat(np.cumsum(parts) - parts, parts)
-                from_ = np.where(nth > 0, (at[which] // self.length + nth) * self.length, at[which])
-                to = np.minimum((at[which] // self.length + nth + 1) * self.length, at[which] + (b - a)[which])
-                yield a[which] + from_ - at[which], to - from_, from_
-                start = int(b[-1])
-            first += len(done) - 1
+        return np.minimum(self.tokens, UNIT * self._units(rounds[:, None], slice(None)))
+
+    def _units(self, rounds: np.ndarray, queue: np.ndarray | slice) -> np.ndarray:
+        return np.floor(rounds * self.credit[queue] + self.phase[queue]).astype(np.int64)
+
+    def _output(self, queue: np.ndarray, unit: np.ndarray) -> np.ndarray:
+        """Where units of the queues begin in the output."""
+        turn = np.maximum(np.ceil((unit + 1 - self.phase[queue]) / self.credit[queue]).astype(np.int64) - 1, 0)
+        turn += self._units(turn + 1, queue) <= unit  # where the division was rounded
+        turn -= self._units(turn, queue) > unit
+        done = self.served(turn)
+        ahead = np.where(np.arange(len(self.tokens)) < queue[:, None], self.served(turn + 1) - done, 0)
+        return done.sum(axis=1) + ahead.sum(axis=1) + unit * UNIT - done[np.arange(len(unit)), queue]
+
+    def pieces(self, queue: np.ndarray, start: np.ndarray, size: np.ndarray) -> tuple[np.ndarray, ...]:
+        """Where documents go that lie in the queues from ``start`` on. For each
+        piece: its document, its place there, its length, its place in the output."""
+        first = start // UNIT
+        many = (start + size - 1) // UNIT - first + 1
+        doc = np.repeat(np.arange(len(start)), many)
+        unit = np.arange(len(doc)) - np.repeat(np.cumsum(many) - many - first, many)
+        step = max(1, (1 << 20) // len(self.tokens))
+        out = np.concatenate([self._output(queue[doc[i : i + step]], unit[i : i + step]) for i in range(0, len(doc), step)])
+        begin = np.maximum(unit * UNIT, start[doc])
+        end = np.minimum((unit + 1) * UNIT, (start + size)[doc])
+        out += begin - unit * UNIT
+        fresh = np.ones(len(doc), bool)  # not the direct continuation of the unit before
+        fresh[1:] = (doc[1:] != doc[:-1]) | (out[1:] != out[:-1] + (end - begin)[:-1])
+        heads = np.flatnonzero(fresh)
+        doc, begin, out, count = doc[heads], begin[heads], out[heads], np.add.reduceat(end - begin, heads)
+        parts = (out + count - 1) // self.length - out // self.length + 1
+        which = np.repeat(np.arange(len(doc)), parts)
+        edge = (np.arange(len(which)) - np.repeat(np.cumsum(parts) - parts, parts) + out[which] // self.length) * self.length
+        at = np.maximum(out[which], edge)
+        count = np.minimum(edge + self.length, (out + count)[which]) - at
+        return doc[which], (begin - start[doc] - out)[which] + at, count, at
 
 
 def pack(df: DataFrame, tokenizer: str, key: str = "doc_id", text: str = "text", source: str = "source",
@@ -198,30 +195,26 @@ def pack(df: DataFrame, tokenizer: str, key: str = "doc_id", text: str = "text",
     rest = (sizes.agg(F.sum("tokens")).first()[0] or 0) - sum(q[2] for q in queues)
     weights = [shares.get(q[0], 0.0) for q in queues] + [0.0] if shares else None
     mixture = Mixture([q[2] for q in queues] + [rest], weights if weights and sum(weights) else None, length) if queues else None
-    names = spark.createDataFrame([q[:2] for q in queues], "source string, queue int")
+    names = spark.createDataFrame([q[:2] for q in queues], "source string, queue long")
     queued = sizes.join(F.broadcast(names), "source", "left").fillna(len(queues), ["queue"])
     ahead = F.sum("tokens").over(Window.partitionBy("queue").orderBy("block", "source")) - F.col("tokens")
-    starts = queued.select("source", "block", "queue", ahead.alias("ahead"))
-    placed = tokens.join(starts, ["source", "block"]).select(
+    starts = queued.select("source", "block", "queue", ahead.alias("ahead")).checkpoint()
+    placed = tokens.join(broadcast_if_small(starts, limit_bytes=MAX_STARTS_BYTES), ["source", "block"]).select(
         "key", "queue", (F.col("ahead") + F.col("before")).alias("at"), "tokens", "ids", "width")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for start in range(0, batch.num_rows, 500):
                 part = batch.slice(start, 500)
-                rows, columns, ids = [], [], []
-                queue, at, size, width = (part.column(i).to_pylist() for i in (1, 2, 3, 5))
-                for i, raw in enumerate(part.column(4)):
-                    whole = np.frombuffer(raw.as_buffer(), f"<u{width[i]}").astype("<u4").tobytes()
-                    for place, count, out in mixture.pieces(queue[i], at[i], size[i]):
-                        begin = place - at[i]
-                        rows.append(np.full(len(place), i))
-                        columns.append((begin, count, np.full(len(place), size[i]), out // length, out % length))
-                        ids += [whole[4 * a : 4 * (a + n)] for a, n in zip(begin.tolist(), count.tolist(), strict=True)]
-                begin, count, size_, sequence, offset = (pa.array(np.concatenate(x)) for x in zip(*columns, strict=True))
-                yield pa.RecordBatch.from_arrays(
-                    [part.column(0).take(pa.array(np.concatenate(rows))), begin, count, pa.array(ids, pa.binary()), size_, sequence, offset],
-                    [key, "start", "length", "ids", "doc_tokens", "sequence_id", "offset"])
+                queue, at, size = (part.column(i).to_numpy() for i in (1, 2, 3))
+                row, begin, count, out = mixture.pieces(queue, at, size)
+                whole = [np.frombuffer(raw.as_buffer(), f"<u{w}").astype("<u4").tobytes()
+                         for raw, w in zip(part.column(4), part.column(5).to_pylist(), strict=True)]
+                ids = [whole[i][a:b] for i, a, b in zip(row.tolist(), (4 * begin).tolist(), (4 * (begin + count)).tolist(), strict=True)]
+                yield pa.RecordBatch.from_arrays([
+                    part.column(0).take(pa.array(row)), pa.array(begin), pa.array(count), pa.array(ids, pa.binary()),
+                    pa.array(size[row]), pa.array(out // length), pa.array(out % length),
+                ], [key, "start", "length", "ids", "doc_tokens", "sequence_id", "offset"])
 
     return placed.mapInArrow(
         cut, f"`{key}` {df.schema[key].dataType.simpleString()}, start long, length long, ids binary, doc_tokens long, "
