@@ -8,7 +8,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from millwright.llm import decontamination, near_duplicates, packing, secret_scan, sharding, toxicity
+from millwright.llm import (
+    decontamination, main_text, near_duplicates, neighbours, packing, personal_data, repeats, secret_scan, sharding, toxicity,
+)
 from millwright.session import new_run_dir, shared_dir
 
 SHARDS = 24
@@ -102,3 +104,37 @@ def packed(docs: DataFrame) -> DataFrame:
     is read from the folder that TOKENIZER_DIR names."""
     pieces = packing.pack(docs, os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
     return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
+
+
+def remove_repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of every document without the passages of 400 bytes or
+    more that occur anywhere else, as byte counts and a digest."""
+    left = repeats.remove_repeats(_table(spark, folder, "documents"))
+    removed = F.aggregate("removed", F.lit(0).cast("long"), lambda n, s: n + s["end"] - s["start"])
+    return left.select("doc_id", "n_bytes", removed.alias("n_removed"), F.size("removed").cast("long").alias("n_spans"),
+                       F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def similar_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 nearest other vectors of every twentieth vector, by its id."""
+    vectors = _table(spark, folder, "embeddings").select("vec_id", "embedding")
+    return neighbours.nearest_neighbours(vectors, vectors.filter("vec_id % 20 = 0"), 20)
+
+
+def find_personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """Personal data in every document: counts and a digest of e-mail and IP
+    addresses, card and phone numbers, and all spans, other kinds included."""
+    docs = _table(spark, folder, "documents").select("doc_id", personal_data.personal_data(F.col("text")).alias("found"))
+    names = F.array(*(F.lit(k) for k in personal_data.KINDS))
+    listed = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(
+        ":", F.get(names, s["kind"]), s["start"].cast("string"), s["end"].cast("string"))), ",")
+    count = lambda kind: F.size(F.filter("found", lambda s: s["kind"] == kind)).cast("long")
+    return docs.select(
+        "doc_id", count(0).alias("n_email"), count(1).alias("n_ip"), count(2).alias("n_card"), count(3).alias("n_phone"),
+        F.sha2(listed(F.filter("found", lambda s: s["kind"] < 4)), 256).alias("base_sha256"), listed(F.col("found")).alias("spans"))
+
+
+def extract_articles(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of every web page and its length."""
+    pages = main_text.extract_main_text(_table(spark, folder, "pages"))
+    return pages.select("page_id", "url", F.col("main_text").alias("text"), F.length("main_text").cast("long").alias("n_chars"))

@@ -166,7 +166,7 @@ def near_duplicate_classes(df: DataFrame, key: str = "doc_id", text: str = "text
         rows.select("row", "id", "digest").join(texts, "digest").join(joined, "node", "left")
         .select("row", "id", "digest", F.coalesce("component", "node").alias("component"))
     )
-    named = member.groupBy("component").agg(F.min("id").alias("class_id"), F.min(F.struct(F.col("id").isNull(), "id", "row")).alias("first"))
+    named = member.groupBy("component").agg(F.min("id").alias("class_id"), F.min(F.struct(F.col("id").isNull(), "id", "row")).alias("first")).checkpoint()
     return member.join(named, "component").select(
         F.col("id").alias(key), "digest", "class_id", (F.col("row") == F.col("first.row")).alias("stays"))
 
