@@ -33,9 +33,9 @@ LENGTH = 400
 MAX_REACH = 1000
 #: Bytes of ranked positions that one task compares, about.
 BUCKET_BYTES = 8 << 20
-#: Up to so many documents with findings, these go to every task instead of
-#: the documents' texts being shuffled.
-MAX_SENT_ROWS = 400_000
+#: Up to so many documents and spans, findings go to every task instead of the
+#: documents' texts being shuffled.
+MAX_SENT = 1_000_000
 _LOW = np.uint64(0xFFFFFF)
 
 
@@ -145,31 +145,41 @@ def _at_once(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield _runs(_joined(batch.column(0)))
 
 
+def _merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each document's spans as maximal runs, in order."""
+    for batch in batches:
+        starts, ends, heads = [], [], [0]
+        for spans in batch.column(1):
+            start, end = (spans.values.field(i).to_numpy() for i in (0, 1))
+            order = np.argsort(start, kind="stable")
+            start, end = start[order], np.maximum.accumulate(end[order])
+            first = np.flatnonzero(np.append(True, start[1:] > end[:-1]))
+            starts.append(start[first])
+            ends.append(end[np.append(first[1:], len(end)) - 1])
+            heads.append(heads[-1] + len(first))
+        runs = pa.StructArray.from_arrays([np.concatenate(starts or [[]]).astype(np.int32), np.concatenate(ends or [[]]).astype(np.int32)], ["start", "end"])
+        yield pa.RecordBatch.from_arrays([batch.column(0), pa.ListArray.from_arrays(pa.array(heads, pa.int32()), runs)], ["doc", "removed"])
+
+
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Merge each document's spans and take them out of its bytes."""
+    """Take each document's runs out of its bytes."""
     for batch in batches:
-        kept, merged = [], []
-        for text, spans in zip(batch.column(1), batch.column(2).to_pylist(), strict=True):
-            data, out, runs, at = memoryview(text.as_buffer() or b""), [], [], 0
-            for span in sorted(spans or (), key=lambda s: (s["start"], s["end"])):
-                if runs and span["start"] <= runs[-1]["end"]:
-                    runs[-1]["end"] = max(runs[-1]["end"], span["end"])
-                else:
-                    runs.append(dict(span))
+        sizes, kept = [], []
+        for text, runs in zip(batch.column(1), batch.column(2).to_pylist(), strict=True):
+            data, out, at = text.as_py(), [], 0
             for run in runs:
                 out.append(data[at : run["start"]])
                 at = run["end"]
+            sizes.append(len(data))
             kept.append(b"".join((*out, data[at:])))
-            merged.append(runs)
-        yield pa.RecordBatch.from_arrays([
-            batch.column(0), pa.array([len(t.as_buffer() or b"") for t in batch.column(1)], pa.int64()),
-            pa.array(merged, pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32())]))), pa.array(kept, pa.binary()),
-        ], ["key", "n_bytes", "removed", "kept"])
+        yield pa.RecordBatch.from_arrays(
+            [batch.column(0), pa.array(sizes, pa.int64()), batch.column(2), pa.array(kept, pa.binary())],
+            ["key", "n_bytes", "removed", "kept"])
 
 
-def _with_text(docs: DataFrame, found: DataFrame, how: str) -> DataFrame:
-    """Join findings, a row per document, to the texts."""
-    few = found.limit(MAX_SENT_ROWS + 1).count() <= MAX_SENT_ROWS
+def _with_text(docs: DataFrame, found: DataFrame, spans: str, how: str) -> DataFrame:
+    """Join findings, a row with an array of spans per document, to the texts."""
+    few = (found.agg(F.sum(F.size(spans) + 1)).first()[0] or 0) <= MAX_SENT
     return docs.join(F.broadcast(found) if few else found, "doc", how)
 
 
@@ -203,8 +213,8 @@ def remove_repeats(df: DataFrame, key: str = "doc_id", text: str = "text", lengt
     opens = contexts.join(mixed, "rank", "left_semi").select(
         "doc", "low", "high", F.monotonically_increasing_id().alias("id")).checkpoint()
     total = opens.agg(F.sum(F.col("high") - F.col("low") + 1)).first()[0] or 0
-    by_doc = opens.groupBy("doc").agg(F.collect_list(F.struct("id", "low", "high")).alias("opens"))
-    dealt = _with_text(docs, by_doc, "inner").select("text", "opens").mapInArrow(
+    by_doc = opens.groupBy("doc").agg(F.collect_list(F.struct("id", "low", "high")).alias("opens")).checkpoint()
+    dealt = _with_text(docs, by_doc, "opens", "inner").select("text", "opens").mapInArrow(
         _full_ranks(length, 1 + total * 16 // BUCKET_BYTES), "bucket long, ranks binary, places binary").checkpoint()
     fields = "id long, first int, last int"
     again = dealt.filter("bucket >= 0").groupBy("bucket").applyInArrow(_repeated, fields).unionByName(
@@ -212,8 +222,11 @@ def remove_repeats(df: DataFrame, key: str = "doc_id", text: str = "text", lengt
     edges = again.join(opens, "id").select(
         "doc", (F.col("low") + F.col("first")).cast("int").alias("low"),
         (F.col("low") + F.col("last")).cast("int").alias("high"))
+    runs = "array<struct<start:int,end:int>>"
     spans = settled.select("doc", "low", "high").unionByName(edges).groupBy("doc").agg(
-        F.collect_set(F.struct(F.col("low").alias("start"), (F.col("high") + length).alias("end"))).alias("spans")).checkpoint()
-    return _with_text(docs, spans, "left").select("key", F.encode("text", "UTF-8").alias("text"), "spans").mapInArrow(
-        _cut, f"key {df.schema[key].dataType.simpleString()}, n_bytes long, removed array<struct<start:int,end:int>>, kept binary",
-    ).withColumnRenamed("key", key)
+        F.collect_list(F.struct(F.col("low").alias("start"), (F.col("high") + length).alias("end"))).alias("spans")
+    ).mapInArrow(_merge, f"doc long, removed {runs}").checkpoint()
+    none = F.array().cast(runs)
+    return _with_text(docs, spans, "removed", "left").select(
+        "key", F.encode("text", "UTF-8").alias("text"), F.coalesce("removed", none).alias("removed")).mapInArrow(
+        _cut, f"key {df.schema[key].dataType.simpleString()}, n_bytes long, removed {runs}, kept binary").withColumnRenamed("key", key)
