@@ -36,7 +36,7 @@ END_OF_TEXT = 1
 #: Up to this size, the blocks' places in their queues go to every task.
 MAX_STARTS_BYTES = 32 << 20
 #: Words whose ids a Python worker remembers; others are encoded each time.
-REMEMBERED = 800_000
+REMEMBERED = 500_000
 
 #: Byte-level vocabularies write a byte that isn't printable as a letter from
 #: U+0100 on, in order of the bytes.

@@ -15,7 +15,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-BLOCK_BYTES = 2 << 20
+BLOCK_BYTES = 1 << 20
 _BASE = np.uint64(0x9E3779B97F4A7C15 & ~7 | 5)  # 5 mod 8: its powers take the longest to repeat
 
 _codes = np.arange(256)
@@ -51,7 +51,7 @@ class Fingerprints:
     """Fingerprints of any stretch of one block of bytes."""
 
     def __init__(self, data: np.ndarray):
-        size = 1 << max(21, int(len(data)).bit_length())  # few sizes, so that the powers are kept
+        size = 1 << max(20, int(len(data)).bit_length())  # few sizes, so that the powers are kept
         up, self._down = _powers(size)
         self._sums = np.zeros(len(data) + 1, np.uint64)
         np.cumsum(_VALUES[data] * up[: len(data)], out=self._sums[1:])
@@ -82,6 +82,7 @@ def blocks(texts: pa.Array, block_bytes: int = BLOCK_BYTES) -> Iterator[tuple[in
         last = max(first + 1, int(np.searchsorted(offsets, offsets[first] + block_bytes, side="right")) - 1)
         yield first, offsets[first : last + 1] - offsets[first], data[offsets[first] : offsets[last]]
         first = last
+    pa.default_memory_pool().release_unused()  # the worker lives on
 
 
 def words(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
