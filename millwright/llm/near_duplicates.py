@@ -146,7 +146,7 @@ def near_duplicate_classes(df: DataFrame, key: str = "doc_id", text: str = "text
     rows = docs.withColumn("digest", text_digest("text")).mapInArrow(
         _sketch, f"id {df.schema[key].dataType.simpleString()}, digest binary, bands array<long>")
     rows = rows.withColumn("row", F.monotonically_increasing_id()).checkpoint()
-    texts = rows.groupBy("digest").agg(F.min("row").alias("node"))
+    texts = rows.groupBy("digest").agg(F.min("row").alias("node")).checkpoint()
     nodes = rows.join(texts.select("node"), rows["row"] == F.col("node"), "left_semi")
     cells = nodes.select(F.col("row").alias("node"), F.explode("bands").alias("band"))
     leaders = cells.groupBy("band").agg(F.min("node").alias("low"), F.max("node").alias("high")).filter("low < high")

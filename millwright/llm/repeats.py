@@ -201,7 +201,7 @@ def remove_repeats(df: DataFrame, key: str = "doc_id", text: str = "text", lengt
     docs.filter(F.octet_length("text") >= length).select("doc", "text").mapInArrow(
         _sample(length, start), "doc long, rank long, context long, low int, high int").write.parquet(path)
     positions = spark.read.parquet(path)
-    ranks = positions.groupBy("rank").agg(F.count("*").alias("times")).filter("times > 1").select("rank")
+    ranks = positions.groupBy("rank").agg(F.count("*").alias("times")).filter("times > 1").select("rank").checkpoint()
     left = positions.join(ranks, "rank").checkpoint()
     place = F.shiftleft(F.col("low").cast("long"), 32) + F.col("high")  # one number, so that low and high stay together
     contexts = left.groupBy("rank", "context").agg(
