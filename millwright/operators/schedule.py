@@ -13,6 +13,7 @@ one, never reach a root and get null dates.
 
 from __future__ import annotations
 
+from dataclasses import dataclass
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -185,49 +186,66 @@ def resource_utilisation(tasks: DataFrame) -> DataFrame:
                  F.count(F.lit(1)).alias("tasks")))
 
 
-# The thirteen-step build template: step, name, type, skill, standard
-# duration in days, the steps it waits for, and the step stored as its one
-# finish-to-start predecessor.
-TEMPLATE = (
-    (1, "Material Kitting Review", "Kit_Review", "Structures", 5, (), None),
-    (2, "Base Frame Build", "Base_Frame_Build", "Structures", 25, (1,), 1),
-    (3, "Motion Base Installation", "Motion_Base_Install", "Hydraulics", 30, (2,), 2),
-    (4, "Cockpit Shell Fit-out", "Cockpit_Shell_Fitout", "Structures", 30, (2,), 2),
-    (5, "Wiring Harness Installation", "Harness_Install", "Electrical", 25, (3, 4), 3),
-    (6, "Visual System Integration", "Visual_System_Integration", "Software", 22, (5,), 5),
-    (7, "Host Computer Setup", "Host_Computer_Setup", "Software", 18, (5,), 5),
-    (8, "Hydraulic Commissioning", "Hydraulic_Commissioning", "Hydraulics", 12, (5,), 3),
-    (9, "Simulation Software Load", "Software_Load", "Software", 15, (6, 7, 8), 7),
-    (10, "Integrated System Test", "Integration_Test", "Quality", 20, (9,), 9),
-    (11, "Acceptance Test Preparation", "Acceptance_Prep", "Quality", 5, (10,), 10),
-    (12, "Factory Acceptance Test", "Factory_Acceptance", "Quality", 25, (11,), 11),
-    (13, "Packing and Shipping Prep", "Ship_Prep", "Structures", 10, (12,), 12),
-)
-TEMPLATE_MILESTONES = (1, 10, 12)
-
-
-def template_offsets(template=TEMPLATE) -> dict[int, int]:
-    """Start day of each template step when every step starts once all the
-    steps it waits for are done (steps are listed after their inputs)."""
-    ends: dict[int, int] = {}
-    offsets: dict[int, int] = {}
-    for step, _name, _type, _skill, duration, waits, _stored in template:
-        offsets[step] = max((ends[w] for w in waits), default=0)
-        ends[step] = offsets[step] + duration
+@dataclass(frozen=True)
+class TemplateStep:
+    """One step of the usual build; ``after`` is the step it waits for."""
+
+    step: int
+    name: str
+    kind: str
+    skill: str
+    days: int
+    after: int | None
+    milestone: int
+
+
+MAX_TEMPLATE_STEPS = 999  # task ids have three digits for the step
+
+
+def task_template(tasks: DataFrame) -> list[TemplateStep]:
+    """The usual build, learned from past projects: for each step number in
+    the task ids, the most common name, type, skill, predecessor and milestone
+    mark, and the median duration."""
+    number = lambda c: F.regexp_extract(c, "-TSK-([0-9]{3})$", 1).try_cast("int")
+    usual = lambda c: F.mode(c, True)
+    rows = (
+        tasks.select("*", number("Task_ID").alias("step"), number("FS_Task_ID").alias("after")).where("step IS NOT NULL")
+        .groupBy("step").agg(
+            usual("Task_Name"), usual("Task_Type"), usual("Skill_Requirement"),
+            F.coalesce(F.percentile_approx("Standard_Duration", 0.5), F.lit(0)),
+            F.when(F.count("after") * 2 > F.count("*"), usual("after")), F.coalesce(usual("Milestone"), F.lit(0)))
+        .orderBy("step").limit(MAX_TEMPLATE_STEPS).collect()
+    )
+    return [TemplateStep(*row) for row in rows]
+
+
+def template_offsets(template: list[TemplateStep]) -> dict[int, int]:
+    """Start day of each step when it starts as soon as the one before it is
+    done. A step that waits for an unknown step, or in a circle, starts at 0."""
+    known = {s.step: s for s in template}
+    offsets = {}
+    for step in template:
+        days, seen, at = 0, {step.step}, known.get(step.after)
+        while at and at.step not in seen:
+            days += at.days
+            seen.add(at.step)
+            at = known.get(at.after)
+        offsets[step.step] = 0 if at else days
     return offsets
 
 
-def expand_task_templates(projects: DataFrame, template=TEMPLATE) -> DataFrame:
+def expand_task_templates(projects: DataFrame, template: list[TemplateStep]) -> DataFrame:
     """One task per project and template step, with id
     ``<project>-TSK-<nnn>``, planned from the project's start by the
     template's earliest schedule. Steps are generated per project row from an
     array literal, so no join is involved."""
     offsets = template_offsets(template)
     steps = F.array(*[
-        F.struct(F.lit(step).alias("step"), F.lit(name).alias("Task_Name"), F.lit(ttype).alias("Task_Type"),
-                 F.lit(skill).alias("Skill_Requirement"), F.lit(duration).alias("Standard_Duration"),
-                 F.lit(offsets[step]).alias("offset"), F.lit(stored).cast("int").alias("stored_pred"))
-        for step, name, ttype, skill, duration, _waits, stored in template])
+        F.struct(F.lit(s.step).alias("step"), F.lit(s.name).alias("Task_Name"), F.lit(s.kind).alias("Task_Type"),
+                 F.lit(s.skill).alias("Skill_Requirement"), F.lit(s.days).alias("Standard_Duration"),
+                 F.lit(offsets[s.step]).alias("offset"), F.lit(s.after).cast("int").alias("stored_pred"),
+                 F.lit(s.milestone).alias("Milestone"))
+        for s in template])
     start = F.coalesce("Modified_Planned_Start", "Initial_Planned_Start")
     rows = projects.select("Project_ID", start.alias("_start"), F.inline(steps))
 
@@ -237,6 +255,6 @@ def expand_task_templates(projects: DataFrame, template=TEMPLATE) -> DataFrame:
     return rows.select(
         task_id(F.col("step")).alias("Task_ID"), "Task_Name", F.col("Project_ID").alias("Parent_Project_ID"),
         F.when(F.col("stored_pred").isNotNull(), task_id(F.col("stored_pred"))).alias("FS_Task_ID"), "Task_Type",
-        F.when(F.col("step").isin(*TEMPLATE_MILESTONES), 1).otherwise(0).alias("Milestone"), "Skill_Requirement",
+        "Milestone", "Skill_Requirement",
         F.date_add(F.col("_start"), F.col("offset")).alias("Initial_Planned_Start"), "Standard_Duration",
         F.date_add(F.col("_start"), F.col("offset") + F.col("Standard_Duration")).alias("planned_end"))

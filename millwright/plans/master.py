@@ -512,8 +512,32 @@ FROM tasks WHERE Resource_Login IS NOT NULL GROUP BY 1, 2
 
 
 def expand_task_templates(spark: SparkSession, base: str) -> DataFrame:
-    """One planned task per project and template step."""
-    return S.expand_task_templates(_t(spark, base, "projects"))
+    """One planned task per project and step of the usual build."""
+    return S.expand_task_templates(_t(spark, base, "projects"), S.task_template(_t(spark, base, "tasks")))
+
+
+# ---------------------------------------------------------------- planner lookups
+
+def machine_certifications(spark: SparkSession, base: str) -> DataFrame:
+    """Machine certificates from the personnel files with their holders."""
+    certificates = _t(spark, base, "staff_records").select("employee_id", F.inline("certificates"))
+    return C.machine_certifications(certificates, _t(spark, base, "employees"))
+
+
+def parts_availability(spark: SparkSession, base: str) -> DataFrame:
+    """Stock and open purchase orders of the parts that unfinished projects need."""
+    parts = _t(spark, base, "part_records")
+    stock = parts.where("quantity_on_hand IS NOT NULL").drop("orders", "used_in")
+    open_products = _t(spark, base, "projects").where("Actual_End IS NULL").select(F.col("Simulator_ID").alias("simulator_id"))
+    wanted = parts.select("part_number", F.inline("used_in")).join(open_products, "simulator_id", "left_semi")
+    return C.parts_availability(stock, parts.select("part_number", F.inline("orders")), wanted)
+
+
+def scheduling_constraints(spark: SparkSession, base: str) -> DataFrame:
+    """The agreement rules and contractor contracts in the personnel files."""
+    staff = _t(spark, base, "staff_records")
+    return C.scheduling_constraints(
+        staff.select(F.inline("provisions")).distinct(), staff.select("employee_id", F.inline("contracts")))
 
 
 # ---------------------------------------------------------------- entity graph

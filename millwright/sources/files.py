@@ -58,7 +58,8 @@ def read_alerts_csv(spark: SparkSession, path: str) -> DataFrame:
     """Read alert-log CSV written by :func:`alerts_to_csv` with a strict
     reader (a malformed line fails the read): an unquoted empty field is
     null and a quoted empty field ``""`` the empty string."""
-    options = dict(CSV_OPTIONS, emptyValue="")
+    # Null is told from empty text by the quotes alone: no field holds this mark.
+    options = dict(CSV_OPTIONS, emptyValue="", nullValue="\u0000null")
     return spark.read.schema(schemas.ANOMALY_LOG).options(**options).option("mode", "FAILFAST").csv(path)
 
 
@@ -136,10 +137,10 @@ def reload_tables(spark: SparkSession, sources: dict[str, str], target: str,
 
 def telemetry_history_load(spark: SparkSession, tel: DataFrame, target: str, as_of: datetime,
                            days: int = 30) -> DataFrame:
-    """Load raw history into a clean table: rows of the retention window,
+    """Load raw history into a clean table: rows of the retention window up to ``as_of``,
     exact copies kept once, partitioned by UTC event date. Returns readings
     and first/last time per date and machine of what was written."""
-    kept = remove_copies(apply_retention(tel, as_of, days)).withColumn("date", utc_date("timestamp"))
+    kept = remove_copies(apply_retention(tel, as_of, days).where(F.col("timestamp") <= F.lit(as_of))).withColumn("date", utc_date("timestamp"))
     # Sorting within each task (no shuffle by date) keeps one open file per
     # date and task, and a busy day or machine never lands in a single task.
     kept.sortWithinPartitions("date").write.mode("overwrite").partitionBy("date").parquet(target)

@@ -19,7 +19,8 @@ from millwright import schemas
 from millwright.operators import health as H
 from millwright.streaming.runner import batch_path, latest_versions, read_stream, run_batches
 
-DEFAULT_WATERMARK = "2 minutes"
+# Readings arrive up to six hours late; a minute stays open for longer than that.
+DEFAULT_WATERMARK = "8 hours"
 SCORED = ["timestamp", "machine_id", "rule", "composite_score", "description", "alert"]
 
 

@@ -3,36 +3,34 @@
 Each micro-batch is parsed once; messages whose body is not a JSON object
 with a parseable timestamp go to a quarantine table with their raw body.
 Redeliveries are dropped twice over: inside the batch the first copy by
-(enqueued_at, shard, seq) wins, and across batches an id table partitioned by
-enqueue date is consulted only for the redelivery horizon, so the check
-reads days of ids, not the whole history. Every output folder is keyed by
+(enqueued_at, shard, seq) wins, and across batches a table of all accepted ids
+is consulted. It is partitioned by a hash of the id and only the partitions
+that the batch touches are read, so a message is ingested once however late
+its redelivery comes. Every output folder is keyed by
 batch id, which makes a replayed batch idempotent.
 """
 
 from __future__ import annotations
 
-from datetime import timedelta
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millwright import schemas
-from millwright.functions.columns import utc_date
 from millwright.session import exists
-from millwright.sources.messages import CLOCK_TOPIC, CORRUPT, TELEMETRY_TOPIC, clock_fields, parse_body, \
+from millwright.sources.messages import CLOCK_TOPIC, TELEMETRY_TOPIC, clock_fields, is_object, parse_body, \
     telemetry_fields
 from millwright.streaming.runner import batch_path, read_stream, run_batches
 
 ALL_FIELDS = list(dict.fromkeys(schemas.TELEMETRY_EVENT_COLUMNS + schemas.CLOCK_EVENT_COLUMNS))
-REDELIVERY_HORIZON = timedelta(days=7)
+ID_BUCKETS = 32
+SEEN_IDS = "message_id BIGINT, batch_id BIGINT, id_bucket INT"
 
 
 def _paths(out: str) -> dict[str, str]:
     return {k: f"{out}/{k}" for k in ("telemetry", "clock", "quarantine", "ids")}
 
 
-def ingest_batch(spark: SparkSession, batch: DataFrame, batch_id: int, out: str,
-                 horizon: timedelta = REDELIVERY_HORIZON) -> None:
+def ingest_batch(spark: SparkSession, batch: DataFrame, batch_id: int, out: str) -> None:
     """Route one micro-batch of raw messages (see the module text)."""
     p = _paths(out)
     # Parsed once and kept in executor memory for the three writes of this batch.
@@ -40,7 +38,7 @@ def ingest_batch(spark: SparkSession, batch: DataFrame, batch_id: int, out: str,
                           parse_body(F.col("body"), ALL_FIELDS).alias("_j")).persist()
     ts = F.try_to_timestamp(F.col("_j.timestamp"))
     known = F.col("topic").isin(TELEMETRY_TOPIC, CLOCK_TOPIC)
-    ok = F.col(f"_j.{CORRUPT}").isNull() & ts.isNotNull() & known
+    ok = is_object(F.col("body")) & ts.isNotNull() & known
     parsed.where(~ok).select("message_id", "topic", "shard", "seq", "enqueued_at", "body") \
         .write.mode("overwrite").parquet(batch_path(p["quarantine"], batch_id))
 
@@ -48,15 +46,16 @@ def ingest_batch(spark: SparkSession, batch: DataFrame, batch_id: int, out: str,
     firsts = (parsed.where(ok).groupBy("message_id")
               .agg(F.min_by(F.struct("topic", "shard", "seq", "enqueued_at", "_j"), order).alias("_m"))
               .select("message_id", "_m.*"))
+    bucket = F.pmod(F.xxhash64("message_id"), F.lit(ID_BUCKETS)).cast("int")
     if exists(p["ids"]):
-        low = batch.agg(F.min("enqueued_at")).first()[0]
-        seen = spark.read.parquet(p["ids"]).where(F.col("batch_id") < batch_id)
-        if low is not None:
-            seen = seen.where(F.col("enqueued_date") >= F.lit((low - horizon).date()))
+        # With a declared schema, a table that is still without rows can be read too.
+        touched = [r[0] for r in firsts.select(bucket).distinct().collect()]
+        seen = (spark.read.schema(SEEN_IDS).parquet(p["ids"])
+                .where((F.col("batch_id") < batch_id) & F.col("id_bucket").isin(touched)))
         firsts = firsts.join(seen.select("message_id"), "message_id", "left_anti")
     firsts = firsts.persist()
-    firsts.select("message_id", utc_date("enqueued_at").alias("enqueued_date")) \
-        .write.mode("overwrite").partitionBy("enqueued_date").parquet(batch_path(p["ids"], batch_id))
+    firsts.select("message_id", bucket.alias("id_bucket")).repartition(ID_BUCKETS, "id_bucket") \
+        .write.mode("overwrite").partitionBy("id_bucket").parquet(batch_path(p["ids"], batch_id))
     meta = ["message_id", "shard", "seq", "enqueued_at"]
     firsts.where(F.col("topic") == TELEMETRY_TOPIC).select(*meta, *telemetry_fields()) \
         .write.mode("overwrite").parquet(batch_path(p["telemetry"], batch_id))

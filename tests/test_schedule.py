@@ -11,12 +11,6 @@ from millwright.operators import quality as Q
 from millwright.operators import schedule as S
 
 
-def test_template_offsets_and_span():
-    offsets = S.template_offsets()
-    assert [offsets[i] for i in range(1, 14)] == [0, 5, 30, 30, 60, 85, 85, 85, 107, 122, 142, 147, 172]
-    assert max(offsets[s] + d for s, _n, _t, _k, d, _w, _p in S.TEMPLATE) == 182
-
-
 def _task(tid, project, pred, dur, initial, actual_start=None, actual_end=None, login=None, pct=0, milestone=None):
     return (tid, f"name {tid}", project, pred, "type", milestone, "Skill", initial, None, actual_start, dur,
             actual_end, login, pct, "someone", date(2026, 3, 1), None)

@@ -27,9 +27,7 @@ def test_alert_csv_round_trip_with_awkward_text(spark, tmp_path):
     path = str(tmp_path / "alerts")
     files.alerts_to_csv(log, path)
     back = spark_rows(files.read_alerts_csv(spark, path))
-    assert back[0] == spark_rows(log)[0]
-    # CSV has one empty field for both null and empty text; both read back as null.
-    assert back[1][2] is None and back[1][7] is None
+    assert back == spark_rows(log)
 
 
 def test_json_messages_parse_back(spark, sf):

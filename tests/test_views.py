@@ -37,17 +37,18 @@ def test_alert_digest_counts_flags_and_first_five(spark):
 
 def test_template_expansion(spark, sf):
     projects = read_table(spark, sf, "projects")
-    tasks = S.expand_task_templates(projects)
+    template = S.task_template(read_table(spark, sf, "tasks"))
+    tasks = S.expand_task_templates(projects, template)
     assert tasks.count() == 13 * projects.count()
     first = projects.orderBy("Project_ID").first()
     mine = {r["Task_ID"]: r for r in tasks.where(F.col("Parent_Project_ID") == first["Project_ID"]).collect()}
     start = first["Modified_Planned_Start"] or first["Initial_Planned_Start"]
-    offsets = S.template_offsets()
+    offsets = S.template_offsets(template)
     for step in range(1, 14):
         r = mine[f"{first['Project_ID']}-TSK-{step:03d}"]
         assert (r["Initial_Planned_Start"] - start).days == offsets[step]
-    assert mine[f"{first['Project_ID']}-TSK-009"]["FS_Task_ID"] == f"{first['Project_ID']}-TSK-007"
-    assert sum(r["Milestone"] for r in mine.values()) == 3
+    assert mine[f"{first['Project_ID']}-TSK-001"]["FS_Task_ID"] is None
+    assert sum(r["Milestone"] for r in mine.values()) == sum(s.milestone for s in template) > 0
 
 
 def test_entity_vertices_cover_every_entity(spark, odd):
