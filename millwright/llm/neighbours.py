@@ -22,7 +22,7 @@ QUERY_BLOCK = 512
 #: Links of a node in the upper layers; the lowest has twice as many.
 LINKS = 16
 #: Nearest nodes among which a node's links are chosen, and kept while searching.
-CHOICE, BEAM = 48, 192
+CHOICE, BEAM = 48, 144
 
 
 def _products(a: np.ndarray, b: np.ndarray) -> np.ndarray:
