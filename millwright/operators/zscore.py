@@ -151,7 +151,8 @@ def zscores_at(tel: DataFrame, moments: DataFrame, span: timedelta = BASELINE_SP
     over one (sensor, day) with the lookup points sorted in; the whole
     totals of the days involved from a per-day aggregate; and, for spans
     over a day, the totals of the days in between. All sums stay within
-    a few days of readings, so they stay well conditioned.
+    a few days of readings and of values less the sensor's smallest, so a
+    steady large value has a deviation of exactly zero.
     """
     v = F.col("value")
     key = ["machine_id", "sensor_name", "unit"]
@@ -159,6 +160,8 @@ def zscores_at(tel: DataFrame, moments: DataFrame, span: timedelta = BASELINE_SP
     scored = moments.select("machine_id", "_as_of").distinct()
     readings = (tel.where(usable(v)).join(scored.select("machine_id").distinct(), "machine_id", "left_semi")
                 .select(*key, F.col("timestamp").alias("ts"), "value").withColumn("_day", day))
+    lowest = readings.groupBy(*key).agg(F.min("value").alias("_low"))
+    readings = _join_null_safe(readings, broadcast_if_small(lowest), key).withColumn("value", F.col("value") - F.col("_low")).drop("_low")
     per_day = readings.groupBy(*key, "_day").agg(F.count(F.lit(1)).alias("n"), F.sum("value").alias("s1"),
                                                  F.sum(v * v).alias("s2"))
     sensors = per_day.select(*key).distinct()
@@ -212,13 +215,22 @@ def zscores_at(tel: DataFrame, moments: DataFrame, span: timedelta = BASELINE_SP
     var = F.greatest((s2b - s1b * s1b / nb) / (nb - 1), F.lit(0.0))
     std = F.when(nb > 1, F.sqrt(var))
     return (
-        wide.where((nb >= MIN_BASELINE_READINGS) & (nr > 0))
-        .select("machine_id", "_as_of", "sensor_name", "unit", (s1r / nr).alias("recent_mean"),
-                (s1b / nb).alias("baseline_mean"), _std_floor(std).alias("baseline_std"))
+        _join_null_safe(wide, broadcast_if_small(lowest), key).where((nb >= MIN_BASELINE_READINGS) & (nr > 0))
+        .select("machine_id", "_as_of", "sensor_name", "unit", (F.col("_low") + s1r / nr).alias("recent_mean"),
+                (F.col("_low") + s1b / nb).alias("baseline_mean"), _std_floor(std).alias("baseline_std"))
         .withColumn("z", F.abs(F.col("recent_mean") - F.col("baseline_mean")) / F.col("baseline_std"))
     )
 
 
+def history_alerts(tel: DataFrame, catalog: DataFrame, threshold: float = 50.0) -> DataFrame:
+    """The detector's alerts at every full five minutes (UTC) of the history.
+    Only times with a reading in the five minutes before them can give one."""
+    step = int(RECENT_SPAN.total_seconds() * 1_000_000)
+    moment = F.timestamp_micros(F.ceil(F.unix_micros("timestamp") / F.lit(step)).cast("bigint") * F.lit(step))
+    moments = tel.select("machine_id", moment.alias("_as_of")).dropna().distinct()
+    return alerts_from_zscores(zscores_at(tel, moments), catalog, threshold)
+
+
 def _join_null_safe(left: DataFrame, right: DataFrame, keys: list[str], how: str = "inner") -> DataFrame:
     """Join on ``keys`` treating null as a value (a sensor may have no unit)."""
     r = right.select(*[F.col(k).alias(f"_r_{k}") for k in keys], *[c for c in right.columns if c not in keys])

@@ -10,11 +10,13 @@ lands in one task: the lag runs per machine and UTC day, and the first
 timestamp of each day takes the last level of the machine's previous day
 from a small per-day summary.
 
-The stream form keeps, per machine, the last timestamp and level seen, as a
-state table versioned by batch id; each micro-batch is processed in event
-time order after that state, and each event runs the statistical detector
-at its own time over the stored telemetry. A replayed batch rewrites its own
-folders, so a restart neither repeats nor loses events or alerts.
+The stream form stores the worst levels of every batch. A batch decides anew
+the machine days that it adds rows to, and each machine's next day, whose
+first event they may change; readers take the newest decision for each machine
+day. Late rows therefore count as if they had come in order. The events of
+these days run the statistical detector at their own times over the stored
+telemetry. A replayed batch rewrites its own folders, so a restart neither
+repeats nor loses events or alerts.
 """
 
 from __future__ import annotations
@@ -50,29 +52,27 @@ def worst_levels(tel: DataFrame) -> DataFrame:
     return tel.where(r.isNotNull()).groupBy("machine_id", "timestamp").agg(F.max(r).alias("rank"))
 
 
-def _events(levels: DataFrame, prior: DataFrame | None = None) -> DataFrame:
-    """Transitions into Critical over worst-level rows; ``prior`` gives each
-    machine's last rank before these rows (machine_id, prior_rank)."""
-    lv = levels.withColumn("day", utc_date("timestamp"))
-    by_day = Window.partitionBy("machine_id", "day").orderBy("timestamp")
-    days = lv.groupBy("machine_id", "day").agg(F.max_by("rank", "timestamp").alias("last_rank"))
-    previous_day = days.withColumn(
-        "carry", F.lag("last_rank").over(Window.partitionBy("machine_id").orderBy("day"))).select(
-        "machine_id", "day", "carry")
-    prev = F.lag("rank").over(by_day)
-    with_prev = lv.withColumn("_prev", prev).join(previous_day, ["machine_id", "day"])
-    carried = F.coalesce(F.col("_prev"), F.col("carry"))
-    if prior is not None:
-        with_prev = with_prev.join(prior, "machine_id", "left")
-        carried = F.coalesce(carried, F.col("prior_rank"))
-    return (with_prev.withColumn("_p", carried)
+def _day_ends(levels: DataFrame) -> DataFrame:
+    """The last timestamp and its worst level per machine and UTC day."""
+    return levels.groupBy("machine_id", "day").agg(F.max(F.struct("timestamp", "rank")).alias("last"))
+
+
+def _events(levels: DataFrame, ends: DataFrame) -> DataFrame:
+    """Transitions into Critical within ``levels``, whole machine days of worst
+    levels; ``ends`` holds the last level of all days."""
+    by_machine = Window.partitionBy("machine_id").orderBy("day")
+    carry = ends.select("machine_id", "day", F.lag("last.rank").over(by_machine).alias("carry"))
+    before = F.lag("rank").over(Window.partitionBy("machine_id", "day").orderBy("timestamp"))
+    seen = levels.withColumn("_prev", before).join(carry, ["machine_id", "day"])
+    return (seen.withColumn("_p", F.coalesce("_prev", "carry"))
             .where((F.col("rank") == CRITICAL) & (F.col("_p").isNull() | (F.col("_p") != CRITICAL)))
             .select("machine_id", "timestamp", level_name(F.col("_p")).alias("previous_level")))
 
 
 def becomes_critical(tel: DataFrame) -> DataFrame:
     """Events (machine_id, timestamp, previous_level) over a whole table."""
-    return _events(worst_levels(tel))
+    levels = worst_levels(tel).withColumn("day", utc_date("timestamp"))
+    return _events(levels, _day_ends(levels))
 
 
 def triggered_alerts(tel: DataFrame, catalog: DataFrame, events: DataFrame, threshold: float = 50.0) -> DataFrame:
@@ -84,44 +84,49 @@ def triggered_alerts(tel: DataFrame, catalog: DataFrame, events: DataFrame, thre
     return Z.alerts_from_zscores(z, catalog, threshold, keys=("machine_id", "_as_of"))
 
 
-STATE = "machine_id STRING, last_ts TIMESTAMP, last_rank INT"
+def _upto(spark: SparkSession, root: str, batch_id: int) -> DataFrame:
+    """What the batches up to ``batch_id`` wrote."""
+    return spark.read.parquet(root).where(F.col("batch_id") <= batch_id)
 
 
 def critical_batch(spark: SparkSession, batch: DataFrame, batch_id: int, out: str,
                    history: str | None = None, catalog: DataFrame | None = None) -> None:
-    """One micro-batch: detect events after the stored per-machine state,
-    write them and the new state, and score the events when a telemetry
-    history and catalogue are given."""
-    state_root = f"{out}/state"
-    levels = worst_levels(batch)
-    # Every batch writes the whole state (one row per machine seen so far),
-    # so the next batch reads only the snapshot before it; a missing snapshot
-    # falls back to the newest row per machine over all earlier batches.
-    previous = batch_path(state_root, batch_id - 1)
-    if batch_id > 0 and exists(previous):
-        prior = spark.read.parquet(previous).select("machine_id", "last_ts", F.col("last_rank").alias("prior_rank"))
-    elif exists(state_root):
-        old = spark.read.parquet(state_root).where(F.col("batch_id") < batch_id)
-        prior = (old.groupBy("machine_id").agg(F.max_by(F.struct("last_ts", "last_rank"), "batch_id").alias("s"))
-                 .select("machine_id", F.col("s.last_ts").alias("last_ts"), F.col("s.last_rank").alias("prior_rank")))
-    else:
-        prior = spark.createDataFrame([], "machine_id STRING, last_ts TIMESTAMP, prior_rank INT")
-    # Rows at or before a machine's last processed time arrived after it was
-    # decided; the batch job over the stored history accounts for them.
-    fresh = (levels.join(prior.select("machine_id", "last_ts"), "machine_id", "left")
-             .where(F.col("last_ts").isNull() | (F.col("timestamp") > F.col("last_ts"))).drop("last_ts"))
-    events = _events(fresh, prior.select("machine_id", "prior_rank"))
-    events = events.persist()
-    events.write.mode("overwrite").parquet(batch_path(f"{out}/events", batch_id))
-    newest = (fresh.groupBy("machine_id").agg(F.max_by(F.struct("timestamp", "rank"), "timestamp").alias("s"))
-              .select("machine_id", F.col("s.timestamp").alias("last_ts"), F.col("s.rank").alias("last_rank")))
-    kept = prior.select("machine_id", "last_ts", F.col("prior_rank").alias("last_rank")).join(
-        newest.select("machine_id"), "machine_id", "left_anti")
-    kept.unionByName(newest).write.mode("overwrite").parquet(batch_path(state_root, batch_id))
+    """One micro-batch: store its worst levels, decide the machine days that
+    they touch and each machine's next day, and score the events of these days
+    when a telemetry history and catalogue are given.
+
+    Stored levels lie in a folder per day, so a batch reads the days it decides
+    and a summary of one row per machine and day.
+    """
+    levels = worst_levels(batch.where(F.col("timestamp").isNotNull() & F.col("machine_id").isNotNull()))
+    mine = batch_path(f"{out}/levels", batch_id)
+    levels.withColumn("day", utc_date("timestamp")).withColumn("date", F.col("day")).write.mode("overwrite").partitionBy("date").parquet(mine)
+    added = spark.read.schema("machine_id string, timestamp timestamp, rank int, day date").parquet(mine)
+    if added.isEmpty():
+        return
+    _day_ends(added).write.mode("overwrite").parquet(batch_path(f"{out}/days", batch_id))
+    ends = _upto(spark, f"{out}/days", batch_id).groupBy("machine_id", "day").agg(F.max("last").alias("last"))
+
+    touched = added.select("machine_id", "day").distinct().withColumn("_new", F.lit(True))
+    day_before = F.lag("_new").over(Window.partitionBy("machine_id").orderBy("day"))
+    decided = (ends.join(touched, ["machine_id", "day"], "left").withColumn("_after", day_before)
+               .where(F.coalesce("_new", "_after")).select("machine_id", "day"))
+    dates = [row[0] for row in decided.select("day").distinct().collect()]
+    stored = (_upto(spark, f"{out}/levels", batch_id).where(F.col("date").isin(dates))
+              .join(decided, ["machine_id", "day"], "left_semi")
+              .groupBy("machine_id", "day", "timestamp").agg(F.max("rank").alias("rank")))
+    # A row without a timestamp marks each decided day, with or without events.
+    marks = decided.select("machine_id", "day", F.lit(None).cast("timestamp").alias("timestamp"),
+                           F.lit(None).cast("string").alias("previous_level"))
+    path = batch_path(f"{out}/events", batch_id)
+    _events(stored, ends).withColumn("day", utc_date("timestamp")).unionByName(marks).write.mode("overwrite").parquet(path)
     if history is not None and catalog is not None:
+        events = spark.read.parquet(path).where(F.col("timestamp").isNotNull())
+        first, last = events.agg(F.min("timestamp"), F.max("timestamp")).first()
         tel = spark.read.schema(schemas.TELEMETRY).parquet(history)
+        if first is not None:
+            tel = tel.where((F.col("timestamp") > F.lit(first - Z.BASELINE_SPAN)) & (F.col("timestamp") <= F.lit(last)))
         triggered_alerts(tel, catalog, events).write.mode("overwrite").parquet(batch_path(f"{out}/alerts", batch_id))
-    events.unpersist()
 
 
 def stream_becomes_critical(spark: SparkSession, source: str, out: str, catalog: DataFrame | None = None,
@@ -134,9 +139,21 @@ def stream_becomes_critical(spark: SparkSession, source: str, out: str, catalog:
     run_batches(stream, lambda df, bid: critical_batch(spark, df, bid, out, history, catalog), f"{out}/_checkpoint")
 
 
+def _newest(spark: SparkSession, out: str, rows: DataFrame) -> DataFrame:
+    """Those of ``rows`` that the newest decision on their machine day wrote."""
+    decisions = spark.read.parquet(f"{out}/events").groupBy("machine_id", "day").agg(F.max("batch_id").alias("batch_id"))
+    return rows.withColumn("day", utc_date("timestamp")).join(decisions, ["machine_id", "day", "batch_id"], "left_semi")
+
+
 def stream_events(spark: SparkSession, out: str) -> DataFrame:
-    return spark.read.parquet(f"{out}/events").select("machine_id", "timestamp", "previous_level")
+    """The events decided so far."""
+    if not exists(f"{out}/events"):
+        return spark.createDataFrame([], "machine_id string, timestamp timestamp, previous_level string")
+    return _newest(spark, out, spark.read.parquet(f"{out}/events")).select("machine_id", "timestamp", "previous_level")
 
 
 def stream_alerts(spark: SparkSession, out: str) -> DataFrame:
-    return spark.read.parquet(f"{out}/alerts").select(*schemas.ALERT_COLUMNS)
+    """The detector's alerts at the events decided so far."""
+    if not exists(f"{out}/alerts"):
+        return spark.createDataFrame([], schemas.ANOMALY_LOG)
+    return _newest(spark, out, spark.read.parquet(f"{out}/alerts")).select(*schemas.ALERT_COLUMNS)

@@ -11,6 +11,7 @@ import duckdb
 TABLES = [
     "telemetry", "stream_messages", "clock_events", "anomaly_log", "sensor_catalog", "machines", "employees",
     "employee_skills", "projects", "tasks", "machine_jobs", "maintenance_log",
+    "recent_repairs", "staff_records", "part_records",
 ]
 
 
