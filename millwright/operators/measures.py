@@ -93,29 +93,69 @@ def selected_employee_name(employees: DataFrame, by: str = "department") -> Data
                                      single_value("last_name").alias("last_name"))
 
 
-def slice_measures(machines: DataFrame, jobs: DataFrame, tasks: DataFrame, history: DataFrame,
-                   by: str = "machine_type", where: Column | None = None) -> DataFrame:
-    """Machine-side measures under a filter on the machine dimension.
-
-    The filter and the grouping attribute live on the one side (machines)
-    and flow to the many sides (jobs, tasks, repairs) through the machine
-    key. Each fact is aggregated per machine first, then the per-machine
-    rows are rolled up to ``by``: machines, jobs, open jobs, booked tasks,
-    maintenance cost and downtime.
+#: What identifies a row of each dimension.
+DIMENSION_KEYS = {"projects": "Project_ID", "machines": "machine_id", "employees": "email"}
+#: The column by which each table refers to a dimension.
+RELATIONSHIPS = {
+    "projects": {"projects": "Project_ID"},
+    "machines": {"machines": "machine_id"},
+    "employees": {"employees": "email"},
+    "tasks": {"projects": "Parent_Project_ID", "machines": "Machine_ID", "employees": "Resource_Login"},
+    "machine_jobs": {"projects": "project_id", "machines": "machine_id", "employees": "assigned_operator"},
+    "maintenance_log": {"machines": "machine_id", "employees": "technician_email"},
+}
+
+
+def _rows() -> Column:
+    return F.count(F.lit(1))
+
+
+#: Measures by name: the table they are taken over and how.
+MEASURES = {
+    "projects": ("projects", _rows),
+    "contract_value": ("projects", lambda: money_sum("Contract_Value_USD")),
+    "machines": ("machines", _rows),
+    "employees": ("employees", _rows),
+    "tasks": ("tasks", _rows),
+    "open_tasks": ("tasks", lambda: F.count_if(F.coalesce("Complete_Percentage", F.lit(0)) < 100)),
+    "jobs": ("machine_jobs", _rows),
+    "open_jobs": ("machine_jobs", lambda: F.count_if(F.col("status").isin("Queued", "Running"))),
+    "maintenance_cost": ("maintenance_log", lambda: money_sum("cost_usd")),
+    "downtime_hours": ("maintenance_log", lambda: F.sum("downtime_hours")),
+}
+
+
+def slice_measures(tables: dict[str, DataFrame], measures: list[str], dimension: str, by: str,
+                   where: dict[str, Column] | None = None) -> DataFrame:
+    """Measures by name for each value of the column ``by`` of a dimension,
+    under filters on any dimensions.
+
+    A filter flows from its dimension to the tables that refer to it; tables
+    that don't are not filtered by it. It keeps or drops a row once, however
+    many filters reach it, and a key that a dimension repeats counts once.
+    Each table is read once for all its measures. Sums without rows are null,
+    counts 0; measures of tables that don't refer to ``dimension`` can't be
+    split by it and raise a ``ValueError``.
     """
-    dim = machines if where is None else machines.where(where)
-    dim = dim.select("machine_id", by)
-    open_status = F.col("status").isin("Queued", "Running")
-    j = jobs.groupBy("machine_id").agg(F.count(F.lit(1)).alias("jobs"), F.count_if(open_status).alias("open_jobs"))
-    t = tasks.where(F.col("Machine_ID").isNotNull()).groupBy(F.col("Machine_ID").alias("machine_id")) \
-        .agg(F.count(F.lit(1)).alias("tasks"))
-    h = history.groupBy("machine_id").agg(money_sum("cost_usd").alias("cost"),
-                                          F.sum("downtime_hours").alias("downtime"))
-    per_machine = dim.join(j, "machine_id", "left").join(t, "machine_id", "left").join(h, "machine_id", "left")
-    return per_machine.groupBy(by).agg(
-        F.count(F.lit(1)).alias("machines"),
-        F.coalesce(F.sum("jobs"), F.lit(0)).cast("bigint").alias("jobs"),
-        F.coalesce(F.sum("open_jobs"), F.lit(0)).cast("bigint").alias("open_jobs"),
-        F.coalesce(F.sum("tasks"), F.lit(0)).cast("bigint").alias("tasks"),
-        F.sum("cost").cast(MONEY).alias("maintenance_cost"),
-        F.sum("downtime").alias("downtime_hours"))
+    def members(name: str) -> DataFrame:
+        key = DIMENSION_KEYS[name]
+        rows = tables[name].where(F.col(key).isNotNull()).dropDuplicates([key])
+        return rows.where(where[name]) if where and name in where else rows
+
+    out = members(dimension).select(by).distinct()
+    for table in dict.fromkeys(MEASURES[m][0] for m in measures):
+        refers = RELATIONSHIPS[table]
+        if dimension not in refers:
+            raise ValueError(f"{table} can't be split by {dimension}")
+        facts = members(table) if table in DIMENSION_KEYS else tables[table]
+        for other in where or {}:
+            if other in refers and other not in (dimension, table):
+                keys = members(other).select(F.col(DIMENSION_KEYS[other]).alias("_key"))
+                facts = facts.join(keys, facts[refers[other]] == F.col("_key"), "left_semi")
+        split = members(dimension).select(F.col(DIMENSION_KEYS[dimension]).alias("_key"), F.col(by).alias("_by"))
+        mine = [m for m in measures if MEASURES[m][0] == table]
+        found = (facts.join(split, facts[refers[dimension]] == F.col("_key")).groupBy("_by")
+                 .agg(*(MEASURES[m][1]().alias(m) for m in mine)))
+        out = out.join(found, out[by].eqNullSafe(F.col("_by")), "left").drop("_by")
+    counts = {m for m in measures if m not in ("contract_value", "maintenance_cost", "downtime_hours")}
+    return out.select(by, *(F.coalesce(m, F.lit(0)).alias(m) if m in counts else F.col(m) for m in measures))

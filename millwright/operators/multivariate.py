@@ -33,6 +33,10 @@ PERCENTILE_ACCURACY = 100_000
 RIDGE = 1e-9
 
 
+#: Rows of one machine that are averaged in one task.
+STRETCH_ROWS = 10_000
+
+
 def feature_column(sensor: str) -> str:
     return sensor.replace(" ", "_")
 
@@ -74,15 +78,13 @@ def smooth(matrix: DataFrame, features: list[str], w: int) -> DataFrame:
     """Trailing means of ``w`` rows per machine in time order; rows without
     ``w - 1`` earlier rows (warm-up) are dropped. ``w = 1`` is the identity.
 
-    No machine's whole series is sorted in one task: rows are numbered
-    within (machine, UTC day), each day's offset comes from a running sum
-    over the small per-day counts, and every row then sends its values to
-    the ``w`` positions whose trailing frame holds it. A group-by on
-    (machine, position) averages each frame, so the work spreads evenly
-    however many rows one machine holds."""
+    No machine's whole series is sorted in one task: rows are numbered within
+    (machine, UTC day), and each day's offset comes from a running sum over the
+    small per-day counts. By their numbers the rows fall into stretches, each
+    averaged by itself; only the last ``w - 1`` rows of a stretch are copied,
+    to the one after it."""
     if w <= 1:
         return matrix
-    keep = [c for c in matrix.columns if c not in features and c not in ("machine_id", "timestamp")]
     day = F.to_date("timestamp")
     numbered = matrix.withColumn("_day", day).withColumn(
         "_rn", F.row_number().over(Window.partitionBy("machine_id", "_day").orderBy("timestamp")))
@@ -92,13 +94,12 @@ def smooth(matrix: DataFrame, features: list[str], w: int) -> DataFrame:
         F.lit(0)).alias("_offset"))
     indexed = (numbered.join(broadcast_if_small(offsets), ["machine_id", "_day"])
                .withColumn("_pos", F.col("_offset") + F.col("_rn")))
-    spread = indexed.select("*", F.explode(F.sequence(F.lit(0), F.lit(w - 1))).alias("_k"))
-    own = F.col("_k") == 0
-    framed = (spread.groupBy("machine_id", (F.col("_pos") + F.col("_k")).alias("_target"))
-              .agg(F.max(F.when(own, F.col("timestamp"))).alias("timestamp"),
-                   *[F.max(F.when(own, F.col(c))).alias(c) for c in keep],
-                   *[F.avg(c).alias(c) for c in features]))
-    return framed.where(F.col("timestamp").isNotNull() & (F.col("_target") >= w)).select(*matrix.columns)
+    size = max(STRETCH_ROWS, w)
+    own = F.floor(F.col("_pos") / size)
+    stretches = F.when(F.col("_pos") % size > size - w, F.array(own, own + 1)).otherwise(F.array(own))
+    frame = Window.partitionBy("machine_id", "_stretch").orderBy("_pos").rowsBetween(1 - w, 0)
+    framed = indexed.select("*", F.explode(stretches).alias("_stretch")).withColumns({c: F.avg(c).over(frame) for c in features})
+    return framed.where((F.col("_stretch") == own) & (F.col("_pos") >= w)).select(*matrix.columns)
 
 
 @dataclass

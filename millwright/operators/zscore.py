@@ -18,6 +18,7 @@ from millwright.functions.columns import bin_start, usable, window_filter
 from millwright.functions.joins import broadcast_if_small
 from millwright.functions.scoring import bearing_rul, rul_from_confidence, severity_from_confidence, \
     vibration_confidence
+from millwright.session import shared_dir
 
 BASELINE_SPAN = timedelta(hours=24)
 RECENT_SPAN = timedelta(minutes=5)
@@ -157,10 +158,11 @@ def zscores_at(tel: DataFrame, moments: DataFrame, span: timedelta = BASELINE_SP
     v = F.col("value")
     key = ["machine_id", "sensor_name", "unit"]
     day = F.floor(F.unix_seconds(F.col("ts")) / 86400).cast("bigint")
+    shared_dir(tel.sparkSession)
     scored = moments.select("machine_id", "_as_of").distinct()
     readings = (tel.where(usable(v)).join(scored.select("machine_id").distinct(), "machine_id", "left_semi")
                 .select(*key, F.col("timestamp").alias("ts"), "value").withColumn("_day", day))
-    lowest = readings.groupBy(*key).agg(F.min("value").alias("_low"))
+    lowest = readings.groupBy(*key).agg(F.min("value").alias("_low")).checkpoint()
     readings = _join_null_safe(readings, broadcast_if_small(lowest), key).withColumn("value", F.col("value") - F.col("_low")).drop("_low")
     per_day = readings.groupBy(*key, "_day").agg(F.count(F.lit(1)).alias("n"), F.sum("value").alias("s1"),
                                                  F.sum(v * v).alias("s2"))
@@ -250,12 +252,14 @@ def high_z_report(tel: DataFrame, as_of: datetime, span: timedelta = timedelta(d
     The baseline is one row per machine and sensor name, a bounded side that
     is broadcast back to the readings after a size check.
     """
+    shared_dir(tel.sparkSession)
     v = F.col("value")
     key = ["machine_id", "sensor_name"]
     base = (
         tel.where(usable(v)).groupBy(*key)
         .agg(F.avg(v).alias("mean"), F.stddev_samp(v).alias("std"))
         .where(F.col("std").isNotNull() & (F.col("std") != 0))
+        .checkpoint()  # small, and used to check its size as well as to join
     )
     z = F.abs(v - F.col("mean")) / F.col("std")
     return (

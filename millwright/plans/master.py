@@ -256,24 +256,34 @@ FROM employees GROUP BY 1
 
 
 def slice_measures(spark: SparkSession, base: str) -> DataFrame:
-    """Machine-side measures per machine type, for machines not down."""
-    return B.slice_measures(_t(spark, base, "machines"), _t(spark, base, "machine_jobs"), _t(spark, base, "tasks"),
-                            _t(spark, base, "maintenance_log"), by="machine_type",
-                            where=F.col("status") != "Down")
+    """Work and upkeep per machine type: machines that are not down, projects
+    that are not finished and active staff."""
+    names = ["projects", "machines", "employees", "tasks", "machine_jobs", "maintenance_log"]
+    return B.slice_measures(
+        _tables(spark, base, names), ["machines", "jobs", "open_jobs", "tasks", "maintenance_cost", "downtime_hours"],
+        "machines", "machine_type",
+        {"machines": F.col("status") != "Down", "projects": F.col("Actual_End").isNull(),
+         "employees": F.col("employment_status") == "Active"})
 
 
 SLICE_MEASURES_SQL = """
-WITH d AS (SELECT machine_id, machine_type FROM machines WHERE status <> 'Down'),
-j AS (SELECT machine_id, count(*) AS jobs, count(*) FILTER (WHERE status IN ('Queued', 'Running')) AS open_jobs
-      FROM machine_jobs GROUP BY 1),
-t AS (SELECT Machine_ID AS machine_id, count(*) AS tasks FROM tasks WHERE Machine_ID IS NOT NULL GROUP BY 1),
-h AS (SELECT machine_id, CAST(sum(CAST(cost_usd AS DECIMAL(18, 2))) AS DECIMAL(18, 2)) AS cost,
-             sum(downtime_hours) AS downtime FROM maintenance_log GROUP BY 1)
-SELECT d.machine_type, count(*) AS machines, coalesce(sum(j.jobs), 0) AS jobs,
-       coalesce(sum(j.open_jobs), 0) AS open_jobs, coalesce(sum(t.tasks), 0) AS tasks,
-       CAST(sum(h.cost) AS DECIMAL(18, 2)) AS maintenance_cost, sum(h.downtime) AS downtime_hours
-FROM d LEFT JOIN j ON j.machine_id = d.machine_id LEFT JOIN t ON t.machine_id = d.machine_id
-LEFT JOIN h ON h.machine_id = d.machine_id GROUP BY 1
+WITH d AS (SELECT DISTINCT machine_id, machine_type FROM machines WHERE status <> 'Down' AND machine_id IS NOT NULL),
+p AS (SELECT Project_ID FROM projects WHERE Actual_End IS NULL AND Project_ID IS NOT NULL),
+e AS (SELECT email FROM employees WHERE employment_status = 'Active' AND email IS NOT NULL),
+m AS (SELECT machine_type, count(*) AS machines FROM d GROUP BY 1),
+j AS (SELECT machine_type, count(*) AS jobs, count(*) FILTER (WHERE status IN ('Queued', 'Running')) AS open_jobs
+      FROM machine_jobs JOIN d USING (machine_id)
+      WHERE project_id IN (FROM p) AND assigned_operator IN (FROM e) GROUP BY 1),
+t AS (SELECT machine_type, count(*) AS tasks FROM tasks JOIN d ON d.machine_id = tasks.Machine_ID
+      WHERE Parent_Project_ID IN (FROM p) AND Resource_Login IN (FROM e) GROUP BY 1),
+h AS (SELECT machine_type, CAST(sum(CAST(cost_usd AS DECIMAL(18, 2))) AS DECIMAL(18, 2)) AS cost,
+             sum(downtime_hours) AS downtime
+      FROM maintenance_log JOIN d USING (machine_id) WHERE technician_email IN (FROM e) GROUP BY 1)
+SELECT m.machine_type, m.machines, coalesce(j.jobs, 0) AS jobs, coalesce(j.open_jobs, 0) AS open_jobs,
+       coalesce(t.tasks, 0) AS tasks, h.cost AS maintenance_cost, h.downtime AS downtime_hours
+FROM m LEFT JOIN j ON j.machine_type IS NOT DISTINCT FROM m.machine_type
+LEFT JOIN t ON t.machine_type IS NOT DISTINCT FROM m.machine_type
+LEFT JOIN h ON h.machine_type IS NOT DISTINCT FROM m.machine_type
 """
 
 
@@ -680,7 +690,8 @@ LEFT JOIN (SELECT j.project_id, count(*) AS alternates
 
 
 def reassignment_candidates(spark: SparkSession, base: str) -> DataFrame:
-    """Free, skilled staff for each open task, by seniority."""
+    """Free staff with the skill and machine certificate for each open task
+    that needs a worker, by seniority."""
     tasks = _t(spark, base, "tasks")
     return C.reassignment_candidates(tasks, _t(spark, base, "employees"), _t(spark, base, "employee_skills"),
-                                     P.latest_modification(tasks))
+                                     _t(spark, base, "staff_records"), P.latest_modification(tasks))

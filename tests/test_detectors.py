@@ -187,3 +187,13 @@ def test_zscores_at_many_moments_match_brute_force(spark, span):
         assert r["recent_mean"] == pytest.approx(rm, rel=1e-9)
         assert r["baseline_mean"] == pytest.approx(bm, rel=1e-9)
         assert r["baseline_std"] == pytest.approx(sd, rel=1e-7)
+
+
+def test_trailing_means_across_stretches(spark, monkeypatch):
+    monkeypatch.setattr(M, "STRETCH_ROWS", 7)
+    rows = [("M1", T0 + timedelta(minutes=17 * i), float(i * i % 23)) for i in range(60)]
+    matrix = spark.createDataFrame(rows, "machine_id string, timestamp timestamp, x double")
+    for w in (2, 5, 9):
+        got = [r["x"] for r in M.smooth(matrix, ["x"], w).orderBy("timestamp").collect()]
+        want = [sum(r[2] for r in rows[i - w + 1 : i + 1]) / w for i in range(w - 1, len(rows))]
+        assert got == pytest.approx(want)
