@@ -70,7 +70,8 @@ class WordEncoder(dict):
         return [token.id for token in self._model.tokenize(mapped)]
 
     def __missing__(self, word: str) -> bytes:
-        if word[-1] in ".," and word[-2:-1].isalnum():  # a token of its own there
+        # A token of its own there; a dotted capital I ends in a mark once in lower case.
+        if word[-1] in ".," and word[-2:-1].isalnum() and word[-2] != "\u0130":
             return self[word[:-1]] + self[word[-1]]
         latin = self._direct and word.isalpha() and max(word) < "\u0250" and "\u0130" not in word
         ids = self._pieces(word) if latin else self._tokenizer.encode(word, add_special_tokens=False).ids
