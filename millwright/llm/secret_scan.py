@@ -23,6 +23,8 @@ PATTERNS = {
 }
 MIN_ASSIGNED = 6
 WINDOW = 20
+#: Windows that start in one piece of a long candidate.
+PIECE = 64
 #: Character classes of candidates, most special first: bits per character
 #: from which a window of WINDOW characters counts as random.
 CLASSES = (("^[0-9]+$", 99.0), ("^[0-9A-Fa-f-]+$", 3.4), ("^[0-9a-z_-]+$|^[0-9A-Z_-]+$", 3.85), ("", 3.95))
@@ -30,7 +32,7 @@ CLASSES = (("^[0-9]+$", 99.0), ("^[0-9A-Fa-f-]+$", 3.4), ("^[0-9a-z_-]+$|^[0-9A-
 #: of digits, published example keys, and paths or slugs made of words.
 ALLOWED = (
     r"^[0-9A-Fa-f]{8}(-[0-9A-Fa-f]{4}){3}-[0-9A-Fa-f]{12}$|(?i:example|abcdefgh|12345678|placeholder)"
-    r"|^/?([A-Za-z]+[/_-])+[A-Za-z]*[0-9]{0,4}$"
+    r"|^/?(?:[A-Za-z]++[/_-])++[A-Za-z]*+[0-9]{0,4}$"
 )
 
 _SPAN = "struct<start:int,kind:int,end:int>"
@@ -43,8 +45,20 @@ def _bits(n: Column) -> Column:
 
 def peak_entropy(candidate: Column, window: int = WINDOW) -> Column:
     """The highest Shannon entropy, in bits per character, of any ``window``
-    consecutive characters of a string of at least that length."""
-    chars = F.split(candidate, "")
+    consecutive characters of a string of at least that length.
+
+    Long strings are cut into pieces that overlap by a window less one
+    character, so the work grows with the length and not with its square.
+    """
+    cut = f"(.{{1,{PIECE}}})(?=(.{{0,{window - 1}}}))"
+    heads, tails = (F.regexp_extract_all(candidate, F.lit(cut), F.lit(group)) for group in (1, 2))
+    pieces = F.filter(F.zip_with(heads, tails, lambda head, tail: F.concat(head, tail)), lambda piece: F.length(piece) >= window)
+    least = F.transform(F.transform(pieces, lambda piece: F.split(piece, "")), lambda chars: _least_sum(chars, window))
+    return F.log2(F.lit(float(window))) - F.array_min(least) / window
+
+
+def _least_sum(chars: Column, window: int) -> Column:
+    """The least sum of n log2 n over the character counts of any window."""
     count = lambda part, c: F.size(F.filter(part, lambda x: x == c)).cast("double")
     first = F.slice(chars, 1, window)
     whole = F.aggregate(F.array_distinct(first), F.lit(0.0), lambda s, c: s + _bits(count(first, c)))
@@ -57,10 +71,9 @@ def peak_entropy(candidate: Column, window: int = WINDOW) -> Column:
             state["sum"] + _bits(gone) - _bits(gone + 1) + _bits(new + 1) - _bits(new))
         return F.struct(now.alias("sum"), F.least(state["least"], now).alias("least"))
 
-    steps = F.when(F.length(candidate) > window, F.sequence(F.lit(1), F.length(candidate) - window)).otherwise(
+    steps = F.when(F.size(chars) > window, F.sequence(F.lit(1), F.size(chars) - window)).otherwise(
         F.array().cast("array<int>"))
-    least = F.aggregate(steps, F.struct(whole.alias("sum"), whole.alias("least")), slide, lambda s: s["least"])
-    return F.log2(F.lit(float(window))) - least / window
+    return F.aggregate(steps, F.struct(whole.alias("sum"), whole.alias("least")), slide, lambda s: s["least"])
 
 
 def looks_random(candidate: Column) -> Column:

@@ -28,7 +28,7 @@ def _prose(seed: int, words: int) -> str:
 BASE = _prose(1, 300)
 TEXTS = [
     BASE, BASE, BASE.replace(BASE.split()[150], "changed", 1), _prose(2, 300), _prose(3, 40) + " " + BASE[:700] + _prose(4, 40),
-    None, "", None, "word", "two words", "é" * 500, "nd, " * 400, _prose(5, 12_000), "\x01 . , ..", "word",
+    None, "", None, "word", "two words", "é" * 500, "nd, " * 400, _prose(5, 12_000), "\x01 . , ..", "word", "\u0130, \u0130. A\u0301.",
 ]
 ROWS = [(i, t, f"s{i % 3}" if i % 5 else None, "x", 7) for i, t in enumerate(TEXTS)] + [(None, "no key", "", "x", 7), (3, TEXTS[3], "s0", "x", 7)]
 
@@ -75,11 +75,18 @@ def test_peak_entropy_equals_a_plain_count(spark):
         parts = [Counter(text[i : i + size]) for i in range(len(text) - size + 1)]
         return max(-sum(n / size * np.log2(n / size) for n in p.values()) for p in parts)
 
-    texts = ["a" * 25, "abababababababababababab", "q7Zt2LmX9vKc4RbW8nYp3HsDaaaaaaaaaaaaaaaaaaaaa", "0123456789abcdefghij"]
+    texts = ["a" * 25, "abababababababababababab", "q7Zt2LmX9vKc4RbW8nYp3HsDaaaaaaaaaaaaaaaaaaaaa", "0123456789abcdefghij", _prose(9, 60).replace(" ", "-")]
     rows = spark.createDataFrame([(t,) for t in texts], "t string").select("t", secret_scan.peak_entropy(F.col("t")).alias("h")).collect()
     assert all(abs(r["h"] - plain(r["t"])) < 1e-9 for r in rows)
 
 
+def test_very_long_candidates(spark):
+    pick = random.Random(8)
+    blob = "".join(pick.choices("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789", k=300_000))
+    rows = spark.createDataFrame([("a-" * 50_000 + "1",), (blob,)], "text string")
+    assert [r["n"] for r in secret_scan.find_secrets(rows).select(F.size("secrets").alias("n")).collect()] == [0, 1]
+
+
 def test_benchmark_phrases_equal_brute_force(spark, docs, empty):
     word = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
     items = [("a", " ".join(BASE.split()[20:50])), ("b", "two words"), ("c", None), ("d", " ".join(BASE.split()[30:44])), ("e", "...")]
