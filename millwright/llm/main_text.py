@@ -41,6 +41,8 @@ FURNITURE_NAMES = frozenset(
 ARTICLE = frozenset(("article", "main"))
 #: Pages on which a text outside an article must be the same to be furniture.
 MIN_PAGES = 3
+#: Slots of a wrapper; a host's wrapper must not grow with its pages.
+MAX_SLOTS = 2048
 _HOST = r"^[A-Za-z][A-Za-z0-9+.-]*://(?:[^/?#@]*@)?([^/?#:]*)"
 
 
@@ -97,8 +99,9 @@ def _in_article(path: str) -> bool:
 
 def page_wrapper(page: str) -> list[dict]:
     """A page as a wrapper of its own: a slot for each text, repeats joined."""
-    return _folded([{"path": path, "many": False, "maybe": False, "pages": 1, "chars": len(text), "text": crc32(text.strip().encode())}
-                    for path, text in slots(page)])
+    return _bounded(_folded([
+        {"path": path, "many": False, "maybe": False, "pages": 1, "chars": len(text), "text": crc32(text.strip().encode())}
+        for path, text in slots(page)]))
 
 
 def _joined(a: dict, b: dict, pages: int, many: bool) -> dict:
@@ -131,7 +134,31 @@ def aligned(a: list[dict], b: list[dict]) -> list[dict]:
             out += [_joined(x, y, x["pages"] + y["pages"], x["many"] or y["many"]) for x, y in zip(a[i:j], b[k:m], strict=True)]
         else:
             out += [s | {"maybe": True} for s in (*a[i:j], *b[k:m])]
-    return _folded(out)
+    return _bounded(_folded(out))
+
+
+def _bounded(wrapper: list[dict]) -> list[dict]:
+    """Bring a wrapper of more than ``MAX_SLOTS`` slots below that number.
+
+    Furniture known by its name needs no slot and articles need one. The text
+    of slots that the fewest pages have, such as elements with names of their
+    own on every page, is counted to the element around them.
+    """
+    while len(wrapper) > MAX_SLOTS:
+        few = sorted(s["pages"] for s in wrapper)[len(wrapper) // 2]
+        out: dict[int | str, dict] = {}
+        for place, slot in enumerate(wrapper):
+            path = slot["path"]
+            if _furniture(path):
+                continue
+            if not _in_article(path) and slot["pages"] > few:
+                out[place] = slot
+                continue
+            path = "article" if _in_article(path) else path.rpartition("/")[0]
+            slot = slot | {"path": path, "maybe": True, "text": None}
+            out[path] = _joined(out[path], slot, max(out[path]["pages"], slot["pages"]), True) if path in out else slot
+        wrapper = list(out.values())
+    return wrapper
 
 
 def rules(wrapper: list[dict]) -> dict:

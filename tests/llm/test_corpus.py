@@ -199,6 +199,21 @@ def test_main_text(spark):
     assert found == Counter([f"One & two {i} three {i}" for i in range(4)] + ["T x", "", ""])
 
 
+def test_wrappers_stay_small_on_long_and_ever_changing_pages():
+    pick = random.Random(4)
+    name = lambda: "".join(pick.choices("ghijklmnop", k=9))
+    row = "".join(f"<td class={c}>{{0}}</td>" for c in ("name", "price", "size", "date", "code"))
+    table = "<table>" + "".join(f"<tr>{row.format(i)}" for i in range(20_000)) + "</table>"
+    assert len(main_text.aligned(main_text.page_wrapper(table), main_text.page_wrapper(table + "<p>end"))) <= main_text.MAX_SLOTS
+    whole = []
+    for i in range(60):
+        parts = "".join(f"<p id={name()}>Line {i} {name()}</p><br>" for _ in range(100))
+        whole = main_text.aligned(whole, main_text.page_wrapper(f"<div id=top>Same here</div><div id=text>{parts}</div>"))
+    assert len(whole) <= main_text.MAX_SLOTS
+    rule = main_text.rules(whole)
+    assert main_text.main_text("<div id=top>Same here</div><div id=text><p id=new>New line</p></div>", rule) == "New line"
+
+
 def test_toxicity_on_held_out_rows(spark):
     pick = random.Random(3)
     texts = [(i, _prose(i + 50, 60) + (" " + " ".join(pick.choices(["zorg", "blarg", "fnord"], k=3)) if i % 4 == 0 else "")) for i in range(400)]
