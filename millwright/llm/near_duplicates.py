@@ -139,6 +139,8 @@ def near_duplicate_classes(df: DataFrame, key: str = "doc_id", text: str = "text
     more, or of equal texts, joins them. Equal texts take part as one. In a
     band, each text is compared with the two leaders of those that share it,
     not with all of them, so a group of n near copies costs 2n comparisons.
+    The price is that a few links may be missed among many texts that are all
+    alike to just below the limit.
     Texts without words, empty and null ones included, are alike only if
     equal. Every row gets its own result, repeated rows and null keys too.
     """
