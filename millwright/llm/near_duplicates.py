@@ -24,7 +24,7 @@ from millwright.llm.textscan import blocks, mix, runs, words
 WORDS = 5
 SIMILARITY = 0.8
 #: Pairs at a similarity of 0.8 share a band with a probability of 0.9999.
-BANDS, ROWS = 24, 5
+BANDS, ROWS = 32, 6
 _STEP = np.uint64(0xD1B54A32D192ED03)
 _EMPTY = np.uint64(0xFFFFFFFFFFFFFFFF)
 
@@ -130,17 +130,57 @@ def text_digest(text: str):
     return F.unhex(F.md5(F.encode(F.coalesce(text, F.lit("")), "UTF-8")))
 
 
+def _pairs(met: DataFrame) -> DataFrame:
+    """Each pair of a ``node`` and another ``leader`` once."""
+    return met.filter("node != leader").select(F.least("node", "leader").alias("a"), F.greatest("node", "leader").alias("b")).distinct()
+
+
+def _links(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """The pairs that are alike, by their texts' regions."""
+    a = sets.select(F.col("node").alias("a"), F.col("regions").alias("of_a"))
+    b = sets.select(F.col("node").alias("b"), F.col("regions").alias("of_b"))
+    return pairs.join(a, "a").join(b, "b").select("a", "b", "of_a", "of_b").mapInArrow(_alike, "a long, b long")
+
+
+def _join_rest(rest: DataFrame, compared: DataFrame, sets: DataFrame, joined: DataFrame) -> DataFrame:
+    """The components once the texts in ``rest``, which have not led their
+    band yet, are compared with all texts of other components there.
+
+    A text that has led a band is done with it. The number of leaders grows
+    fourfold with each round, so few rounds are needed however many texts
+    share a band.
+    """
+    groups = 1
+    while True:
+        found = rest.join(joined, "node", "left").select("band", "node", F.coalesce("component", "node").alias("component")).checkpoint()
+        split = found.groupBy("band").agg(F.min("component").alias("least"), F.max("component").alias("most"))
+        rest = found.join(split.filter("least < most").select("band").checkpoint(), "band").checkpoint()
+        if rest.isEmpty():
+            return joined
+        groups *= 4
+        one = F.struct("node", "component")
+        leaders = rest.groupBy("band", F.pmod(F.xxhash64("node"), F.lit(groups)).alias("group")).agg(F.min(one).alias("low"), F.max(one).alias("high"))
+        leaders = leaders.select("band", F.explode(F.array_distinct(F.array("low", "high"))).alias("leader")).checkpoint()
+        met = rest.join(leaders, "band").filter("component != leader.component").select("node", F.col("leader.node").alias("leader"))
+        pairs = _pairs(met).join(compared, ["a", "b"], "left_anti").checkpoint()
+        compared = compared.unionByName(pairs)
+        known = joined.select(F.col("node").alias("a"), F.col("component").alias("b"))
+        joined = connected_components(known.unionByName(_links(pairs, sets)), "a", "b")
+        led = leaders.select("band", F.col("leader.node").alias("node"))
+        rest = rest.select("band", "node").join(led, ["band", "node"], "left_anti")
+
+
 def near_duplicate_classes(df: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """The class of every document: ``key``, ``digest`` of its text,
     ``class_id`` (the smallest key of the class) and ``stays``, true for one
     row of each class.
 
     Documents are of one class if a chain of links at a similarity of 0.8 or
-    more, or of equal texts, joins them. Equal texts take part as one. In a
-    band, each text is compared with the two leaders of those that share it,
-    not with all of them, so a group of n near copies costs 2n comparisons.
-    The price is that a few links may be missed among many texts that are all
-    alike to just below the limit.
+    more, or of equal texts, joins them. Equal texts take part as one. The
+    texts that share a band are first compared with two leaders, so a group of
+    n near copies costs 2n comparisons. Where texts are then still of several
+    classes, more leaders follow in rounds, until every two texts of a band are
+    of one class or compared.
     Texts without words, empty and null ones included, are alike only if
     equal. Every row gets its own result, repeated rows and null keys too.
     """
@@ -151,19 +191,14 @@ def near_duplicate_classes(df: DataFrame, key: str = "doc_id", text: str = "text
     texts = rows.groupBy("digest").agg(F.min("row").alias("node")).checkpoint()
     nodes = rows.join(texts.select("node"), rows["row"] == F.col("node"), "left_semi")
     cells = nodes.select(F.col("row").alias("node"), F.explode("bands").alias("band"))
-    leaders = cells.groupBy("band").agg(F.min("node").alias("low"), F.max("node").alias("high")).filter("low < high")
-    pairs = (
-        cells.join(leaders, "band").select("node", F.explode(F.array("low", "high")).alias("leader"))
-        .filter("node != leader").select(F.least("node", "leader").alias("a"), F.greatest("node", "leader").alias("b"))
-        .distinct().checkpoint()
-    )
+    ends = cells.groupBy("band").agg(F.min("node").alias("low"), F.max("node").alias("high"), F.count("*").alias("n")).filter("n > 1").checkpoint()
+    pairs = _pairs(cells.join(ends, "band").select("node", F.explode(F.array("low", "high")).alias("leader"))).checkpoint()
     wanted = texts.join(pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct(), "node")
     held = docs.withColumn("digest", text_digest("text")).join(wanted, "digest").select("node", "text")
     sets = held.dropDuplicates(["node"]).mapInArrow(_sets, "node long, regions binary").checkpoint()
-    a = sets.select(F.col("node").alias("a"), F.col("regions").alias("of_a"))
-    b = sets.select(F.col("node").alias("b"), F.col("regions").alias("of_b"))
-    links = pairs.join(a, "a").join(b, "b").select("a", "b", "of_a", "of_b").mapInArrow(_alike, "a long, b long")
-    joined = connected_components(links, "a", "b")
+    joined = connected_components(_links(pairs, sets), "a", "b")
+    rest = cells.join(ends.filter("n > 3"), "band").filter("node != low and node != high").select("band", "node")
+    joined = _join_rest(rest, pairs, sets, joined)
     member = (
         rows.select("row", "id", "digest").join(texts, "digest").join(joined, "node", "left")
         .select("row", "id", "digest", F.coalesce("component", "node").alias("component"))

@@ -121,6 +121,18 @@ def test_near_duplicates(docs, empty):
     assert near_duplicates.near_duplicate_classes(empty).count() == 0
 
 
+def test_near_duplicates_within_a_template(spark):
+    # Made-up texts: all share a template, and only those with ids 2n and 2n + 1 are near copies.
+    rows = []
+    for i in range(150):
+        own = _prose(1000 + i, 20).split()
+        rows += [(2 * i, " ".join([_prose(7, 120), *own])), (2 * i + 1, " ".join([_prose(7, 120), *own[:7], _prose(3000 + i, 13)]))]
+    pick = random.Random(6)
+    pick.shuffle(rows)
+    found = near_duplicates.near_duplicate_classes(spark.createDataFrame(rows, "doc_id long, text string").repartition(3)).collect()
+    assert {r["doc_id"]: r["class_id"] for r in found} == {i: i // 2 * 2 for i in range(300)}
+
+
 @pytest.mark.parametrize("length", [40, 400])
 def test_repeats_equal_brute_force(docs, empty, length):
     texts = [(key, (text or "").encode()) for key, text, *_ in ROWS]
