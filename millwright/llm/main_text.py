@@ -39,6 +39,8 @@ FURNITURE_NAMES = frozenset(
     "header menu modal nav navbar navigation newsletter notice popup promo related share sharing sidebar social sponsor "
     "sponsored subscribe toolbar widget".split())
 ARTICLE = frozenset(("article", "main"))
+#: Elements that can surround a whole page, whatever they are named.
+AROUND = frozenset("html body div section form fieldset article main table tbody tr td center".split())
 #: Pages on which a text outside an article must be the same to be furniture.
 MIN_PAGES = 3
 #: Slots of a wrapper; a host's wrapper must not grow with its pages.
@@ -81,11 +83,32 @@ def slots(page: str) -> list[tuple[str, str]]:
             continue
         if bare and (bare[-1] == "p" or bare[-1] == name and name in ("li", "dt", "dd", "tr", "td", "th", "option")):
             path.pop()
-        names = " ".join(a or b or c for a, b, c in _NAMED.findall(token[4] or ""))
+        names = "" if name in ("html", "body") else " ".join(a or b or c for a, b, c in _NAMED.findall(token[4] or ""))
         path.append(".".join((name, *re.findall(r"[a-z]+", names.lower()))))
     if at < len(page):
         text(page[at:])
-    return [(where, html.unescape("".join(parts))) for where, parts in found if parts and not "".join(parts).isspace()]
+    return _unwrapped([(where, html.unescape("".join(parts))) for where, parts in found if parts and not "".join(parts).isspace()])
+
+
+def _unwrapped(found: list[tuple[str, str]]) -> list[tuple[str, str]]:
+    """Take an element around most of a page for one without a name if its name
+    says furniture and next to nothing else would be left of the page."""
+    total = sum(len(text) for _, text in found)
+    while 20 * sum(len(text) for path, text in found if not _furniture(path)) < total:
+        held: Counter[str] = Counter()
+        for path, text in found:
+            parts = path.split("/")
+            first = next((i for i, part in enumerate(parts) if _furniture(part)), None)
+            if first is not None:
+                held["/".join(parts[: first + 1])] += len(text)
+        around, chars = held.most_common(1)[0]
+        before, _, last = around.rpartition("/")
+        if 2 * chars < total or last.partition(".")[0] not in AROUND:
+            break
+        name = last.partition(".")[0]
+        plain = f"{before}/" * bool(before) + (name if name in ARTICLE else "div")
+        found = [(plain + path[len(around) :] if (path + "/").startswith(around + "/") else path, text) for path, text in found]
+    return found
 
 
 def _furniture(path: str) -> bool:

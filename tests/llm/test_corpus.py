@@ -211,6 +211,15 @@ def test_main_text(spark):
     assert found == Counter([f"One & two {i} three {i}" for i in range(4)] + ["T x", "", ""])
 
 
+@pytest.mark.parametrize("page", [
+    "<body class='has-sidebar'>{}</body>", "<body><div id='page' class='no-comments'>{}</div></body>", "<a>Skip</a><form>{}</form>"])
+def test_names_around_a_whole_page_are_no_furniture(page):
+    inner = "<nav>Menu</nav><article><p>" + "The article. " * 20 + "</p></article><div class=comments><p>No</p></div>"
+    found = main_text.main_text(page.format(inner), {"under": None, "drop": []})
+    assert found == " ".join(["The article."] * 20)
+    assert main_text.main_text("<nav>Menu</nav><footer>Imprint</footer>", {"under": None, "drop": []}) == ""
+
+
 def test_wrappers_stay_small_on_long_and_ever_changing_pages():
     pick = random.Random(4)
     name = lambda: "".join(pick.choices("ghijklmnop", k=9))
