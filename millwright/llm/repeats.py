@@ -1,9 +1,9 @@
-"""Repeated passages across a corpus, by prefix doubling on sampled positions.
+"""Repeated passages across a corpus, by fingerprints at sampled positions.
 
 A passage of ``length`` bytes is repeated if it starts anywhere else too.
-Classic prefix doubling ranks every position of the corpus by ever longer
-prefixes. Here a rank is a fingerprint, so ranks of different tasks agree
-without a global sort, and two properties keep most positions out of it:
+This is not prefix doubling, which ranks every position of the corpus by ever
+longer prefixes. Here a rank is a fingerprint, so ranks of different tasks
+agree without a global sort, and two properties keep most positions out of it:
 
 * The first round ranks shorter prefixes, of ``start`` bytes, at sampled
   positions only: in each stretch of ``length`` bytes the one with the least
