@@ -9,7 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millwright.llm import (
-    decontamination, main_text, near_duplicates, neighbours, packing, personal_data, repeats, secret_scan, sharding, toxicity,
+    decontamination, main_text, near_duplicates, neighbours, packing, periodic_runs, personal_data, repeats, secret_scan, sharding,
+    simhash, token_alignment, toxicity,
 )
 from millwright.session import new_run_dir, shared_dir
 
@@ -138,3 +139,39 @@ def extract_articles(spark: SparkSession, folder: str) -> DataFrame:
     """The main text of every web page and its length."""
     pages = main_text.extract_main_text(_table(spark, folder, "pages"))
     return pages.select("page_id", "url", F.col("main_text").alias("text"), F.length("main_text").cast("long").alias("n_chars"))
+
+
+def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The fingerprint of every document and the group of documents that
+    chains of similar fingerprints join, named by its smallest ``doc_id``."""
+    return simhash.similar_groups(_table(spark, folder, "documents"))
+
+
+def loops_in(docs: DataFrame) -> DataFrame:
+    """Loops in ``docs`` (``doc_id``, ``text``): their number, the one with the
+    most periods, a digest of all, and one of the text without repetitions."""
+    found = periodic_runs.find_runs(docs)
+    # Cross products compare length / period exactly; among equals the first stays.
+    better = lambda a, b: b["length"] * a["period"] > a["length"] * b["period"]
+    most = F.aggregate("runs", F.get("runs", F.lit(0)), lambda a, b: F.when(better(a, b), b).otherwise(a))
+    line = lambda run: F.concat(F.concat_ws(",", *(run[name].cast("string") for name in ("start", "length", "period"))), F.lit("\n"))
+    found = found.select("row.doc_id", "runs", "collapsed", most.alias("most"))
+    return found.select(
+        "doc_id", F.size("runs").cast("long").alias("n_runs"), "most.start", "most.length", "most.period",
+        F.floor(1000 * F.col("most.length") / F.col("most.period")).alias("exponent_milli"),
+        F.sha2(F.array_join(F.transform("runs", line), ""), 256).alias("runs_sha256"), F.sha2("collapsed", 256).alias("collapsed_sha256"))
+
+
+def align_tokenizers(spark: SparkSession, folder: str) -> DataFrame:
+    """How a byte-level and a piece vocabulary cut every document: tokens,
+    groups in which both agree, and how common the linked ids are in the whole
+    corpus. The vocabularies lie in the folder that TOKENIZER_DIR names."""
+    names = (os.path.join(os.environ["TOKENIZER_DIR"], name) for name in ("byte_bpe_50k.json", "piece_bpe_32k.model"))
+    aligned = token_alignment.align(_table(spark, folder, "documents"), *names)
+    digest = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256))
+    path = new_run_dir(spark, "token_alignment")
+    aligned.select("row.doc_id", "n_a", "n_b", "n_groups", digest.alias("groups_sha256"), "pairs", "counts").write.parquet(path)
+    stored = spark.read.parquet(path)
+    scored = token_alignment.score_links(
+        stored, token_alignment.pair_counts(stored).checkpoint(), ["doc_id", "n_a", "n_b", "n_groups", "groups_sha256"])
+    return scored.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")

@@ -23,6 +23,8 @@ _codes = np.arange(256)
 LOWER = np.where((_codes >= 65) & (_codes <= 90), _codes + 32, _codes).astype(np.uint8)
 #: Bytes of words once in lower case: digits, a-z and all of non-ASCII text.
 WORD = ((_codes >= 48) & (_codes <= 57)) | ((_codes >= 97) & (_codes <= 122)) | (_codes >= 128)
+#: White space of ASCII, which parts the words of running text.
+SPACE = (_codes == 32) | ((_codes >= 9) & (_codes <= 13))
 
 
 def mix(x: np.ndarray) -> np.ndarray:
@@ -85,20 +87,27 @@ def blocks(texts: pa.Array, block_bytes: int = BLOCK_BYTES) -> Iterator[tuple[in
     pa.default_memory_pool().release_unused()  # the worker lives on
 
 
-def words(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The words of a block: fingerprints, and each document's first word
-    (one more than documents). A word never runs on into the next document."""
-    low = LOWER[data]
-    inside = WORD[low]
+def stretches(inside: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The maximal stretches of a block's bytes that are ``inside``: starts,
+    ends, and each document's first one (one more than documents). None runs
+    on into the next document."""
     opens, closes = inside.copy(), inside.copy()
     opens[1:] &= ~inside[:-1]
     closes[:-1] &= ~inside[1:]
     edges = offsets[1:-1]
-    edges = edges[(edges > 0) & (edges < len(data))]
+    edges = edges[(edges > 0) & (edges < len(inside))]
     opens[edges] = inside[edges]
     closes[edges - 1] = inside[edges - 1]
-    starts, ends = np.flatnonzero(opens), np.flatnonzero(closes) + 1
-    return Fingerprints(low).of(starts, ends), np.searchsorted(starts, offsets), starts
+    starts = np.flatnonzero(opens)
+    return starts, np.flatnonzero(closes) + 1, np.searchsorted(starts, offsets)
+
+
+def words(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The words of a block: fingerprints, and each document's first word
+    (one more than documents). A word never runs on into the next document."""
+    low = LOWER[data]
+    starts, ends, firsts = stretches(WORD[low], offsets)
+    return Fingerprints(low).of(starts, ends), firsts, starts
 
 
 def runs(fingerprints: np.ndarray, firsts: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
