@@ -1,13 +1,18 @@
 """Restartable ingest of the raw message stream into typed tables.
 
-Each micro-batch is parsed once; messages whose body is not a JSON object
-with a parseable timestamp go to a quarantine table with their raw body.
-Redeliveries are dropped twice over: inside the batch the first copy by
-(enqueued_at, shard, seq) wins, and across batches a table of all accepted ids
-is consulted. It is partitioned by a hash of the id and only the partitions
-that the batch touches are read, so a message is ingested once however late
-its redelivery comes. Every output folder is keyed by
-batch id, which makes a replayed batch idempotent.
+A message may be delivered again at any time. Which copy counts is settled in
+keyed state: for every message id, the state store keeps the first accepted
+copy by (enqueued_at, shard, seq) and the number of copies. The store lies on
+the executors' disks (RocksDB) and a batch touches only the ids that it
+delivers, so no batch reads the history of ids. A message whose body is not a
+JSON object with a parseable timestamp never competes with good copies; it goes
+to a quarantine table with its raw body.
+
+Each batch appends the messages that it touched to a folder of its own, which
+makes a replayed batch idempotent. Where a message has more than one copy, the
+batch also notes its id, and readers leave out what older batches wrote for it.
+These notes are as few as the redeliveries. The result is therefore the same
+whatever order and whatever batches the copies come in.
 """
 
 from __future__ import annotations
@@ -16,70 +21,68 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millwright import schemas
-from millwright.session import exists
+from millwright.functions.joins import broadcast_if_small
 from millwright.sources.messages import CLOCK_TOPIC, TELEMETRY_TOPIC, clock_fields, is_object, parse_body, \
     telemetry_fields
-from millwright.streaming.runner import batch_path, read_stream, run_batches
+from millwright.streaming.runner import batch_path, keyed_state, read_stream, run_batches
 
 ALL_FIELDS = list(dict.fromkeys(schemas.TELEMETRY_EVENT_COLUMNS + schemas.CLOCK_EVENT_COLUMNS))
-ID_BUCKETS = 32
-SEEN_IDS = "message_id BIGINT, batch_id BIGINT, id_bucket INT"
+META = ["message_id", "shard", "seq", "enqueued_at"]
 
 
-def _paths(out: str) -> dict[str, str]:
-    return {k: f"{out}/{k}" for k in ("telemetry", "clock", "quarantine", "ids")}
+def first_copies(raw: DataFrame) -> DataFrame:
+    """The first accepted copy of every message as ``first`` with its number
+    of ``copies``. Bad copies come as groups of their own, with their ``body``."""
+    parsed = raw.withColumn("_j", parse_body(F.col("body"), ALL_FIELDS))
+    known = F.col("topic").isin(TELEMETRY_TOPIC, CLOCK_TOPIC)
+    ok = is_object(F.col("body")) & F.try_to_timestamp("_j.timestamp").isNotNull() & known
+    copy = F.struct("topic", "shard", "seq", "enqueued_at", F.when(~F.col("_ok"), F.col("body")).alias("body"),
+                    F.when(F.col("_ok"), F.col("_j")).alias("_j"))
+    return (parsed.withColumn("_ok", F.coalesce(ok, F.lit(False)))
+            .groupBy("message_id", F.when(~F.col("_ok"), F.struct("shard", "seq")).alias("bad"))
+            .agg(F.min_by(copy, F.struct("enqueued_at", "shard", "seq")).alias("first"), F.count(F.lit(1)).alias("copies")))
 
 
-def ingest_batch(spark: SparkSession, batch: DataFrame, batch_id: int, out: str) -> None:
-    """Route one micro-batch of raw messages (see the module text)."""
-    p = _paths(out)
-    # Parsed once and kept in executor memory for the three writes of this batch.
-    parsed = batch.select("message_id", "topic", "shard", "seq", "enqueued_at", "body",
-                          parse_body(F.col("body"), ALL_FIELDS).alias("_j")).persist()
-    ts = F.try_to_timestamp(F.col("_j.timestamp"))
-    known = F.col("topic").isin(TELEMETRY_TOPIC, CLOCK_TOPIC)
-    ok = is_object(F.col("body")) & ts.isNotNull() & known
-    parsed.where(~ok).select("message_id", "topic", "shard", "seq", "enqueued_at", "body") \
-        .write.mode("overwrite").parquet(batch_path(p["quarantine"], batch_id))
-
-    order = F.struct("enqueued_at", "shard", "seq")
-    firsts = (parsed.where(ok).groupBy("message_id")
-              .agg(F.min_by(F.struct("topic", "shard", "seq", "enqueued_at", "_j"), order).alias("_m"))
-              .select("message_id", "_m.*"))
-    bucket = F.pmod(F.xxhash64("message_id"), F.lit(ID_BUCKETS)).cast("int")
-    if exists(p["ids"]):
-        # With a declared schema, a table that is still without rows can be read too.
-        touched = [r[0] for r in firsts.select(bucket).distinct().collect()]
-        seen = (spark.read.schema(SEEN_IDS).parquet(p["ids"])
-                .where((F.col("batch_id") < batch_id) & F.col("id_bucket").isin(touched)))
-        firsts = firsts.join(seen.select("message_id"), "message_id", "left_anti")
-    firsts = firsts.persist()
-    firsts.select("message_id", bucket.alias("id_bucket")).repartition(ID_BUCKETS, "id_bucket") \
-        .write.mode("overwrite").partitionBy("id_bucket").parquet(batch_path(p["ids"], batch_id))
-    meta = ["message_id", "shard", "seq", "enqueued_at"]
-    firsts.where(F.col("topic") == TELEMETRY_TOPIC).select(*meta, *telemetry_fields()) \
-        .write.mode("overwrite").parquet(batch_path(p["telemetry"], batch_id))
-    firsts.where(F.col("topic") == CLOCK_TOPIC).select(*meta, *clock_fields()) \
-        .write.mode("overwrite").parquet(batch_path(p["clock"], batch_id))
+def ingest_batch(firsts: DataFrame, batch_id: int, out: str) -> None:
+    """Write what one micro-batch changed (see the module text)."""
+    # Kept for the four writes of this batch, as one column: Spark fails to plan
+    # a query of a cached streaming aggregate that leaves out its grouping keys.
+    firsts = firsts.select(F.struct("message_id", "first.*", "bad", "copies").alias("row")).persist()
+    rows = firsts.select("row.*")
+    good = rows.where(F.col("bad").isNull())
+    for name, found in {
+        "quarantine": rows.where(F.col("bad").isNotNull()).select("message_id", "topic", "shard", "seq", "enqueued_at", "body"),
+        "telemetry": good.where(F.col("topic") == TELEMETRY_TOPIC).select(*META, *telemetry_fields()),
+        "clock": good.where(F.col("topic") == CLOCK_TOPIC).select(*META, *clock_fields()),
+        "redelivered": good.where("copies > 1").select("message_id"),
+    }.items():
+        found.write.mode("overwrite").parquet(batch_path(f"{out}/{name}", batch_id))
     firsts.unpersist()
-    parsed.unpersist()
 
 
 def stream_ingest(spark: SparkSession, source: str, out: str, max_files: int | None = None) -> None:
     """Run the ingest over everything available at ``source``; rerunning with
     the same ``out`` continues from its checkpoint."""
-    stream = read_stream(spark, source, schemas.STREAM_MESSAGES, max_files)
-    run_batches(stream, lambda df, bid: ingest_batch(spark, df, bid, out), f"{out}/_checkpoint")
+    stream = first_copies(read_stream(spark, source, schemas.STREAM_MESSAGES, max_files))
+    with keyed_state(spark):
+        run_batches(stream, lambda df, bid: ingest_batch(df, bid, out), f"{out}/_checkpoint", output_mode="update")
+
+
+def ingested_table(spark: SparkSession, out: str, name: str) -> DataFrame:
+    """The typed ``telemetry`` or ``clock`` table as it stands: one row for
+    each accepted message."""
+    newest = spark.read.parquet(f"{out}/redelivered").groupBy("message_id").agg(F.max("batch_id").alias("_newest"))
+    rows = spark.read.parquet(f"{out}/{name}").join(broadcast_if_small(newest), "message_id", "left")
+    return rows.where(F.col("_newest").isNull() | (F.col("batch_id") >= F.col("_newest"))).drop("_newest", "batch_id")
 
 
 def ingested(spark: SparkSession, out: str) -> DataFrame:
     """One row per accepted message: target table, message id, event time,
     machine or employee, and the reading value for telemetry."""
-    p = _paths(out)
-    tel = spark.read.parquet(p["telemetry"]).select(
+    tel = ingested_table(spark, out, "telemetry").select(
         "message_id", F.lit("telemetry").alias("target"), F.col("timestamp").alias("event_time"),
         F.col("machine_id").alias("machine_or_employee"), "value")
-    clock = spark.read.parquet(p["clock"]).select(
+    clock = ingested_table(spark, out, "clock").select(
         "message_id", F.lit("clock").alias("target"), F.col("timestamp").alias("event_time"),
         F.col("employee_id").alias("machine_or_employee"), F.lit(None).cast("double").alias("value"))
     return tel.unionByName(clock)

@@ -9,7 +9,8 @@ resolve the latest version of each row from the batch ids.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -41,6 +42,28 @@ def run_batches(stream: DataFrame, handler: Callable[[DataFrame, int], None], ch
     query.awaitTermination()
 
 
+_STATE = "spark.sql.streaming.stateStore"
+KEYED_STATE = {
+    f"{_STATE}.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    f"{_STATE}.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
+
+@contextmanager
+def keyed_state(spark: SparkSession) -> Iterator[None]:
+    """Queries started within keep their state in RocksDB: it may outgrow the
+    executors' memory, and a checkpoint holds only what a batch changed. The
+    session's own settings come back afterwards."""
+    before = {name: spark.conf.get(name, None) for name in KEYED_STATE}
+    for name, value in KEYED_STATE.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name, value in before.items():
+            spark.conf.unset(name) if value is None else spark.conf.set(name, value)
+
+
 def batch_path(root: str, batch_id: int) -> str:
     return f"{root}/batch_id={batch_id}"
 

@@ -4,7 +4,9 @@ bounds. All messages are made up for the tests."""
 from __future__ import annotations
 
 from datetime import datetime, timedelta, timezone
+from itertools import permutations
 
+import pytest
 from pyspark.sql import functions as F
 
 from millwright import schemas
@@ -31,12 +33,35 @@ def _messages(spark, rows):
         "message_id long, topic string, shard int, seq long, enqueued_at timestamp, body string")
 
 
+def _ingest(spark, folder, batches):
+    """The ingested rows once ``batches`` have come one after the other."""
+    for rows in batches:
+        _messages(spark, rows).coalesce(1).write.mode("append").parquet(f"{folder}/inbox")
+        ingest.stream_ingest(spark, f"{folder}/inbox", f"{folder}/out")
+    return {r["message_id"]: r["value"] for r in ingest.ingested(spark, f"{folder}/out").collect()}
+
+
+def _body(value):
+    return f'{{"timestamp":"2026-03-02T00:00:00Z","machine_id":"M","value":{value}}}'
+
+
 def test_redelivery_after_ten_days_and_a_first_batch_of_bad_messages(spark, tmp_path):
-    out, good = str(tmp_path / "out"), '{"timestamp":"2026-03-02T00:00:00Z","machine_id":"M","value":1}'
-    ingest.ingest_batch(spark, _messages(spark, [(1, 0, "bad"), (2, 0, "{")]), 0, out)
-    ingest.ingest_batch(spark, _messages(spark, [(1, 0, good), (3, 0, good)]), 1, out)
-    ingest.ingest_batch(spark, _messages(spark, [(1, 10, good), (4, 10, good)]), 2, out)
-    assert sorted(r["message_id"] for r in ingest.ingested(spark, out).collect()) == [1, 3, 4]
+    batches = [[(1, 0, "bad"), (2, 0, "{")], [(1, 0, _body(1)), (3, 0, _body(1))], [(1, 10, _body(2)), (4, 10, _body(1))]]
+    assert _ingest(spark, tmp_path, batches) == {1: 1.0, 3: 1.0, 4: 1.0}
+    assert ingest.ingested(spark, f"{tmp_path}/out").count() == 3
+    kept = spark.read.parquet(f"{tmp_path}/out/quarantine")
+    assert sorted((r["message_id"], r["body"]) for r in kept.collect()) == [(1, "bad"), (2, "{")]
+
+
+@pytest.mark.parametrize("order", list(permutations(range(4)))[::8])
+def test_the_first_copy_counts_in_whatever_order_copies_come(spark, tmp_path, order):
+    copies = [(1, 0, _body(10)), (1, 1, _body(11)), (1, 2, _body(12)), (1, -1, "{")]
+    apart = [[copies[i], (10 + i, 5, _body(i))] for i in order]
+    together = [apart[0] + apart[1], apart[2] + apart[3]]
+    want = {1: 10.0} | {10 + i: float(i) for i in range(4)}
+    assert _ingest(spark, tmp_path / "apart", apart) == want
+    assert _ingest(spark, tmp_path / "together", together) == want
+    assert ingest.ingested(spark, f"{tmp_path}/apart/out").count() == 5
 
 
 def test_csv_tells_null_from_empty_text(spark, tmp_path):
