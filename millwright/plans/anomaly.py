@@ -1,8 +1,8 @@
 """Statistical detector jobs over a folder of plant tables.
 
 ``as_of`` is the latest telemetry reading, shared by the baseline and the
-recent window. The detector job appends its alerts to an alert-log table in
-the shared folder and returns what it appended.
+recent window. The detector job adds its alerts to the lasting alert log in
+the shared folder and returns them as they stand there.
 """
 
 from __future__ import annotations
@@ -10,8 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from millwright.operators import zscore as Z
-from millwright.session import latest_timestamp, new_run_dir
-from millwright.sources.files import append_results
+from millwright.session import lasting_dir, latest_timestamp
+from millwright.sources.alert_log import AlertLog
 from millwright.sources.tables import read_table
 
 AS_OF_SQL = '(SELECT max("timestamp") FROM telemetry)'
@@ -47,10 +47,10 @@ def top_deviating_sensors(spark: SparkSession, base: str) -> DataFrame:
 
 
 def zscore_alerts(spark: SparkSession, base: str) -> DataFrame:
-    """Score every machine at as_of and append the alerts to the alert log."""
+    """Score every machine at as_of and add the alerts to the lasting alert log."""
     tel, as_of = _tel(spark, base)
     alerts = Z.zscore_alerts(tel, read_table(spark, base, "sensor_catalog"), as_of)
-    return append_results(spark, alerts, new_run_dir(spark, "anomaly_log"))
+    return AlertLog(spark, lasting_dir(spark, "alert_log", base)).add(alerts, "zscore")
 
 
 def high_z_report(spark: SparkSession, base: str) -> DataFrame:

@@ -11,8 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from millwright.operators import multivariate as M
-from millwright.session import latest_timestamp, new_run_dir
-from millwright.sources.files import append_results
+from millwright.session import lasting_dir, latest_timestamp, new_run_dir
+from millwright.sources.alert_log import AlertLog
 from millwright.sources.tables import read_table
 
 AS_OF_SQL = '(SELECT max("timestamp") FROM telemetry)'
@@ -104,10 +104,10 @@ def training_anomaly_rate(spark: SparkSession, base: str) -> DataFrame:
 
 
 def multivariate_alerts(spark: SparkSession, base: str) -> DataFrame:
-    """Flagged recent rows appended to the alert log as MVAD alerts."""
+    """Flagged recent rows, added to the lasting alert log as MVAD alerts."""
     tel, model, _ = _fitted(spark, base)
     scored = M.score(spark, M.scoring_matrix(tel, latest_timestamp(tel)), model, keep_features=True)
-    return append_results(spark, M.multivariate_alerts(scored), new_run_dir(spark, "anomaly_log"))
+    return AlertLog(spark, lasting_dir(spark, "alert_log", base)).add(M.multivariate_alerts(scored), "multivariate")
 
 
 def anomaly_series_arrays(spark: SparkSession, base: str) -> DataFrame:

@@ -17,8 +17,8 @@ from millwright.operators.planning import latest_modification
 from millwright.operators.zscore import history_alerts
 from millwright.plans.master import EFFECTIVE_SQL, LOG_AS_OF_SQL, TASK_AS_OF_SQL
 from millwright.plans.streams import BECOMES_CRITICAL_SQL, TRIGGERED_SCORING_SQL
-from millwright.session import latest_timestamp, new_run_dir
-from millwright.sources.files import write_part
+from millwright.session import lasting_dir, latest_timestamp, new_run_dir
+from millwright.sources.alert_log import AlertLog
 from millwright.sources.orders import load_orders
 from millwright.sources.tables import read_table
 from millwright.streaming.critical import becomes_critical
@@ -26,12 +26,12 @@ from millwright.streaming.critical import becomes_critical
 
 def alert_log_build(spark: SparkSession, base: str) -> DataFrame:
     """The alert log, continued by the statistical detector's alerts for every
-    five minutes of the telemetry history."""
-    log, out = read_table(spark, base, "anomaly_log"), new_run_dir(spark, "alert_log")
-    write_part(log.select(*schemas.ALERT_COLUMNS), out, "stored")
-    alerts = history_alerts(read_table(spark, base, "telemetry"), read_table(spark, base, "sensor_catalog"))
-    write_part(alerts.select(*schemas.ALERT_COLUMNS), out, "telemetry_history")
-    return spark.read.parquet(out).select(*schemas.ALERT_COLUMNS)
+    five minutes of the telemetry history. Alerts that other jobs add to the
+    same lasting log are not part of the result."""
+    log = AlertLog(spark, lasting_dir(spark, "alert_log", base))
+    log.take_over(read_table(spark, base, "anomaly_log"), "stored")
+    log.add(history_alerts(read_table(spark, base, "telemetry"), read_table(spark, base, "sensor_catalog")), "history")
+    return log.rows("stored", "history")
 
 
 _MOMENTS_SQL = """

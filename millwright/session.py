@@ -8,6 +8,7 @@ without that setting gets a fresh private folder of its own.
 
 from __future__ import annotations
 
+import hashlib
 import os
 import tempfile
 import uuid
@@ -61,6 +62,12 @@ def new_run_dir(spark: SparkSession, job: str) -> str:
     return f"{shared_dir(spark)}/{job}/{uuid.uuid4().hex}"
 
 
+def lasting_dir(spark: SparkSession, job: str, source: str) -> str:
+    """The folder of a table that a job goes on with from run to run, below
+    the shared folder: the same one for every run over the same ``source``."""
+    return f"{shared_dir(spark)}/{job}/{hashlib.md5(source.encode()).hexdigest()}"
+
+
 def local_path(path: str) -> str:
     """Strip a ``file:`` scheme so that Python code can open the path."""
     if path.startswith("file:"):

@@ -26,20 +26,6 @@ LINE_OPTIONS = {"ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace":
                 "emptyValue": '""'}
 
 
-def append_results(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
-    """Append ``df`` to the Parquet table at ``path`` (creating it), and
-    return the table as read back."""
-    df.write.mode("append").parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
-
-
-def write_part(df: DataFrame, path: str, name: str) -> None:
-    """Write ``df`` as the part ``name`` of the Parquet table at ``path``. Other
-    parts stay as they are, and writing a part again replaces it, so a job that
-    runs twice adds its rows once."""
-    df.write.mode("overwrite").parquet(f"{path}/part={name}")
-
-
 def write_snapshot(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
     """Write ``df`` as a new table snapshot at ``path`` and return it as read
     back, so later steps start from the written data, not the lineage."""

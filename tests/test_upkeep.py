@@ -7,7 +7,6 @@ from datetime import date, datetime, timedelta, timezone
 import pytest
 
 from millwright import schemas
-from millwright.sources.files import write_part
 from millwright.sources.orders import load_orders
 from millwright.streaming import critical
 
@@ -56,11 +55,3 @@ def test_late_readings_count_in_event_order(spark, tmp_path, late):
     whole = batches[0].union(batches[1]).union(batches[2])
     expected = sorted(map(tuple, critical.becomes_critical(whole).collect()))
     assert sorted(map(tuple, critical.stream_events(spark, out).collect())) == expected
-
-
-def test_a_part_written_again_adds_nothing(spark, tmp_path):
-    path = str(tmp_path / "log")
-    write_part(spark.range(3), path, "stored")
-    for _ in range(2):
-        write_part(spark.range(10, 12), path, "found")
-    assert sorted(r[0] for r in spark.read.parquet(path).select("id").collect()) == [0, 1, 2, 10, 11]
