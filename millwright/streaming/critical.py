@@ -11,16 +11,21 @@ timestamp of each day takes the last level of the machine's previous day
 from a small per-day summary.
 
 The stream form stores the worst levels of every batch. A batch decides anew
-the machine days that it adds rows to, and each machine's next day, whose
-first event they may change; readers take the newest decision for each machine
-day. Late rows therefore count as if they had come in order. The events of
-these days run the statistical detector at their own times over the stored
-telemetry. A replayed batch rewrites its own folders, so a restart neither
+the machine days that it adds any reading to, and the days after them: their
+first event follows the last level of the day before, and the detector compares
+with the readings of the last 24 hours. Readers take the newest decision for
+each machine day. Late rows therefore count as if they had come in order, those
+without a usable level too. The events of these days run the statistical
+detector at their own times over the stored telemetry of these days. A replayed batch rewrites its own folders, so a restart neither
 repeats nor loses events or alerts.
 """
 
 from __future__ import annotations
 
+from datetime import date, datetime, timedelta, timezone
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -84,35 +89,62 @@ def triggered_alerts(tel: DataFrame, catalog: DataFrame, events: DataFrame, thre
     return Z.alerts_from_zscores(z, catalog, threshold, keys=("machine_id", "_as_of"))
 
 
-def _upto(spark: SparkSession, root: str, batch_id: int) -> DataFrame:
+def _upto(spark: SparkSession, root: str, schema: str, batch_id: int) -> DataFrame:
     """What the batches up to ``batch_id`` wrote."""
-    return spark.read.parquet(root).where(F.col("batch_id") <= batch_id)
+    return spark.read.schema(f"{schema}, batch_id long").parquet(root).where(F.col("batch_id") <= batch_id)
+
+
+def _days_to_decide(ends: DataFrame, touched: DataFrame) -> DataFrame:
+    """The machine days in ``ends`` whose events or alerts new readings on the
+    days in ``touched`` may change."""
+    new = touched.select("machine_id", "day", F.lit(True).alias("_new"))
+    day_after = touched.select("machine_id", F.date_add("day", 1).alias("day"), F.lit(True).alias("_after"))
+    keys = ["machine_id", "day"]
+    follows = F.lag("_new").over(Window.partitionBy("machine_id").orderBy("day"))  # the next day with levels, however far
+    marked = ends.join(new, keys, "left").join(day_after, keys, "left").withColumn("_follows", follows)
+    return marked.where(F.coalesce("_new", "_after", "_follows", F.lit(False))).select(*keys)
+
+
+def _on_days(tel: DataFrame, days: list[date]) -> DataFrame:
+    """Readings on these UTC days and the days before them, by time ranges
+    that a Parquet scan can skip files with."""
+    wanted = sorted({day - timedelta(days=back) for day in days for back in (0, 1)})
+    ranges: list[list[date]] = []
+    for day in wanted:
+        if ranges and day == ranges[-1][1]:
+            ranges[-1][1] = day + timedelta(days=1)
+        else:
+            ranges.append([day, day + timedelta(days=1)])
+    at = lambda day: F.lit(datetime(day.year, day.month, day.day, tzinfo=timezone.utc))
+    return tel.where(reduce(or_, ((F.col("timestamp") >= at(a)) & (F.col("timestamp") < at(b)) for a, b in ranges)))
 
 
 def critical_batch(spark: SparkSession, batch: DataFrame, batch_id: int, out: str,
                    history: str | None = None, catalog: DataFrame | None = None) -> None:
     """One micro-batch: store its worst levels, decide the machine days that
-    they touch and each machine's next day, and score the events of these days
-    when a telemetry history and catalogue are given.
+    its readings may change, and score the events of these days when a telemetry
+    history and catalogue are given.
 
     Stored levels lie in a folder per day, so a batch reads the days it decides
     and a summary of one row per machine and day.
     """
-    levels = worst_levels(batch.where(F.col("timestamp").isNotNull() & F.col("machine_id").isNotNull()))
-    mine = batch_path(f"{out}/levels", batch_id)
-    levels.withColumn("day", utc_date("timestamp")).withColumn("date", F.col("day")).write.mode("overwrite").partitionBy("date").parquet(mine)
-    added = spark.read.schema("machine_id string, timestamp timestamp, rank int, day date").parquet(mine)
-    if added.isEmpty():
+    readings = batch.where(F.col("timestamp").isNotNull() & F.col("machine_id").isNotNull())
+    touched = readings.select("machine_id", utc_date("timestamp").alias("day")).distinct().checkpoint()
+    if touched.isEmpty():
         return
-    _day_ends(added).write.mode("overwrite").parquet(batch_path(f"{out}/days", batch_id))
-    ends = _upto(spark, f"{out}/days", batch_id).groupBy("machine_id", "day").agg(F.max("last").alias("last"))
-
-    touched = added.select("machine_id", "day").distinct().withColumn("_new", F.lit(True))
-    day_before = F.lag("_new").over(Window.partitionBy("machine_id").orderBy("day"))
-    decided = (ends.join(touched, ["machine_id", "day"], "left").withColumn("_after", day_before)
-               .where(F.coalesce("_new", "_after")).select("machine_id", "day"))
+    mine = batch_path(f"{out}/levels", batch_id)
+    levels = worst_levels(readings).withColumn("day", utc_date("timestamp")).withColumn("date", F.col("day"))
+    levels.write.mode("overwrite").partitionBy("date").parquet(mine)
+    schema = "machine_id string, timestamp timestamp, rank int, day date"
+    _day_ends(spark.read.schema(schema).parquet(mine)).write.mode("overwrite").parquet(batch_path(f"{out}/days", batch_id))
+    stored_ends = _upto(spark, f"{out}/days", "machine_id string, day date, last struct<timestamp: timestamp, rank: int>", batch_id)
+    ends = stored_ends.groupBy("machine_id", "day").agg(F.max("last").alias("last"))
+
+    decided = _days_to_decide(ends, touched).checkpoint()
     dates = [row[0] for row in decided.select("day").distinct().collect()]
-    stored = (_upto(spark, f"{out}/levels", batch_id).where(F.col("date").isin(dates))
+    if not dates:
+        return
+    stored = (_upto(spark, f"{out}/levels", f"{schema}, date date", batch_id).where(F.col("date").isin(dates))
               .join(decided, ["machine_id", "day"], "left_semi")
               .groupBy("machine_id", "day", "timestamp").agg(F.max("rank").alias("rank")))
     # A row without a timestamp marks each decided day, with or without events.
@@ -122,10 +154,7 @@ def critical_batch(spark: SparkSession, batch: DataFrame, batch_id: int, out: st
     _events(stored, ends).withColumn("day", utc_date("timestamp")).unionByName(marks).write.mode("overwrite").parquet(path)
     if history is not None and catalog is not None:
         events = spark.read.parquet(path).where(F.col("timestamp").isNotNull())
-        first, last = events.agg(F.min("timestamp"), F.max("timestamp")).first()
-        tel = spark.read.schema(schemas.TELEMETRY).parquet(history)
-        if first is not None:
-            tel = tel.where((F.col("timestamp") > F.lit(first - Z.BASELINE_SPAN)) & (F.col("timestamp") <= F.lit(last)))
+        tel = _on_days(spark.read.schema(schemas.TELEMETRY).parquet(history), dates)
         triggered_alerts(tel, catalog, events).write.mode("overwrite").parquet(batch_path(f"{out}/alerts", batch_id))
 
 

@@ -55,3 +55,28 @@ def test_late_readings_count_in_event_order(spark, tmp_path, late):
     whole = batches[0].union(batches[1]).union(batches[2])
     expected = sorted(map(tuple, critical.becomes_critical(whole).collect()))
     assert sorted(map(tuple, critical.stream_events(spark, out).collect())) == expected
+
+
+def test_late_readings_without_a_level_still_change_the_alerts(spark, tmp_path):
+    """Readings that only shift a baseline, some of them for the day after,
+    and whatever batches they come in."""
+    def reading(minute, machine, value, level="Normal"):
+        return {"timestamp": _at(minute), "machine_id": machine, "sensor_name": "s", "sensor_id": "s", "value": value, "alert_level": level}
+
+    steady = [reading(m, machine, 10.0 + m % 3) for m in range(0, 600, 30) for machine in ("M1", "M2")]
+    batches = [
+        [*steady, reading(700, "M1", 50.0, "Critical"), reading(1500, "M1", 60.0, "Critical"), reading(1500, "M2", 60.0, "Critical")],
+        [reading(9000, "M2", 1.0)],
+        [reading(650, "M1", 500.0, None), reading(652, "M1", -500.0, None), reading(1400, "M2", 900.0, None), reading(20, "M3", 1.0, None)],
+    ]
+    catalog = spark.createDataFrame([], schemas.SENSOR_CATALOG)
+    inbox, out = str(tmp_path / "inbox"), str(tmp_path / "out")
+    found = []
+    for rows in batches:
+        spark.createDataFrame(rows, schemas.TELEMETRY).coalesce(1).write.mode("append").parquet(inbox)
+        critical.stream_becomes_critical(spark, inbox, out, catalog, score=True)
+        tel = spark.read.parquet(inbox)
+        want = critical.triggered_alerts(tel, catalog, critical.becomes_critical(tel))
+        found.append(sorted(map(tuple, want.collect())))
+        assert sorted(map(tuple, critical.stream_alerts(spark, out).collect())) == found[-1]
+    assert found[0] == found[1] != found[2]
