@@ -25,6 +25,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from millwright.functions.joins import broadcast_if_small
+from millwright.llm.textscan import release_memory
 from millwright.session import new_run_dir
 
 LENGTH = 2048
@@ -36,7 +37,7 @@ END_OF_TEXT = 1
 #: Up to this size, the blocks' places in their queues go to every task.
 MAX_STARTS_BYTES = 32 << 20
 #: Words whose ids a Python worker remembers; others are encoded each time.
-REMEMBERED = 500_000
+REMEMBERED = 350_000
 
 #: Byte-level vocabularies write a byte that isn't printable as a letter from
 #: U+0100 on, in order of the bytes.
@@ -116,6 +117,7 @@ def tokenize(df: DataFrame, tokenizer: str, key: str = "doc_id", text: str = "te
                     pa.array([encoder.kind().itemsize] * len(ids), pa.int32()),
                 ], ["key", "source", "block", "before", "tokens", "ids", "width"])
                 block += 1
+            release_memory()
 
     return df.select(df[key].alias("key"), df[text].alias("text"), df[source].cast("string").alias("source")).mapInArrow(
         encode, f"key {df.schema[key].dataType.simpleString()}, source string, block long, before long, tokens long, "
@@ -216,6 +218,7 @@ def pack(df: DataFrame, tokenizer: str, key: str = "doc_id", text: str = "text",
                     part.column(0).take(pa.array(row)), pa.array(begin), pa.array(count), pa.array(ids, pa.binary()),
                     pa.array(size[row]), pa.array(out // length), pa.array(out % length),
                 ], [key, "start", "length", "ids", "doc_tokens", "sequence_id", "offset"])
+            release_memory()
 
     return placed.mapInArrow(
         cut, f"`{key}` {df.schema[key].dataType.simpleString()}, start long, length long, ids binary, doc_tokens long, "

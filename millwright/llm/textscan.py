@@ -8,6 +8,7 @@ word. Fingerprints depend on the bytes alone, so they agree between tasks.
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -67,6 +68,15 @@ class Fingerprints:
         return mix((self._sums[length:] - self._sums[:n]) * self._down[:n] + np.uint64(length))
 
 
+def release_memory() -> None:
+    """Hand freed memory back to the system. A Python worker lives on after its
+    task, beside those of later stages."""
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # the GNU C library has it
+    if trim is not None:
+        trim(0)
+
+
 def blocks(texts: pa.Array, block_bytes: int = BLOCK_BYTES) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     """Cut a column of texts (null: empty) into blocks of whole documents.
 
@@ -84,7 +94,7 @@ def blocks(texts: pa.Array, block_bytes: int = BLOCK_BYTES) -> Iterator[tuple[in
         last = max(first + 1, int(np.searchsorted(offsets, offsets[first] + block_bytes, side="right")) - 1)
         yield first, offsets[first : last + 1] - offsets[first], data[offsets[first] : offsets[last]]
         first = last
-    pa.default_memory_pool().release_unused()  # the worker lives on
+    release_memory()
 
 
 def stretches(inside: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

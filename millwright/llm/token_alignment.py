@@ -19,11 +19,8 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-import sentencepiece
-import tiktoken
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
 from millwright.functions.joins import broadcast_if_small
 
@@ -62,6 +59,9 @@ def byte_side(path: str) -> Side:
     Its merges run in a faster encoder than the one that the file is made for,
     which only takes over texts with very long white space.
     """
+    import tiktoken  # in the tasks only
+    from tokenizers import Tokenizer
+
     with open(path, encoding="utf-8") as file:
         model = json.load(file)["model"]
     letters = _byte_letters()
@@ -88,6 +88,8 @@ def byte_side(path: str) -> Side:
 
 def piece_side(path: str) -> Side:
     """A piece model, which puts a space before each text by itself."""
+    import sentencepiece  # in the tasks only
+
     model = sentencepiece.SentencePieceProcessor(model_file=path)
     pieces = [model.id_to_piece(i) for i in range(model.get_piece_size())]
     tokens = [bytes([int(p[3:5], 16)]) if model.is_byte(i) else p.replace("▁", " ").encode() for i, p in enumerate(pieces)]
