@@ -10,7 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from millwright.operators import telemetry as T
 from millwright.operators.health import MILLS
-from millwright.session import latest_timestamp, new_run_dir
+from millwright.session import lasting_dir, latest_timestamp, new_run_dir
+from millwright.sources.archive import TelemetryArchive
 from millwright.sources.tables import read_table
 
 SPINDLE_FEATURES = ["Spindle Vibration", "Spindle Temperature", "Coolant Flow Rate", "Power Consumption"]
@@ -202,3 +203,20 @@ FROM (SELECT machine_id, count(*) AS rows FROM telemetry GROUP BY 1) s
 JOIN (SELECT machine_id, count(*) AS distinct_rows FROM (SELECT DISTINCT * FROM telemetry) GROUP BY 1) d
   ON s.machine_id IS NOT DISTINCT FROM d.machine_id
 """
+
+
+def telemetry_archive(spark: SparkSession, base: str) -> DataFrame:
+    """Hourly history of every sensor, kept when raw readings are deleted after 30 days."""
+    tel, archive = read_table(spark, base, "telemetry"), TelemetryArchive(spark, lasting_dir(spark, "telemetry_archive", base))
+    archive.take_in(tel)
+    archive.expire(latest_timestamp(tel))
+    return archive.history()
+
+
+TELEMETRY_ARCHIVE_SQL = """
+SELECT machine_id, sensor_id, date_trunc('hour', "timestamp") AS hour, count(*) AS readings,
+       avg(value) FILTER (WHERE NOT isnan(value)) AS mean_value, min(value) FILTER (WHERE NOT isnan(value)) AS min_value,
+       max(value) FILTER (WHERE NOT isnan(value)) AS max_value,
+       count(*) FILTER (WHERE "timestamp" > (SELECT max("timestamp") FROM telemetry) - INTERVAL 30 DAY) AS raw_kept
+FROM telemetry GROUP BY 1, 2, 3
+"""

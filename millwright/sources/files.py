@@ -33,13 +33,6 @@ def write_snapshot(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
-def csv_load(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """Headed CSV with quoted commas, doubled quotes and an optional BOM,
-    read with a declared schema."""
-    return (spark.read.schema(schema).option("header", "true").option("quote", '"').option("escape", '"')
-            .option("multiLine", "true").option("mode", "PERMISSIVE").csv(path))
-
-
 def alerts_to_csv(log: DataFrame, path: str) -> None:
     """Write the alert log as headed CSV: text with commas, quotes or line
     breaks is quoted with embedded quotes doubled, null is an empty field,
