@@ -15,7 +15,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from millwright.llm.components import connected_components
@@ -25,6 +25,10 @@ WORDS = 5
 SIMILARITY = 0.8
 #: Pairs at a similarity of 0.8 share a band with a probability of 0.9999.
 BANDS, ROWS = 32, 6
+#: Regions are counted in this many slots (as a power of two) to tell rare ones.
+SLOT_BITS = 20
+#: Length of a text's map of regions, in 64-bit integers.
+MAP_LONGS = 16
 _STEP = np.uint64(0xD1B54A32D192ED03)
 _EMPTY = np.uint64(0xFFFFFFFFFFFFFFFF)
 
@@ -142,32 +146,108 @@ def _links(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     return pairs.join(a, "a").join(b, "b").select("a", "b", "of_a", "of_b").mapInArrow(_alike, "a long, b long")
 
 
+def _slots(regions: np.ndarray) -> np.ndarray:
+    return (regions >> np.uint64(64 - SLOT_BITS)).astype(np.int64)
+
+
+def _frequencies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """How many regions of all texts of a task fall into each slot."""
+    counts = np.zeros(1 << SLOT_BITS, np.int64)
+    for batch in batches:
+        for raw in batch.column(1):
+            counts += np.bincount(_slots(np.frombuffer(raw.as_buffer(), np.uint64)), minlength=len(counts))
+    slot = np.flatnonzero(counts)
+    yield pa.RecordBatch.from_arrays([pa.array(slot), pa.array(counts[slot])], ["slot", "n"])
+
+
+def _spare(size: int, share: float) -> int:
+    """How many regions must be looked at to find one of any ``share`` of them."""
+    return size - int(np.ceil(share * size - 1e-9)) + 1
+
+
+def _rare_regions(sets: DataFrame) -> DataFrame:
+    """Each text's rarest regions as ``band``, ``node``, ``size``, ``map`` and
+    ``short``. The map has a bit for each place that a region of the text falls on.
+
+    Two texts at the limit of similarity have so many regions in common that
+    one of them is among the rarest of both, and ``short`` for the smaller text.
+    Any order of all regions would do for that. In order of rarity, texts that
+    share a template or a passage meet only if they share more than that. How
+    rare a region is follows from a table of fixed size, whatever the corpus.
+    """
+    found = sets.mapInArrow(_frequencies, "slot long, n long").groupBy("slot").agg(F.sum("n").alias("n")).toPandas()
+    counts = np.zeros(1 << SLOT_BITS, np.int64)
+    counts[found["slot"]] = found["n"]
+
+    def rarest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            firsts, sizes, maps = [], [], np.zeros((len(batch), 64 * MAP_LONGS), bool)
+            for row, raw in enumerate(batch.column(1)):
+                regions = np.frombuffer(raw.as_buffer(), np.uint64)
+                maps[row, mix(regions) % np.uint64(64 * MAP_LONGS)] = True
+                rare = np.lexsort((regions, counts[_slots(regions)]))[: _spare(len(regions), SIMILARITY)]
+                firsts.append(regions[rare].view(np.int64))
+                sizes.append(len(regions))
+            ends = np.concatenate(([0], np.cumsum([len(x) for x in firsts]))).astype(np.int32)
+            bands = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate([np.zeros(0, np.int64), *firsts])))
+            # The smaller of two texts shares at least this part of its regions with the larger.
+            short = [_spare(size, 2 * SIMILARITY / (1 + SIMILARITY)) for size in sizes]
+            bits = pa.array(np.packbits(maps, axis=1).view(np.int64).reshape(-1))
+            held = pa.ListArray.from_arrays(pa.array(np.arange(0, len(bits) + 1, MAP_LONGS, dtype=np.int32)), bits)
+            yield pa.RecordBatch.from_arrays(
+                [batch.column(0), pa.array(sizes, pa.int32()), pa.array(short, pa.int32()), bands, held],
+                ["node", "size", "many", "bands", "map"])
+
+    rows = sets.select("node", "regions").mapInArrow(rarest, "node long, size int, many int, bands array<long>, map array<long>")
+    each = rows.select("node", "size", "many", "map", F.posexplode("bands").alias("place", "band"))
+    return each.select("band", "node", "size", "map", (F.col("place") < F.col("many")).alias("short"))
+
+
+def _may_be_alike(a: Column, b: Column) -> Column:
+    """False only for texts that can't reach the similarity: regions of one on
+    places that the map of the other leaves empty are not in the other."""
+    needed = SIMILARITY / (1 + SIMILARITY) * (a["size"] + b["size"])  # regions in common
+    alone = lambda x, y: sum(F.bit_count(x["map"][i].bitwiseAND(F.bitwise_not(y["map"][i]))) for i in range(MAP_LONGS))
+    enough = lambda x, y: x["size"] - alone(x, y) >= needed - 1e-6
+    return (F.least(a["size"], b["size"]) >= needed - 1e-6) & enough(a, b) & enough(b, a)
+
+
+def _undecided(rest: DataFrame, joined: DataFrame) -> DataFrame:
+    """The rows of bands whose texts are still of several components."""
+    found = rest.join(joined, "node", "left").withColumn("component", F.coalesce("component", "node")).checkpoint()
+    split = found.groupBy("band").agg(F.min("component").alias("least"), F.max("component").alias("most"))
+    return found.join(split.filter("least < most").select("band").checkpoint(), "band").checkpoint()
+
+
 def _join_rest(rest: DataFrame, compared: DataFrame, sets: DataFrame, joined: DataFrame) -> DataFrame:
-    """The components once the texts in ``rest``, which have not led their
-    band yet, are compared with all texts of other components there.
+    """The components once all texts are compared that are of different ones
+    and share a rare region, as far as their sizes and maps allow for the similarity.
 
-    A text that has led a band is done with it. The number of leaders grows
-    fourfold with each round, so few rounds are needed however many texts
-    share a band.
+    Texts lead their band in turn: a leader is compared with all others there
+    and is then done with it. Only texts for which the region is ``short`` need
+    to lead. The number of leaders grows fourfold with each round, so few rounds
+    are needed however many texts share a band.
     """
     groups = 1
     while True:
-        found = rest.join(joined, "node", "left").select("band", "node", F.coalesce("component", "node").alias("component")).checkpoint()
-        split = found.groupBy("band").agg(F.min("component").alias("least"), F.max("component").alias("most"))
-        rest = found.join(split.filter("least < most").select("band").checkpoint(), "band").checkpoint()
-        if rest.isEmpty():
-            return joined
+        rest = _undecided(rest, joined)
         groups *= 4
-        one = F.struct("node", "component")
-        leaders = rest.groupBy("band", F.pmod(F.xxhash64("node"), F.lit(groups)).alias("group")).agg(F.min(one).alias("low"), F.max(one).alias("high"))
+        one = F.struct("node", "component", "size", "map")
+        leaders = rest.filter("short").groupBy("band", F.pmod(F.xxhash64("node"), F.lit(groups)).alias("group")).agg(
+            F.min(one).alias("low"), F.max(one).alias("high"))
         leaders = leaders.select("band", F.explode(F.array_distinct(F.array("low", "high"))).alias("leader")).checkpoint()
-        met = rest.join(leaders, "band").filter("component != leader.component").select("node", F.col("leader.node").alias("leader"))
-        pairs = _pairs(met).join(compared, ["a", "b"], "left_anti").checkpoint()
+        if leaders.isEmpty():
+            return joined
+        other = F.struct("size", "map")
+        met = rest.join(leaders, "band").filter(
+            (F.col("component") != F.col("leader.component")) & (F.col("short") | (F.col("size") >= F.col("leader.size")))
+            & _may_be_alike(other, F.col("leader")))
+        pairs = _pairs(met.select("node", F.col("leader.node").alias("leader"))).join(compared, ["a", "b"], "left_anti").checkpoint()
         compared = compared.unionByName(pairs)
         known = joined.select(F.col("node").alias("a"), F.col("component").alias("b"))
         joined = connected_components(known.unionByName(_links(pairs, sets)), "a", "b")
         led = leaders.select("band", F.col("leader.node").alias("node"))
-        rest = rest.select("band", "node").join(led, ["band", "node"], "left_anti")
+        rest = rest.drop("component").join(led, ["band", "node"], "left_anti")
 
 
 def near_duplicate_classes(df: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -178,8 +258,9 @@ def near_duplicate_classes(df: DataFrame, key: str = "doc_id", text: str = "text
     Documents are of one class if a chain of links at a similarity of 0.8 or
     more, or of equal texts, joins them. Equal texts take part as one. The
     texts that share a band are first compared with two leaders, so a group of
-    n near copies costs 2n comparisons. Where texts are then still of several
-    classes, more leaders follow in rounds, until every two texts of a band are
+    n near copies costs 2n comparisons. Texts of bands that are then still of
+    several classes are sorted anew by their rarest runs of words, and more
+    leaders follow in rounds, until every two texts that may reach the limit are
     of one class or compared.
     Texts without words, empty and null ones included, are alike only if
     equal. Every row gets its own result, repeated rows and null keys too.
@@ -198,7 +279,10 @@ def near_duplicate_classes(df: DataFrame, key: str = "doc_id", text: str = "text
     sets = held.dropDuplicates(["node"]).mapInArrow(_sets, "node long, regions binary").checkpoint()
     joined = connected_components(_links(pairs, sets), "a", "b")
     rest = cells.join(ends.filter("n > 3"), "band").filter("node != low and node != high").select("band", "node")
-    joined = _join_rest(rest, pairs, sets, joined)
+    crowded = _undecided(rest, joined).select("node").distinct()
+    if not crowded.isEmpty():
+        crowded = sets.join(crowded, "node", "left_semi").checkpoint()
+        joined = _join_rest(_rare_regions(crowded), pairs, crowded, joined)
     member = (
         rows.select("row", "id", "digest").join(texts, "digest").join(joined, "node", "left")
         .select("row", "id", "digest", F.coalesce("component", "node").alias("component"))
