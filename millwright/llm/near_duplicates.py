@@ -213,10 +213,11 @@ def _may_be_alike(a: Column, b: Column) -> Column:
 
 
 def _undecided(rest: DataFrame, joined: DataFrame) -> DataFrame:
-    """The rows of bands whose texts are still of several components."""
-    found = rest.join(joined, "node", "left").withColumn("component", F.coalesce("component", "node")).checkpoint()
-    split = found.groupBy("band").agg(F.min("component").alias("least"), F.max("component").alias("most"))
-    return found.join(split.filter("least < most").select("band").checkpoint(), "band").checkpoint()
+    """The rows of bands whose texts are still of several components, one of
+    them at least ``short``."""
+    found = rest.join(joined, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    split = found.groupBy("band").agg(F.min("component").alias("least"), F.max("component").alias("most"), F.max("short").alias("any"))
+    return found.join(split.filter("least < most and any").select("band").checkpoint(), "band").checkpoint()
 
 
 def _join_rest(rest: DataFrame, compared: DataFrame, sets: DataFrame, joined: DataFrame) -> DataFrame:
@@ -278,7 +279,7 @@ def near_duplicate_classes(df: DataFrame, key: str = "doc_id", text: str = "text
     held = docs.withColumn("digest", text_digest("text")).join(wanted, "digest").select("node", "text")
     sets = held.dropDuplicates(["node"]).mapInArrow(_sets, "node long, regions binary").checkpoint()
     joined = connected_components(_links(pairs, sets), "a", "b")
-    rest = cells.join(ends.filter("n > 3"), "band").filter("node != low and node != high").select("band", "node")
+    rest = cells.join(ends.filter("n > 3"), "band").filter("node != low and node != high").select("band", "node", F.lit(True).alias("short"))
     crowded = _undecided(rest, joined).select("node").distinct()
     if not crowded.isEmpty():
         crowded = sets.join(crowded, "node", "left_semi").checkpoint()
