@@ -148,7 +148,8 @@ class Aligner:
         cut_a = np.fromiter(map(index_a.__getitem__, common), np.int64, len(common))
         cut_b = np.fromiter(map(index_b.__getitem__, common), np.int64, len(common))
 
-        ends = np.union1d(ends_a, ends_b)
+        ends = np.sort(np.concatenate((ends_a, ends_b)), kind="stable")  # merges the two in one pass
+        ends = ends[np.diff(ends, prepend=0) > 0]
         linked = (a[np.searchsorted(ends_a, ends)] << _SHIFT) | b[np.searchsorted(ends_b, ends)]
         pairs, counts = np.unique(linked, return_counts=True)
         return len(a), len(b), len(common), self._written(a, b, cut_a, cut_b), pairs, counts
