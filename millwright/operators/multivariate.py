@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 from millwright.functions.columns import usable, window_filter
 from millwright.functions.joins import broadcast_if_small
 from millwright.operators.health import MILLS
+from millwright.session import exists
 
 FEATURES = ("Spindle Vibration", "Spindle Temperature", "Coolant Flow Rate", "Power Consumption")
 SCORING_SPAN = timedelta(minutes=400)
@@ -268,10 +269,8 @@ MODEL_SCHEMA = ("model_version STRING, seq BIGINT, trained_rows BIGINT, first_ts
 def store_model(spark: SparkSession, model: Model, path: str) -> None:
     """Append the model's parameters and training range to the model table
     at ``path`` with the next sequence number."""
-    try:
-        seq = (spark.read.parquet(path).agg(F.max("seq")).first()[0] or 0) + 1
-    except Exception:
-        seq = 1
+    stored = spark.read.parquet(path).agg(F.max("seq")).first()[0] if exists(path) else None
+    seq = (stored or 0) + 1
     row = (model.version, seq, model.trained_rows, model.first_ts, model.last_ts, model.limit, model.flagged_share,
            model.window, model.features, [x for r in model.whitening for x in r],
            [(m, means, stds) for m, (means, stds) in model.stats.items()])

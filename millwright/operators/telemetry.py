@@ -45,7 +45,7 @@ def labelled_series(tel: DataFrame, machines: list[str], sensors: list[str], sta
 def sensor_term_search(tel: DataFrame, term: str) -> DataFrame:
     """Readings whose sensor name holds ``term`` as a whole word, ignoring
     case; words are runs of letters and digits."""
-    words = F.split(F.lower(F.col("sensor_name")), "[^a-z0-9]+")
+    words = F.split(F.lower(F.col("sensor_name")), r"[^\p{L}\p{N}]+")
     return tel.where(F.array_contains(words, term.lower()))
 
 

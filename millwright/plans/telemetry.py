@@ -53,7 +53,7 @@ def sensor_term_search(spark: SparkSession, base: str) -> DataFrame:
 
 SENSOR_TERM_SEARCH_SQL = """
 SELECT * FROM telemetry
-WHERE list_contains(regexp_split_to_array(lower(sensor_name), '[^a-z0-9]+'), 'spindle')
+WHERE list_contains(regexp_split_to_array(lower(sensor_name), '[^\\p{L}\\p{N}]+'), 'spindle')
 """
 
 

@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from millwright import schemas
-from millwright.operators import capacity, schedule
+from millwright.operators import capacity, schedule, telemetry
 from millwright.plans import master
 from millwright.sources import files, messages
 from millwright.streaming import ingest
@@ -83,3 +83,8 @@ def test_template_offsets_follow_the_chain_and_survive_a_circle():
     step = lambda n, days, after: schedule.TemplateStep(n, "", "", "", days, after, 0)
     assert schedule.template_offsets([step(1, 5, None), step(2, 3, 1), step(3, 2, 2), step(4, 1, 5), step(5, 1, 4)]) == {
         1: 0, 2: 5, 3: 8, 4: 0, 5: 0}
+
+
+def test_words_of_a_sensor_name_keep_their_accents(spark):
+    tel = spark.createDataFrame([("Température",), ("Temp-2",), ("temp²",), ("spindle TEMP",)], "sensor_name string")
+    assert {r[0] for r in telemetry.sensor_term_search(tel, "temp").collect()} == {"Temp-2", "spindle TEMP"}
