@@ -109,11 +109,12 @@ def packed(docs: DataFrame) -> DataFrame:
 
 def remove_repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """What is left of every document without the passages of 400 bytes or
-    more that occur anywhere else, as byte counts and a digest."""
+    more that occur anywhere else, as byte counts and a digest, and whether it
+    had any."""
     left = repeats.remove_repeats(_table(spark, folder, "documents"))
     removed = F.aggregate("removed", F.lit(0).cast("long"), lambda n, s: n + s["end"] - s["start"])
     return left.select("doc_id", "n_bytes", removed.alias("n_removed"), F.size("removed").cast("long").alias("n_spans"),
-                       F.sha2("kept", 256).alias("kept_sha256"))
+                       F.sha2("kept", 256).alias("kept_sha256"), (removed > 0).alias("repeats"))
 
 
 def similar_vectors(spark: SparkSession, folder: str) -> DataFrame:
