@@ -4,8 +4,9 @@ A page is read as a stream of text slots, each with the elements around it. A
 host's wrapper is a union-free regular expression over such slots: pages are
 aligned one after the other, and where they differ, a slot becomes optional,
 or a repeated group. Each slot also records how much text it held and whether
-that was the same on every page. The wrapper then tells where the host's pages
-keep their article, and which slots are furniture.
+that was the same on every page. The wrapper then tells in which places the
+host's pages keep their articles, one for each layout, and which texts are
+furniture.
 """
 
 from __future__ import annotations
@@ -41,7 +42,7 @@ FURNITURE_NAMES = frozenset(
 ARTICLE = frozenset(("article", "main"))
 #: Elements that can surround a whole page, whatever they are named.
 AROUND = frozenset("html body div section form fieldset article main table tbody tr td center".split())
-#: Pages on which a text outside an article must be the same to be furniture.
+#: Different pages on which a text outside an article must be the same to be furniture.
 MIN_PAGES = 3
 #: Slots of a wrapper; a host's wrapper must not grow with its pages.
 MAX_SLOTS = 2048
@@ -122,13 +123,22 @@ def _in_article(path: str) -> bool:
 
 def page_wrapper(page: str) -> list[dict]:
     """A page as a wrapper of its own: a slot for each text, repeats joined."""
+    found = slots(page)
+    told = crc32("\n".join(text.strip() for path, text in found if not _furniture(path)).encode())
     return _bounded(_folded([
-        {"path": path, "many": False, "maybe": False, "pages": 1, "chars": len(text), "text": crc32(text.strip().encode())}
-        for path, text in slots(page)]))
+        {"path": path, "many": False, "maybe": False, "pages": 1, "seen": [told], "chars": len(text), "text": _mark(text)}
+        for path, text in found]))
+
+
+def _mark(text: str) -> int:
+    return crc32(text.strip().encode())
 
 
 def _joined(a: dict, b: dict, pages: int, many: bool) -> dict:
-    return {"path": a["path"], "many": many, "maybe": a["maybe"] or b["maybe"], "pages": pages, "chars": a["chars"] + b["chars"],
+    """Two slots as one. ``seen`` names up to ``MIN_PAGES`` pages by what they
+    say, so that copies of a page count once."""
+    return {"path": a["path"], "many": many, "maybe": a["maybe"] or b["maybe"], "pages": pages,
+            "seen": sorted({*a["seen"], *b["seen"]})[:MIN_PAGES], "chars": a["chars"] + b["chars"],
             "text": a["text"] if a["text"] == b["text"] else None}
 
 
@@ -185,32 +195,53 @@ def _bounded(wrapper: list[dict]) -> list[dict]:
 
 
 def rules(wrapper: list[dict]) -> dict:
-    """What a wrapper says about a host: the path under which its articles
-    lie, and the slots that are furniture."""
-    constant = {s["path"] for s in wrapper if s["text"] is not None and s["pages"] >= MIN_PAGES and not _in_article(s["path"])}
-    useful = [s for s in wrapper if s["path"] not in constant and not _furniture(s["path"])]
-    if any(_in_article(s["path"]) for s in useful):
-        return {"under": None, "drop": []}
-    under, total = "", sum(s["chars"] for s in useful)
-    while True:  # go down as long as one element holds nearly all text
+    """What a wrapper says about a host: the places outside ``article``
+    elements that hold its articles, most text first, and the texts that are
+    furniture, by path and checksum."""
+    outside = [s for s in wrapper if not _in_article(s["path"]) and not _furniture(s["path"])]
+    constant = [s["text"] is not None and len(s["seen"]) >= MIN_PAGES for s in outside]
+    left = [s for s, same in zip(outside, constant, strict=True) if not same]
+    places = []
+    while left:  # what one layout's place doesn't hold may be another layout's article
+        places.append(_place(left))
+        left = [s for s in left if not _under(s["path"], places[-1])]
+    return {"places": places, "drop": [[s["path"], s["text"]] for s, same in zip(outside, constant, strict=True) if same]}
+
+
+def _under(path: str, place: str) -> bool:
+    return not place or (path + "/").startswith(place + "/")
+
+
+def _place(found: list[dict]) -> str:
+    """The innermost element that holds nearly all text of these slots."""
+    place, total = "", sum(s["chars"] for s in found)
+    while True:
         inner: Counter[str] = Counter()
-        for slot in useful:
-            if slot["path"].startswith(under and under + "/") and slot["path"] != under:
-                inner["/".join(slot["path"].split("/")[: under.count("/") + 2 if under else 1])] += slot["chars"]
+        for slot in found:
+            if _under(slot["path"], place) and slot["path"] != place:
+                inner["/".join(slot["path"].split("/")[: place.count("/") + 2 if place else 1])] += slot["chars"]
         path, chars = inner.most_common(1)[0] if inner else ("", 0)
         if not path or chars < 0.8 * total or path.rpartition("/")[2].split(".")[0] in ("p", "li", "td"):
-            return {"under": under, "drop": sorted(constant)}
-        under = path
+            return place
+        place = path
 
 
 def main_text(page: str, rule: dict) -> str:
-    """A page's article by its host's rules, in one line."""
+    """A page's article by its host's rules, in one line.
+
+    Of the host's places, the one with the most text on this page counts.
+    Text in ``article`` elements counts double, as they usually hold the
+    article, but may also be cards beside it.
+    """
+    drop = {(path, text) for path, text in rule["drop"]}
     parts = [(path, text) for path, text in slots(page) if not _furniture(path)]
-    chosen = [text for path, text in parts if _in_article(path)]
-    if not chosen:
-        under, drop = rule["under"] or "", set(rule["drop"])
-        chosen = [text for path, text in parts if path not in drop and (path + "/").startswith(under and under + "/")]
-    return " ".join(" ".join(chosen).split())
+    told = [(path, text) for path, text in parts if (path, _mark(text)) not in drop] or parts
+    held: dict[str | None, list[str]] = {}
+    for path, text in told:
+        place = None if _in_article(path) else next((p for p in rule["places"] if _under(path, p)), "")
+        held.setdefault(place, []).append(text)
+    chosen = max(held, key=lambda place: sum(map(len, held[place])) * (2 if place is None else 1), default=None)
+    return " ".join(" ".join(held.get(chosen, ())).split())
 
 
 def _partial(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -215,9 +215,9 @@ def test_main_text(spark):
     "<body class='has-sidebar'>{}</body>", "<body><div id='page' class='no-comments'>{}</div></body>", "<a>Skip</a><form>{}</form>"])
 def test_names_around_a_whole_page_are_no_furniture(page):
     inner = "<nav>Menu</nav><article><p>" + "The article. " * 20 + "</p></article><div class=comments><p>No</p></div>"
-    found = main_text.main_text(page.format(inner), {"under": None, "drop": []})
+    found = main_text.main_text(page.format(inner), {"places": [], "drop": []})
     assert found == " ".join(["The article."] * 20)
-    assert main_text.main_text("<nav>Menu</nav><footer>Imprint</footer>", {"under": None, "drop": []}) == ""
+    assert main_text.main_text("<nav>Menu</nav><footer>Imprint</footer>", {"places": [], "drop": []}) == ""
 
 
 def test_wrappers_stay_small_on_long_and_ever_changing_pages():
