@@ -9,6 +9,8 @@ character that leaves and the one that enters.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -25,14 +27,20 @@ MIN_ASSIGNED = 6
 WINDOW = 20
 #: Windows that start in one piece of a long candidate.
 PIECE = 64
-#: Character classes of candidates, most special first: bits per character
-#: from which a window of WINDOW characters counts as random.
-CLASSES = (("^[0-9]+$", 99.0), ("^[0-9A-Fa-f-]+$", 3.4), ("^[0-9a-z_-]+$|^[0-9A-Z_-]+$", 3.85), ("", 3.95))
+#: Character classes of candidates, most special first: bits per character from
+#: which the best window of a candidate of WINDOW characters counts as random,
+#: and of one with LONGEST or more. At most about 1% of random strings of 16, 36
+#: and 62 different characters stay below. Longer strings have more windows, so
+#: the limit rises with the logarithm of the length.
+CLASSES = (("^[0-9A-Fa-f-]+$", 2.90, 3.40), ("^[0-9a-z_-]+$|^[0-9A-Z_-]+$", 3.38, 3.88), ("", 3.64, 4.02))
+LONGEST = 64
 #: Strings that look random but are no secrets: UUIDs, runs of the alphabet or
-#: of digits, published example keys, and paths or slugs made of words.
+#: of digits, published example keys, paths or slugs made of words and numbers,
+#: and words run together, each with a capital or a number of two digits at most.
 ALLOWED = (
     r"^[0-9A-Fa-f]{8}(-[0-9A-Fa-f]{4}){3}-[0-9A-Fa-f]{12}$|(?i:example|abcdefgh|12345678|placeholder)"
-    r"|^/?(?:[A-Za-z]++[/_-])++[A-Za-z]*+[0-9]{0,4}$"
+    r"|^(?=.*[/_-])[/_-]*+(?:(?:[A-Za-z]++[0-9]{0,4}+|[0-9]{1,8}+)(?:[/_-]++|$))++$"
+    r"|^(?:[A-Za-z][a-z]{3,}+[0-9]{0,2}+)++$"
 )
 
 _SPAN = "struct<start:int,kind:int,end:int>"
@@ -79,9 +87,11 @@ def _least_sum(chars: Column, window: int) -> Column:
 def looks_random(candidate: Column) -> Column:
     """Whether a candidate string passes its character class's entropy limit
     and is not on the allow-list."""
+    longer = F.least(F.log(F.length(candidate) / WINDOW) / math.log(LONGEST / WINDOW), F.lit(1.0))
     limit = F.lit(None).cast("double")
-    for pattern, bits in reversed(CLASSES):
-        limit = F.when(candidate.rlike(pattern), F.lit(bits)).otherwise(limit) if pattern else F.lit(bits)
+    for pattern, low, high in reversed(CLASSES):
+        bits = low + (high - low) * longer
+        limit = F.when(candidate.rlike(pattern), bits).otherwise(limit) if pattern else bits
     mixed = candidate.rlike("[0-9]") & candidate.rlike("[A-Za-z]") & ~candidate.rlike(ALLOWED)
     return F.when(mixed, peak_entropy(candidate) >= limit).otherwise(F.lit(False))
 
