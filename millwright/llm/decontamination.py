@@ -93,9 +93,10 @@ class Postings:
         # Lists lie in order of term, each in order of position: one sorted array.
         self.sorted = np.repeat(np.arange(len(terms)) << 32, ends - self.starts) | self.places
 
-    def find(self, phrases: Phrases, reach: int | None = None) -> tuple[np.ndarray, np.ndarray]:
+    def find(self, phrases: Phrases, reach: int | None = None, firsts: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
         """Phrases that occur, and where: at which position they start, or with
-        ``reach``, around which position of the rarest word all words lie."""
+        ``reach``, around which position of the rarest word all words lie within
+        the document, by the documents' ``firsts``."""
         none = np.zeros(0, np.int64)
         if not len(self.terms) or not len(phrases.lengths):
             return none, none
@@ -123,9 +124,10 @@ class Postings:
                 key = key | np.minimum(at + place, (1 << 32) - 1)
                 near = self.sorted[np.minimum(np.searchsorted(self.sorted, key), len(self.sorted) - 1)] == key
             else:
-                next_one = self.sorted[np.minimum(
-                    np.searchsorted(self.sorted, key | np.maximum(at - reach, 0)), len(self.sorted) - 1)]
-                near = (next_one >= key) & (next_one <= key + at + reach)
+                doc = np.searchsorted(firsts, at, side="right")
+                low, high = np.maximum(at - reach, firsts[doc - 1]), np.minimum(at + reach, firsts[doc] - 1)
+                next_one = self.sorted[np.minimum(np.searchsorted(self.sorted, key | low), len(self.sorted) - 1)]
+                near = (next_one >= key | low) & (next_one <= key | high)
             which, at = which[near | ~more], at[near | ~more]
         return whole[which], at
 
@@ -156,7 +158,7 @@ def find_phrases(index: DataFrame, items: list[tuple[str, str | None]], window:
                 np.add.at(edge, at, 1)
                 np.add.at(edge, at + phrases.lengths[which], -1)
                 hit = np.concatenate(([0], np.cumsum(np.cumsum(edge[:-1]) > 0)))
-                near, around = lists.find(phrases, reach)
+                near, around = lists.find(phrases, reach, firsts)
                 counts = np.diff(firsts)
                 yield pa.RecordBatch.from_arrays([
                     pa.array(ids, mask=ids == -(1 << 63)), pa.array(counts), pa.array(hit[firsts[1:]] - hit[firsts[:-1]]),
