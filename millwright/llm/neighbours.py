@@ -23,6 +23,9 @@ QUERY_BLOCK = 512
 LINKS = 16
 #: Nearest nodes among which a node's links are chosen, and kept while searching.
 CHOICE, BEAM = 48, 144
+#: Nodes at which the search of the lowest layer begins. Groups of close vectors
+#: may have no links between them there, but have in the layer above.
+ENTRIES = 24
 
 
 def _products(a: np.ndarray, b: np.ndarray) -> np.ndarray:
@@ -94,7 +97,7 @@ class Graph:
         """Nodes near each query, best first, -1 where fewer were found."""
         asked = np.column_stack((queries, np.zeros(len(queries)))).astype(np.float32)
         at = np.zeros(len(asked), np.int64)
-        for links in self.layers[:0:-1]:
+        for links in self.layers[:1:-1]:
             best = _products(self.points[at], asked)
             moving = np.arange(len(asked))
             while len(moving):
@@ -105,19 +108,25 @@ class Graph:
                 better = score > best[moving]
                 moving, top, score, near = moving[better], top[better], score[better], near[better]
                 at[moving], best[moving] = near[np.arange(len(moving)), top], score
-        return self._beam(asked, at, beam)
-
-    def _beam(self, asked: np.ndarray, at: np.ndarray, beam: int) -> np.ndarray:
-        rows = np.arange(len(asked))
+        at = at[:, None]
+        if len(self.layers) > 1:
+            at = self._beam(asked, at, self.layers[1], ENTRIES)
+        return self._beam(asked, at, self.layers[0], beam)
+
+    def _beam(self, asked: np.ndarray, at: np.ndarray, links: np.ndarray, beam: int) -> np.ndarray:
+        """Search one layer from the nodes ``at`` of each query (-1 for none)."""
+        rows, many = np.arange(len(asked))[:, None], at.shape[1]
         found = np.full((len(asked), beam), -1, np.int64)
         score = np.full((len(asked), beam), -np.inf, np.float32)
         open_ = np.zeros((len(asked), beam), bool)
-        seen = np.zeros((len(asked), len(self.points)), bool)
-        found[:, 0], score[:, 0], open_[:, 0], seen[rows, at] = at, _products(self.points[at], asked), True, True
+        seen = np.zeros((len(asked), len(links)), bool)
+        found[:, :many], open_[:, :many] = at, at >= 0
+        score[:, :many] = np.where(at >= 0, _products(self.points[at], asked[:, None]), -np.inf)
+        seen[rows, np.where(at >= 0, at, at[:, :1])] = True
         while len(rows := np.flatnonzero(open_.any(axis=1))):
             pick = np.where(open_[rows], score[rows], -np.inf).argmax(axis=1)
             open_[rows, pick] = False
-            near = self.layers[0][found[rows, pick]]
+            near = links[found[rows, pick]]
             new = (near >= 0) & ~seen[rows[:, None], near]
             seen[rows[:, None], np.where(new, near, found[rows, pick][:, None])] = True
             value = np.where(new, _products(self.points[near], asked[rows, None]), -np.inf)
