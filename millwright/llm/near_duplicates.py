@@ -296,7 +296,7 @@ def near_duplicate_classes(df: DataFrame, key: str = "doc_id", text: str = "text
 def keep_one(df: DataFrame, classes: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """The documents of ``df`` that stay: one of each class, with all columns."""
     stay = classes.filter("stays").select(F.col(key).alias("_key"), F.col("digest").alias("_digest"))
-    rows = df.withColumn("_text", text_digest(text))
-    found = rows.join(stay, rows[key].eqNullSafe(F.col("_key")) & (F.col("_text") == F.col("_digest")))
-    repeat = F.row_number().over(Window.partitionBy("_digest", key).orderBy("_digest"))
-    return found.withColumn("_repeat", repeat).filter("_repeat = 1").select(*df.columns)
+    rows = df.select(F.struct(*df.columns).alias("row"), df[key].alias("key"), text_digest(text).alias("text"))
+    found = rows.join(stay, F.col("key").eqNullSafe(F.col("_key")) & (F.col("text") == F.col("_digest")))
+    repeat = F.row_number().over(Window.partitionBy("_digest", "_key").orderBy("_digest"))
+    return found.withColumn("repeat", repeat).filter("repeat = 1").select("row.*")

@@ -49,17 +49,17 @@ def assign_shards(df: DataFrame, key: str, shards: int, keep: list[str] | None =
     columns = [c for c in (keep or df.columns) if c not in ("shard", "grown_shard", "slot")]
     row = F.monotonically_increasing_id()
     placed = df.select(
-        *columns, jump_shard(F.col(key), shards).alias("shard"), jump_shard(F.col(key), shards + 1).alias("grown_shard"),
-        row.alias("_row"),
+        F.struct(*columns).alias("kept"), jump_shard(F.col(key), shards).alias("shard"),
+        jump_shard(F.col(key), shards + 1).alias("grown_shard"), row.alias("row"),
     ).checkpoint()
-    part = F.shiftright("_row", 20)  # an input partition, or a million rows of it
-    sizes = placed.groupBy("shard", part.alias("_part")).agg(F.count("*").alias("_rows"))
-    before = F.sum("_rows").over(Window.partitionBy("shard").orderBy("_part")) - F.col("_rows")
-    starts = sizes.select("shard", "_part", before.alias("_start"))
-    slot = F.row_number().over(Window.partitionBy("shard", "_part").orderBy("_row")) - 1 + F.col("_start")
+    part = F.shiftright("row", 20)  # an input partition, or a million rows of it
+    sizes = placed.groupBy("shard", part.alias("part")).agg(F.count("*").alias("rows"))
+    before = F.sum("rows").over(Window.partitionBy("shard").orderBy("part")) - F.col("rows")
+    starts = sizes.select("shard", "part", before.alias("start"))
+    slot = F.row_number().over(Window.partitionBy("shard", "part").orderBy("row")) - 1 + F.col("start")
     return (
-        placed.withColumn("_part", part).join(starts, ["shard", "_part"])
-        .select(*columns, "shard", "grown_shard", slot.cast("long").alias("slot"))
+        placed.withColumn("part", part).join(starts, ["shard", "part"])
+        .select("kept.*", "shard", "grown_shard", slot.cast("long").alias("slot"))
     )
 
 
