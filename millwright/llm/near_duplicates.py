@@ -12,10 +12,11 @@ compared exactly.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from contextlib import contextmanager
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from millwright.llm.components import connected_components
@@ -29,6 +30,7 @@ BANDS, ROWS = 32, 6
 SLOT_BITS = 20
 #: Length of a text's map of regions, in 64-bit integers.
 MAP_LONGS = 16
+FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _STEP = np.uint64(0xD1B54A32D192ED03)
 _EMPTY = np.uint64(0xFFFFFFFFFFFFFFFF)
 
@@ -251,6 +253,21 @@ def _join_rest(rest: DataFrame, compared: DataFrame, sets: DataFrame, joined: Da
         rest = rest.drop("component").join(led, ["band", "node"], "left_anti")
 
 
+@contextmanager
+def _shuffles_freed(spark: SparkSession) -> Iterator[None]:
+    """Delete the shuffle files of each query as soon as it is done.
+
+    What later rounds need is checkpointed. Without this, the files of all
+    rounds stay on disk until the driver happens to collect garbage.
+    """
+    before = spark.conf.get(FREE_SHUFFLES, "false")
+    spark.conf.set(FREE_SHUFFLES, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(FREE_SHUFFLES, before)
+
+
 def near_duplicate_classes(df: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """The class of every document: ``key``, ``digest`` of its text,
     ``class_id`` (the smallest key of the class) and ``stays``, true for one
@@ -266,6 +283,11 @@ def near_duplicate_classes(df: DataFrame, key: str = "doc_id", text: str = "text
     Texts without words, empty and null ones included, are alike only if
     equal. Every row gets its own result, repeated rows and null keys too.
     """
+    with _shuffles_freed(df.sparkSession):
+        return _classes(df, key, text)
+
+
+def _classes(df: DataFrame, key: str, text: str) -> DataFrame:
     docs = df.select(df[key].alias("id"), df[text].alias("text"))
     rows = docs.withColumn("digest", text_digest("text")).mapInArrow(
         _sketch, f"id {df.schema[key].dataType.simpleString()}, digest binary, bands array<long>")
