@@ -19,7 +19,9 @@ def _runs(text: str) -> Counter:
     return Counter(tuple(words[i : i + 5]) for i in range(max(1, len(words) - 4)))
 
 
-def test_classes_equal_exact_comparison(spark):
+def test_classes_equal_exact_comparison(spark, monkeypatch):
+    joins, join = [], near_duplicates.connected_components
+    monkeypatch.setattr(near_duplicates, "connected_components", lambda *a: joins.append(1) or join(*a))
     pick = random.Random(11)
     texts = []
     for _ in range(3):
@@ -41,3 +43,4 @@ def test_classes_equal_exact_comparison(spark):
     df = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(4)
     found = {r["doc_id"]: r["class_id"] for r in near_duplicates.near_duplicate_classes(df).collect()}
     assert [found[i] for i in range(len(texts))] == group
+    assert len(joins) <= 3  # every round costs the driver memory, so crowded texts must not need many
