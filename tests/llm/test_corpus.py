@@ -244,3 +244,5 @@ def test_toxicity_on_held_out_rows(spark):
     assert sum(graded[i] == (i % 4 == 0) for i in range(200, 400)) >= 196
     assert not graded[900] and not graded[901]
     assert toxicity.grade(df, toxicity.fit(df, labels.limit(0))).filter("toxic").count() == 0
+    plan = toxicity.grade(df, toxicity.fit(df, labels))._jdf.queryExecution().executedPlan().toString()
+    assert "MapInArrow" not in plan and "score(text" in plan  # the other columns stay out of Python
