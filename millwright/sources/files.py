@@ -25,6 +25,9 @@ CSV_OPTIONS = {"header": "true", "quote": '"', "escape": '"', "multiLine": "true
 LINE_OPTIONS = {"ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false", "nullValue": "",
                 "emptyValue": '""'}
 
+#: A gzipped file is read by one task, so files stay small.
+MESSAGES_PER_FILE = 1_000_000
+
 
 def write_snapshot(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
     """Write ``df`` as a new table snapshot at ``path`` and return it as read
@@ -66,9 +69,11 @@ def events_to_json(tel: DataFrame) -> DataFrame:
 
 
 def publish_json(messages: DataFrame, path: str) -> None:
-    """Write message text as JSON lines into ``path`` (a folder a stream
-    source or a message broker connector can pick up)."""
-    messages.select(F.col("message").alias("value")).write.mode("overwrite").text(path)
+    """Write message text as gzipped JSON lines into ``path`` (a folder a stream
+    source or a message broker connector can pick up). Messages repeat their
+    keys and most values, so plain text takes many times the space."""
+    lines = messages.select(F.col("message").alias("value")).write.mode("overwrite")
+    lines.option("compression", "gzip").option("maxRecordsPerFile", MESSAGES_PER_FILE).text(path)
 
 
 def csv_lines_ingest(lines: DataFrame, column: str = "line") -> DataFrame:
