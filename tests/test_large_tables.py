@@ -3,7 +3,12 @@ tasks and hold in memory."""
 
 from __future__ import annotations
 
+from datetime import date, timedelta
+
+from millwright import schemas
+from millwright.operators import capacity as C
 from millwright.sources import files
+from tests.test_capacity import _emp, _task
 
 
 def test_published_messages_are_compressed(spark, tmp_path):
@@ -13,3 +18,23 @@ def test_published_messages_are_compressed(spark, tmp_path):
     written = list((tmp_path / "out").glob("part-*"))
     assert sum(f.stat().st_size for f in written) < len("".join(texts)) / 2
     assert sorted(r[0] for r in spark.read.text(str(tmp_path / "out")).collect()) == sorted(texts)
+
+
+def test_tasks_with_the_same_need_are_searched_once(spark, monkeypatch):
+    # Made-up tasks and staff for the test. E1 is busy for part of the first ten tasks' days.
+    start, probes = date(2026, 3, 10), []
+    tasks = [_task(f"T{i}", None, start + timedelta(days=30 * (i // 10)), 5) for i in range(20)]
+    tasks.append(_task("T20", "E1@example.test", start + timedelta(days=2), 1, skill="Plumbing"))
+    emps = [_emp("E1", "Active", date(2010, 1, 1)), _emp("E2", "Active", date(2012, 1, 1))]
+    skills = [(e, "Electrical", "Wiring", "L2", date(2020, 1, 1), None, "Internal", "Yes") for e in ("E1", "E2")]
+    none = spark.createDataFrame(
+        [], "employee_id string, certificates array<struct<machine_id:string,expiry_date:date,is_current:string>>, "
+            "time_off array<struct<start_date:date,end_date:date,status:string>>")
+    search = C.busy_probes
+    monkeypatch.setattr(C, "busy_probes", lambda p, *rest: probes.append(p.count()) or search(p, *rest))
+    got = {(r["Task_ID"], r["employee_id"], r["seniority_rank"]) for r in C.reassignment_candidates(
+        spark.createDataFrame(tasks, schemas.TASKS), spark.createDataFrame(emps, schemas.EMPLOYEES),
+        spark.createDataFrame(skills, schemas.EMPLOYEE_SKILLS), none, date(2026, 3, 2)).collect()}
+    assert got == ({(f"T{i}", "E2", 1) for i in range(10)} | {(f"T{i}", "E1", 1) for i in range(10, 20)}
+                   | {(f"T{i}", "E2", 2) for i in range(10, 20)})
+    assert probes == [4]  # two periods and two people
