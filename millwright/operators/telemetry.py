@@ -181,9 +181,14 @@ def dedup_counts(tel: DataFrame, distinct: DataFrame) -> DataFrame:
 
 def remove_copies(tel: DataFrame) -> DataFrame:
     """One row of each group of exact copies (null equals null and NaN equals
-    NaN). Partial aggregation collapses copies inside each task before the
-    shuffle, so even a huge group of copies ships one row per task."""
-    return tel.dropDuplicates()
+    NaN).
+
+    Rows are dealt out before copies are looked for. Otherwise each task that
+    reads the table first keeps nearly all its rows in memory, as few have
+    copies there. Fractions take no part in the dealing: equal ones may differ
+    in their bytes."""
+    whole = [f.name for f in tel.schema if f.dataType.typeName() not in ("float", "double")]
+    return tel.repartition(*whole).dropDuplicates()
 
 
 def telemetry_dedup(spark: SparkSession, tel: DataFrame, target: str) -> DataFrame:

@@ -3,10 +3,11 @@ tasks and hold in memory."""
 
 from __future__ import annotations
 
-from datetime import date, timedelta
+from datetime import date, datetime, timedelta, timezone
 
 from millwright import schemas
 from millwright.operators import capacity as C
+from millwright.operators import telemetry as T
 from millwright.sources import files
 from tests.test_capacity import _emp, _task
 
@@ -38,3 +39,14 @@ def test_tasks_with_the_same_need_are_searched_once(spark, monkeypatch):
     assert got == ({(f"T{i}", "E2", 1) for i in range(10)} | {(f"T{i}", "E1", 1) for i in range(10, 20)}
                    | {(f"T{i}", "E2", 2) for i in range(10, 20)})
     assert probes == [4]  # two periods and two people
+
+
+def test_copies_are_looked_for_after_the_shuffle(spark):
+    # Made-up readings for the test.
+    at = datetime(2026, 3, 2, tzinfo=timezone.utc)
+    reading = lambda value: (at, "CNC-001", "S1", None, "n", value, "u", "Normal", False, at)
+    rows = [reading(v) for v in (0.0, -0.0, float("nan"), float("nan"), None, None, 1.5)]
+    kept = T.remove_copies(spark.createDataFrame(rows, schemas.TELEMETRY))
+    assert sorted(str(abs(r["value"]) if r["value"] is not None else None) for r in kept.collect()) == ["0.0", "1.5", "None", "nan"]
+    plan = kept._jdf.queryExecution().executedPlan().toString()
+    assert plan.rindex("HashAggregate") < plan.rindex("Exchange")  # the tree lists later steps first
