@@ -44,3 +44,17 @@ def test_classes_equal_exact_comparison(spark, monkeypatch):
     found = {r["doc_id"]: r["class_id"] for r in near_duplicates.near_duplicate_classes(df).collect()}
     assert [found[i] for i in range(len(texts))] == group
     assert len(joins) <= 3  # every round costs the driver memory, so crowded texts must not need many
+
+
+def test_texts_of_one_form_are_not_met_in_all_pairs(spark, monkeypatch):
+    """Made-up letters share a form. Those with a short passage of their own are
+    of one class; those with a longer one just miss it, at a similarity of 0.797."""
+    met, pairs = [], near_duplicates._pairs
+    monkeypatch.setattr(near_duplicates, "_pairs", lambda rows: met.append(rows.count()) or pairs(rows))
+    pick = random.Random(5)
+    form = _words(pick, 153)
+    texts = [" ".join(form[:60] + _words(pick, 9 if i < 40 else 20) + form[60:]) for i in range(80)]
+    df = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(4)
+    found = {r["doc_id"]: r["class_id"] for r in near_duplicates.near_duplicate_classes(df).collect()}
+    assert found == {i: 0 if i < 40 else i for i in range(80)}
+    assert len(met) > 1 and sum(met[1:]) <= len(texts)
